@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"\A-?[0-9]+\z"
 # A plain decimal: optional minus sign, ASCII digits, optional fraction; no spaces or separators.
 DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
-# A finite decimal that may carry a sign, a fraction and an exponent, surrounded by spaces.
-FLOAT_TEXT = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+# A finite decimal with an optional sign and fraction, spaces around allowed; no exponent or separators.
+SPACED_DECIMAL_TEXT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 
 # Epoch seconds of 0001-01-01T00:00:00Z and of 9999-12-31T23:59:59Z.
 MIN_EPOCH_SECOND = -62135596800
@@ -40,7 +40,7 @@ def decimal_or_null(col: Column | str, precision: int = 18, scale: int = 2) -> C
 def finite_double_or_null(col: Column | str) -> Column:
     """The text as a double when it is a finite decimal number, spaces allowed around it."""
     c = _c(col)
-    return F.when(c.rlike(FLOAT_TEXT), F.trim(c).try_cast("double"))
+    return F.when(c.rlike(SPACED_DECIMAL_TEXT), F.trim(c).try_cast("double"))
 
 
 def epoch_seconds_in_range(col: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans import logs, shop, transactions
+from eventlens.plans import catalog, deposits, joins, logs, profiles, shop, text, transactions, user_products, windows
 from eventlens.session import last_key_wins, use_utc
 from eventlens.sources.tables import read_table
 
@@ -251,3 +251,174 @@ def running_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return shop.amount_cents(_events(spark, folder))
+
+
+# ---------------------------------------------------------------- windows and late data
+
+def window_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.window_late_rows(_events(spark, folder))
+
+
+def window_allowed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.window_allowed_lateness(_events(spark, folder))
+
+
+def window_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.window_event_time(_events(spark, folder))
+
+
+def window_out_of_order(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.window_out_of_order(_events(spark, folder))
+
+
+def window_contents(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.window_contents(_events(spark, folder))
+
+
+def window_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.window_sliding(_events(spark, folder))
+
+
+def window_session(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.window_session(_events(spark, folder))
+
+
+def window_session_dynamic(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.window_session_dynamic(_events(spark, folder))
+
+
+def window_unkeyed(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.window_unkeyed(_events(spark, folder))
+
+
+def window_processing_time(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.window_processing_time(_events(spark, folder))
+
+
+# ---------------------------------------------------------------- joins
+
+def join_streams(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.join_streams(_events(spark, folder))
+
+
+def join_window(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.join_window(_events(spark, folder))
+
+
+def join_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.join_interval(_events(spark, folder))
+
+
+def join_interval_late(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.join_interval_late(_events(spark, folder))
+
+
+def join_dynamic_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.join_dynamic_threshold(_events(spark, folder), read_table(spark, folder, "threshold_rules"))
+
+
+def browse_to_order_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.browse_to_order_conversion(_events(spark, folder))
+
+
+# ---------------------------------------------------------------- catalogue and orders
+
+def join_inner_left(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return catalog.join_inner_left(read_table(spark, folder, "product"), read_table(spark, folder, "category"))
+
+
+def union_all(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return catalog.union_products(read_table(spark, folder, "product"), read_table(spark, folder, "product_changes"))
+
+
+def product_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return catalog.product_apply_changes(read_table(spark, folder, "product"),
+                                         read_table(spark, folder, "product_changes"))
+
+
+def order_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return catalog.order_allocation(read_table(spark, folder, "order_requests"), read_table(spark, folder, "product"))
+
+
+def udaf_weighted_average(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.weighted_average_price(order_allocation(spark, folder))
+
+
+# ---------------------------------------------------------------- profiles
+
+def user_profile_sync(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return profiles.user_profile_sync(read_table(spark, folder, "user_profiles"))
+
+
+def user_profile_latest(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return profiles.user_profile_latest(read_table(spark, folder, "user_profiles"))
+
+
+def time_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return profiles.time_normalize(read_table(spark, folder, "user_profiles"))
+
+
+# ---------------------------------------------------------------- user products
+
+def user_product_nest(spark: SparkSession, folder: str) -> DataFrame:
+    return user_products.user_product_nest(read_table(spark, folder, "user_product_rows"))
+
+
+def nested_list_project(spark: SparkSession, folder: str) -> DataFrame:
+    return user_products.nested_list_project(read_table(spark, folder, "user_product_rows"))
+
+
+def key_list(spark: SparkSession, folder: str) -> DataFrame:
+    return user_products.key_list(read_table(spark, folder, "user_product_rows"))
+
+
+# ---------------------------------------------------------------- deposits
+
+def deposit_batch_validate(spark: SparkSession, folder: str) -> DataFrame:
+    return deposits.deposit_batch_validate(read_table(spark, folder, "deposit_batches"))
+
+
+def flat_map(spark: SparkSession, folder: str) -> DataFrame:
+    return deposits.flatten_deposits(read_table(spark, folder, "deposit_batches"))
+
+
+# ---------------------------------------------------------------- text files
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, folder, "text_lines")
+
+
+def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    return text.word_count(_lines(spark, folder))
+
+
+def word_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    return text.word_top_k(_lines(spark, folder))
+
+
+def word_count_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    return text.word_count_bucketed(_lines(spark, folder))
+
+
+def word_heavy_hitters_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return text.word_heavy_hitters(_lines(spark, folder))
+
+
+def udtf_split_words(spark: SparkSession, folder: str) -> DataFrame:
+    return text.split_words(_lines(spark, folder))
+
+
+def access_log_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return text.access_log_hourly(_lines(spark, folder))
+
+
+def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return text.distinct_lines(_lines(spark, folder))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.functions.numbers import epoch_millis_in_range, integer_or_null
+from eventlens.functions.numbers import epoch_millis_in_range, finite_double_or_null, integer_or_null
 from eventlens.functions.text import ascii_upper, split_keep_inner
 from eventlens.operators.running import (DEFAULT_CHUNK_SECONDS, Prefix, arrival_chunk, latest_before,
                                          prefix_aggregate, running_count)
@@ -21,8 +21,6 @@ from eventlens.sinks.tables import write_routes
 EVENT_COLUMNS = ["seq", "received_at", "stream", "user_id", "product_name", "amount", "event_ms", "event_time"]
 QUARANTINE_COLUMNS = ["seq", "received_at", "stream", "line", "reason"]
 
-# A finite decimal number: optional sign, digits with an optional fraction, spaces around allowed.
-AMOUNT_TEXT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 
 ARRIVAL = ["received_at", "seq"]
 
@@ -30,8 +28,7 @@ ARRIVAL = ["received_at", "seq"]
 def parse_shop_lines(raw: DataFrame) -> DataFrame:
     """Parse every line; ``reason`` is NULL for a valid line."""
     f = F.col("_f")
-    amount_text = F.get(f, 2)
-    amount = F.when(amount_text.rlike(AMOUNT_TEXT), F.trim(amount_text).try_cast("double"))
+    amount = finite_double_or_null(F.get(f, 2))
     ms = integer_or_null(F.get(f, 3))
     parsed = raw.select("seq", "received_at", "stream", "line", split_keep_inner("line", ",").alias("_f"))
     return parsed.select(
