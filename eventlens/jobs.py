@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans import catalog, deposits, joins, logs, profiles, shop, text, transactions, user_products, windows
+from eventlens.plans import activity, catalog, deposits, joins, logs, profiles, shop, text, transactions, user_products, windows
 from eventlens.session import last_key_wins, use_utc
 from eventlens.sources.tables import read_table
 
@@ -185,7 +185,7 @@ def subtract_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_mapped(spark: SparkSession, folder: str) -> DataFrame:
-    return shop.union_mapped(_txns(spark, folder), _events(spark, folder))
+    return activity.union_mapped(_txns(spark, folder), _events(spark, folder))
 
 
 def udf_scalar(spark: SparkSession, folder: str) -> DataFrame:

@@ -198,3 +198,55 @@ def weighted_average_price(lines: DataFrame) -> DataFrame:
     den = F.sum(F.when(both, F.col("quantity").cast("bigint")))
     return lines.groupBy("user_id").agg(F.count(F.lit(1)).alias("lines"),
                                         F.try_divide(num.cast("double"), den.cast("double")).alias("weighted_avg"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+JOIN_INNER_LEFT_SQL = """
+SELECT p.id, p.product_id, p.category_id, c.category_id IS NOT NULL AS matched, c.name AS category_name,
+       c.description AS category_description
+FROM product p LEFT JOIN category c ON p.category_id = c.category_id
+"""
+
+UNION_PRODUCTS_SQL = """
+SELECT 'product' AS source, product_id, name, price, category_id FROM product
+UNION ALL
+SELECT 'change', product_id, name, price, category_id FROM product_changes WHERE op IN ('insert', 'insert_defaults')
+"""
+
+ORDER_LINES_CTE = """
+ranked AS (
+  SELECT category_id, product_id, price,
+         row_number() OVER (PARTITION BY category_id ORDER BY product_id, id) AS rank,
+         count(*) OVER (PARTITION BY category_id) AS n
+  FROM product
+), items AS (
+  SELECT request_id, user_id, unnest(items) AS item, generate_subscripts(items, 1) AS item_pos
+  FROM order_requests
+), sized AS (
+  SELECT i.request_id, i.user_id, i.item_pos, i.item.category_id AS category_id, i.item.quantity AS q, s.n
+  FROM items i LEFT JOIN (SELECT DISTINCT category_id, n FROM ranked) s ON i.item.category_id = s.category_id
+), bad AS (
+  SELECT DISTINCT request_id FROM sized WHERE category_id IS NULL OR n IS NULL
+), order_lines AS (
+  SELECT s.request_id,
+         CAST(row_number() OVER (PARTITION BY s.request_id ORDER BY s.item_pos, r.rank) AS INTEGER) AS line_no,
+         s.user_id, s.category_id, r.product_id,
+         CAST(CASE WHEN s.q > s.n AND r.rank = s.n THEN s.q - s.n + 1 ELSE 1 END AS INTEGER) AS quantity, r.price
+  FROM sized s JOIN ranked r ON r.category_id = s.category_id AND r.rank <= least(s.q, s.n)
+  WHERE s.q > 0 AND s.request_id NOT IN (SELECT request_id FROM bad)
+)
+"""
+
+ORDER_ALLOCATION_SQL = "WITH " + ORDER_LINES_CTE + """
+SELECT request_id, line_no, user_id, category_id, product_id, quantity, price FROM order_lines
+"""
+
+WEIGHTED_AVERAGE_SQL = "WITH " + ORDER_LINES_CTE + """
+SELECT user_id, count(*) AS lines,
+       CASE WHEN sum(quantity) FILTER (WHERE price IS NOT NULL AND quantity IS NOT NULL) = 0 THEN NULL
+            ELSE CAST(sum(price * quantity) FILTER (WHERE price IS NOT NULL AND quantity IS NOT NULL) AS DOUBLE)
+                 / CAST(sum(quantity) FILTER (WHERE price IS NOT NULL AND quantity IS NOT NULL) AS DOUBLE) END
+         AS weighted_avg
+FROM order_lines GROUP BY user_id
+"""

@@ -53,3 +53,36 @@ def flatten_deposits(batches: DataFrame) -> DataFrame:
                               F.posexplode(F.col("data.depositRequests")).alias("pos", "r"))
     return exploded.select("client_id", "process_batch_no", F.col("pos").cast("int"),
                            F.col("r.userId").alias("user_id"), F.col("r.amount").alias("amount"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+DEPOSIT_BATCH_VALIDATE_SQL = """
+WITH b AS (
+  SELECT *, list_transform(data.depositRequests, lambda r: r.userId) AS users FROM deposit_batches
+), d AS (
+  SELECT *,
+         list_min(list_filter(range(2, len(users) + 1),
+                  lambda i: users[i] IS NOT NULL AND list_contains(list_slice(users, 1, i - 1), users[i]))) AS dup_pos
+  FROM b
+), r AS (
+  SELECT *, CASE WHEN clientId IS NULL OR regexp_full_match(clientId, '\\s*') THEN 'client'
+                 WHEN ip IS NULL OR regexp_full_match(ip, '\\s*') THEN 'ip'
+                 WHEN requestTime IS NULL THEN 'time'
+                 WHEN data IS NULL THEN 'data'
+                 WHEN dup_pos IS NOT NULL THEN 'duplicate_user' END AS reason
+  FROM d
+)
+SELECT clientId AS client_id, requestTime AS request_time, data.processBatchNo AS process_batch_no,
+       CAST(len(data.depositRequests) AS INTEGER) AS request_count,
+       CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason,
+       CASE WHEN dup_pos IS NOT NULL THEN users[dup_pos] END AS first_duplicate_user
+FROM r
+"""
+
+FLATTEN_DEPOSITS_SQL = """
+SELECT clientId AS client_id, data.processBatchNo AS process_batch_no,
+       CAST(generate_subscripts(data.depositRequests, 1) - 1 AS INTEGER) AS pos,
+       unnest(data.depositRequests).userId AS user_id, unnest(data.depositRequests).amount AS amount
+FROM deposit_batches WHERE len(data.depositRequests) > 0
+"""

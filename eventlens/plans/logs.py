@@ -250,8 +250,8 @@ def failed_order_calls(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests
 
 # Valid log rows, parsed in DuckDB SQL over a view named log_lines.
-LOG_ROWS_SQL = """
-WITH split_lines AS (
+LOG_ROWS_CTE = """
+split_lines AS (
   SELECT line_id, received_at,
          CASE WHEN line IS NULL OR line = '' THEN NULL
               WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
@@ -266,6 +266,8 @@ WITH split_lines AS (
     AND TRY_CAST(f[2] AS BIGINT) BETWEEN -62135596800 AND 253402300799
 )
 """
+LOG_ROWS_SQL = "WITH " + LOG_ROWS_CTE
+
 
 LOG_INGEST_SQL = LOG_ROWS_SQL + """
 SELECT line_id, received_at, request_id, make_timestamp(sec * 1000000) AS ts, service, service_ip,
@@ -323,3 +325,29 @@ FAILED_ORDER_CALLS_SQL = LOG_ROWS_SQL + """
 SELECT line_id, make_timestamp(sec * 1000000) AS ts, service, method, return_code
 FROM log_rows WHERE contains(method, 'Order') AND return_code <> '0'
 """
+
+LOG_PEAK_MINUTES_TOP_K_SQL = LOG_ROWS_SQL + """
+, per_second AS (
+  SELECT CAST(floor(sec / 60.0) AS BIGINT) * 60 AS minute, service, service_ip, sec, count(*) AS n
+  FROM log_rows GROUP BY ALL
+), peaks AS (
+  SELECT minute, service, service_ip, sum(n) AS total_count, max(n) AS max_qps,
+         first(sec ORDER BY n DESC, sec ASC) AS peak
+  FROM per_second GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY max_qps DESC, total_count DESC, minute, service, service_ip) AS INTEGER)
+         AS rank,
+       make_timestamp(minute * 1000000) AS window_start, service, service_ip, CAST(max_qps AS BIGINT) AS max_qps,
+       make_timestamp(peak * 1000000) AS peak_second, CAST(total_count AS BIGINT) AS total_count
+FROM peaks ORDER BY rank LIMIT 10
+"""
+
+MERGE_MAPS_SQL = LOG_ROWS_SQL + """
+, per_second AS (
+  SELECT CAST(floor(sec / 60.0) AS BIGINT) * 60 AS minute, service, service_ip, sec, count(*) AS n
+  FROM log_rows GROUP BY ALL
+)
+SELECT date_trunc('hour', make_timestamp(minute * 1000000)) AS hour_start, service, service_ip,
+       count(DISTINCT minute) AS minutes, map(list(sec ORDER BY sec), list(n ORDER BY sec)) AS second_counts
+FROM per_second GROUP BY 1, 2, 3
+"""

@@ -88,3 +88,55 @@ def time_normalize(rows: DataFrame, zone: str = "+08:00") -> DataFrame:
         F.date_trunc("minute", "instant").alias("minute_start"),
         F.date_format("instant", "yyyyMMdd").alias("day_label"),
         F.date_format("instant", "yyyyMMddHHmmss").alias("second_label"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+def _time_sql(col: str) -> str:
+    t = f"regexp_replace({col}, '[ \\r\\n]+$', '')"
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S') "
+            f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({t}, '%Y-%m-%d %H:%M') END")
+
+
+PROFILE_ROWS_CTE = f"""
+converted AS (
+  SELECT id,
+         CASE WHEN regexp_full_match(trim(userId), '-?[0-9]+') THEN TRY_CAST(trim(userId) AS BIGINT) END AS user_id,
+         coalesce(userName, '') AS user_name, coalesce(password, '') AS password,
+         nullif(gender, 'NULL') AS gender,
+         nullif(age, 'NULL') AS age_text,
+         CASE WHEN regexp_full_match(nullif(age, 'NULL'), '-?[0-9]+') THEN TRY_CAST(age AS INTEGER) END AS age,
+         nullif(phoneNumber, 'NULL') AS phone_number, nullif(email, 'NULL') AS email,
+         coalesce(nickName, '') AS nick_name,
+         {_time_sql('registerTime')} AS register_time,
+         {_time_sql('createTime')} AS create_time,
+         {_time_sql('updateTime')} AS update_time
+  FROM user_profiles
+), synced AS (
+  SELECT * FROM converted
+  WHERE user_id IS NOT NULL AND NOT (age_text IS NOT NULL AND age IS NULL)
+    AND register_time IS NOT NULL AND create_time IS NOT NULL AND update_time IS NOT NULL
+)
+"""
+
+USER_PROFILE_SYNC_SQL = "WITH " + PROFILE_ROWS_CTE + """
+SELECT user_id, user_name, password, gender, age, phone_number, email, nick_name, register_time, create_time,
+       update_time
+FROM synced
+"""
+
+USER_PROFILE_LATEST_SQL = "WITH " + PROFILE_ROWS_CTE + """
+SELECT user_id, CAST(id AS BIGINT) AS source_id, user_name, gender, age, email, update_time,
+       count(*) OVER (PARTITION BY user_id) AS profile_rows
+FROM synced
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY update_time DESC, CAST(id AS BIGINT) DESC) = 1
+"""
+
+TIME_NORMALIZE_SQL = f"""
+WITH t AS (SELECT id, {_time_sql('updateTime')} - INTERVAL 8 HOUR AS instant FROM user_profiles)
+SELECT id, instant, epoch_ms(instant) AS epoch_ms, date_trunc('minute', instant) AS minute_start,
+       strftime(instant, '%Y%m%d') AS day_label, strftime(instant, '%Y%m%d%H%M%S') AS second_label
+FROM t
+"""

@@ -172,16 +172,6 @@ def subtract_browsed(events: DataFrame) -> DataFrame:
     return o.join(b, cond, "left_anti").select("seq", "user_id", "product_name")
 
 
-def union_mapped(txns: DataFrame, events: DataFrame) -> DataFrame:
-    """One activity feed of transactions and shop orders, two event types mapped to one shape."""
-    t = txns.select(F.lit("txn").alias("source"), F.col("ingest_id").alias("source_id"),
-                    F.col("user_id").cast("string").alias("user_key"),
-                    F.col("occurred_time").alias("event_time"), F.col("amount").cast("double").alias("amount"))
-    o = orders(events).select(F.lit("order").alias("source"), F.col("seq").alias("source_id"),
-                              F.col("user_id").alias("user_key"), "event_time", "amount")
-    return t.unionByName(o)
-
-
 def user_hashes(events: DataFrame) -> DataFrame:
     """Distinct user ids with their 32-bit JVM string hash, through a registered SQL function."""
     from eventlens.functions.udfs import register_string_hash
@@ -482,8 +472,8 @@ def amount_cents(events: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests
 
 # Valid shop events parsed in DuckDB SQL over a view named shop_lines.
-SHOP_ROWS_SQL = """
-WITH split_lines AS (
+SHOP_ROWS_CTE = """
+split_lines AS (
   SELECT seq, timezone('UTC', received_at) AS received_at, stream,
          CASE WHEN line IS NULL THEN NULL WHEN line = '' THEN ['']
               WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
@@ -499,8 +489,12 @@ WITH split_lines AS (
     AND TRY_CAST(f[4] AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
 ), shop_orders AS (
   SELECT * FROM shop_rows WHERE stream = 'order'
+), shop_browses AS (
+  SELECT * FROM shop_rows WHERE stream = 'browse'
 )
 """
+SHOP_ROWS_SQL = "WITH " + SHOP_ROWS_CTE
+
 
 SHOP_LINE_INGEST_SQL = SHOP_ROWS_SQL + """
 SELECT seq, received_at, stream, user_id, product_name, amount, event_ms, event_time FROM shop_rows
@@ -520,3 +514,181 @@ SELECT seq, user_id, current_amount, previous_amount FROM (
   FROM shop_orders)
 WHERE abs(current_amount - previous_amount) > 500
 """
+
+ROUTE_INVALID_PRODUCTS_SQL = SHOP_ROWS_SQL + """
+SELECT seq, user_id, product_name, amount, event_time,
+       CASE WHEN product_name IS NULL OR product_name = '' THEN 'invalid' ELSE 'main' END AS route
+FROM shop_orders
+"""
+
+PROJECT_ORDERS_SQL = SHOP_ROWS_SQL + """
+SELECT seq, amount * 2 AS amount_doubled, amount * amount AS amount_squared,
+       translate(user_id, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS user_upper
+FROM shop_orders
+"""
+
+SUM_COUNT_BY_PRODUCT_SQL = SHOP_ROWS_SQL + """
+SELECT product_name, sum(amount) AS amount_sum, count(*) AS order_count FROM shop_orders GROUP BY product_name
+"""
+
+GROUP_BY_FIRST_CHAR_SQL = SHOP_ROWS_SQL + """
+SELECT CASE WHEN length(product_name) > 0 THEN substring(product_name, 1, 1) END AS first_char,
+       count(*) AS orders, list_sort(list_distinct(list(product_name))) AS products
+FROM shop_orders GROUP BY 1
+"""
+
+FILTERED_SUM_REFERENCE_SQL = SHOP_ROWS_SQL + """
+SELECT user_id, sum(amount) AS total_amount, count(*) AS order_count
+FROM shop_orders WHERE amount > 100 GROUP BY user_id
+"""
+
+ORDERS_OVER_100_SQL = SHOP_ROWS_SQL + """
+SELECT seq, user_id, product_name, amount, event_time FROM shop_orders WHERE amount > 100
+"""
+
+TOP2_SQL = SHOP_ROWS_SQL + """
+SELECT user_id, CAST(rank AS INTEGER) AS rank, amount FROM (
+  SELECT user_id, amount, row_number() OVER (PARTITION BY user_id ORDER BY amount DESC, seq) AS rank
+  FROM shop_orders WHERE amount > 0)
+WHERE rank <= 2
+"""
+
+INTERSECT_USERS_SQL = SHOP_ROWS_SQL + """
+SELECT user_id FROM shop_browses INTERSECT SELECT user_id FROM shop_orders
+"""
+
+SUBTRACT_BROWSED_SQL = SHOP_ROWS_SQL + """
+SELECT o.seq, o.user_id, o.product_name FROM shop_orders o
+WHERE NOT EXISTS (SELECT 1 FROM shop_browses b
+                  WHERE b.user_id IS NOT DISTINCT FROM o.user_id
+                    AND b.product_name IS NOT DISTINCT FROM o.product_name)
+"""
+
+USER_HASH_SQL = SHOP_ROWS_SQL + """
+, units AS (
+  SELECT DISTINCT user_id FROM shop_rows
+), hashed AS (
+  SELECT user_id,
+         list_reduce([0::BIGINT] || flatten(list_transform(string_split(user_id, ''), lambda c:
+             CASE WHEN unicode(c) > 65535
+                  THEN [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)]
+                  ELSE [unicode(c)] END)),
+             lambda acc, u: (acc * 31 + u) % 4294967296) AS h
+  FROM units
+)
+SELECT user_id, CAST(CASE WHEN user_id = '' THEN 0 WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END AS INTEGER)
+       AS user_hash
+FROM hashed
+"""
+
+COGROUP_SQL = SHOP_ROWS_SQL + """
+SELECT user_id,
+       list_sort(coalesce(list(product_name) FILTER (WHERE stream = 'browse'), [])) AS browse_products,
+       list_sort(coalesce(list(product_name) FILTER (WHERE stream = 'order'), [])) AS order_products
+FROM shop_rows WHERE stream IN ('browse', 'order') GROUP BY user_id
+"""
+
+INGEST_COUNTS_SQL = """
+SELECT stream, count(*) AS rows_seen FROM shop_lines GROUP BY stream
+"""
+
+RUNNING_AVERAGE_SQL = SHOP_ROWS_SQL + """
+SELECT seq, user_id,
+       count(*) OVER w AS order_count, avg(amount) OVER w AS running_avg
+FROM shop_orders
+WINDOW w AS (PARTITION BY user_id ORDER BY received_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+RUNNING_REDUCE_SQL = SHOP_ROWS_SQL + """
+SELECT seq, user_id, first_value(product_name) OVER w AS product_name, sum(amount) OVER w AS running_amount,
+       CASE WHEN row_number() OVER w = 1 THEN event_time END AS event_time
+FROM shop_orders
+WINDOW w AS (PARTITION BY user_id ORDER BY received_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+RUNNING_MAX_BY_SQL = SHOP_ROWS_SQL + """
+SELECT a.seq, a.user_id, b.seq AS max_seq, b.product_name AS max_product, b.amount AS max_amount,
+       b.event_time AS max_time
+FROM shop_orders a JOIN shop_orders b
+  ON a.user_id = b.user_id
+ AND (b.received_at < a.received_at OR (b.received_at = a.received_at AND b.seq <= a.seq))
+QUALIFY row_number() OVER (PARTITION BY a.seq ORDER BY b.amount DESC, b.received_at, b.seq) = 1
+"""
+
+RUNNING_FIELD_EXTREME_SQL = SHOP_ROWS_SQL + """
+SELECT seq, user_id, first_value(product_name) OVER w AS product_name, first_value(event_time) OVER w AS event_time,
+       max(amount) OVER w AS amount
+FROM shop_orders
+WINDOW w AS (PARTITION BY user_id ORDER BY received_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+LAST_LARGE_AMOUNT_TTL_SQL = SHOP_ROWS_SQL + """
+, gaps AS (
+  SELECT *, CASE WHEN lag(received_at) OVER (PARTITION BY user_id ORDER BY received_at, seq) IS NULL THEN 0
+                 WHEN received_at - lag(received_at) OVER (PARTITION BY user_id ORDER BY received_at, seq)
+                      >= INTERVAL 5 SECOND THEN 1 ELSE 0 END AS expired
+  FROM shop_orders
+), sessions AS (
+  SELECT *, sum(expired) OVER (PARTITION BY user_id ORDER BY received_at, seq
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM gaps
+)
+SELECT seq, user_id, amount,
+       last_value(CASE WHEN amount > 1000 THEN amount END IGNORE NULLS) OVER (
+         PARTITION BY user_id, session ORDER BY received_at, seq
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_large_amount
+FROM sessions
+"""
+
+AGGREGATE_CHANGELOG_SQL = SHOP_ROWS_SQL + """
+, counted AS (
+  SELECT seq, product_name, row_number() OVER (PARTITION BY product_name ORDER BY received_at, seq) AS n
+  FROM shop_orders
+)
+SELECT seq, 1 AS step, product_name, '+I' AS row_kind, n AS order_count FROM counted WHERE n = 1
+UNION ALL
+SELECT seq, 1, product_name, '-U', n - 1 FROM counted WHERE n > 1
+UNION ALL
+SELECT seq, 2, product_name, '+U', n FROM counted WHERE n > 1
+"""
+
+WINDOW_COUNT_TUMBLING_SQL = SHOP_ROWS_SQL + """
+, numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY received_at, seq) AS n FROM shop_orders
+)
+SELECT user_id, (n - 1) // 5 + 1 AS group_no, arg_min(seq, n) AS first_seq, arg_max(seq, n) AS last_seq,
+       sum(amount) AS total_amount, max(amount) AS max_amount
+FROM numbered GROUP BY user_id, (n - 1) // 5 + 1 HAVING count(*) = 5
+"""
+
+WINDOW_COUNT_SLIDING_SQL = SHOP_ROWS_SQL + """
+, numbered AS (
+  SELECT seq, user_id, amount,
+         row_number() OVER w AS n,
+         list(seq) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS seqs,
+         list(amount) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS amounts
+  FROM shop_orders
+  WINDOW w AS (PARTITION BY user_id ORDER BY received_at, seq)
+)
+SELECT user_id, seq AS trigger_seq, CAST(len(seqs) AS INTEGER) AS window_size, seqs, amounts,
+       list_sum(amounts) AS total_amount
+FROM numbered WHERE n % 2 = 0
+"""
+
+RUNNING_TOP_N_SQL = SHOP_ROWS_SQL + """
+SELECT seq, user_id,
+       list_slice(list_reverse_sort(list(amount) OVER (PARTITION BY user_id ORDER BY received_at, seq
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), 1, 3) AS top_amounts
+FROM shop_orders
+"""
+
+RUNNING_HISTOGRAM_SQL = SHOP_ROWS_SQL + """
+SELECT seq, user_id,
+       histogram(product_name) OVER (PARTITION BY user_id ORDER BY received_at, seq
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS product_counts
+FROM shop_orders
+"""
+
+AMOUNT_CENTS_SQL = SHOP_ROWS_SQL + """
+SELECT seq, user_id, CAST(round(amount * 100) AS BIGINT) AS amount_cents FROM shop_orders
+"""

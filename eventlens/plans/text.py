@@ -134,3 +134,58 @@ def word_heavy_hitters(lines: DataFrame, support: float = 0.01, error: float = 0
     threshold = (support - error / 2) * total
     return merged.filter(F.col("word").isNotNull() & (F.col("n") >= threshold)).select(
         "word", F.col("n").alias("est_count"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+WORDS_CTE = """
+words AS (
+  SELECT unnest(list_filter(regexp_split_to_array(line, '[ \\t\\n\\r\\f\\x0B]+'), lambda w: w <> '')) AS word
+  FROM text_lines WHERE starts_with(file_name, 'notes/')
+)
+"""
+
+WORD_COUNT_SQL = "WITH " + WORDS_CTE + "SELECT word, count(*) AS count FROM words GROUP BY word"
+
+WORD_TOP_K_SQL = "WITH " + WORDS_CTE + """
+, counted AS (SELECT word, count(*) AS count FROM words GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM counted ORDER BY count DESC, word LIMIT 20
+"""
+
+WORD_COUNT_BUCKETED_SQL = "WITH " + WORDS_CTE + """
+SELECT word, count(*) AS count,
+       CASE WHEN regexp_full_match(substring(word, 1, 1), '[a-i]') THEN 0
+            WHEN regexp_full_match(substring(word, 1, 1), '[j-q]') THEN 1 ELSE 2 END AS bucket
+FROM words GROUP BY word
+"""
+
+SPLIT_WORDS_SQL = """
+WITH tokens AS (
+  SELECT file_name, line_no,
+         CASE WHEN line = '' THEN ['']
+              WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ' '), ' ') END AS t
+  FROM text_lines WHERE starts_with(file_name, 'notes/')
+), padded AS (
+  SELECT file_name, line_no, len(t) AS n, CASE WHEN len(t) = 0 THEN [NULL::VARCHAR] ELSE t END AS t FROM tokens
+)
+SELECT file_name, line_no,
+       CAST(CASE WHEN n = 0 THEN NULL ELSE generate_subscripts(t, 1) - 1 END AS INTEGER) AS pos,
+       unnest(t) AS word, CAST(length(unnest(t)) AS INTEGER) AS length
+FROM padded
+"""
+
+ACCESS_LOG_HOURLY_SQL = """
+WITH f AS (
+  SELECT string_split(line, ' ')[4] AS field FROM text_lines WHERE starts_with(file_name, 'logs/')
+), t AS (
+  SELECT try_strptime(field, '%d/%m/%Y:%H:%M:%S') AS ts FROM f
+  WHERE regexp_full_match(field, '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+)
+SELECT strftime(ts, '%H') AS hour, count(*) AS request_count FROM t WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+DISTINCT_LINES_SQL = """
+SELECT DISTINCT file_name, line_no, line FROM text_lines
+"""

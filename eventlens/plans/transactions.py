@@ -355,8 +355,8 @@ def take_smallest(txns: DataFrame, k: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests
 
 # Typed transactions parsed in DuckDB SQL over a view named txn_json.
-TXN_ROWS_SQL = """
-WITH kept AS (
+TXN_ROWS_CTE = """
+kept AS (
   SELECT ingest_id, timezone('UTC', received_at) AS received_at, payload
   FROM txn_json
   WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
@@ -395,6 +395,8 @@ WITH kept AS (
     AND balance IS NOT NULL AND NOT (time_t IS NOT NULL AND occurred_time IS NULL)
 )
 """
+TXN_ROWS_SQL = "WITH " + TXN_ROWS_CTE
+
 
 TXN_INGEST_SQL = TXN_ROWS_SQL + """
 SELECT ingest_id, received_at, id, user_id, amount, type, balance, occurred_location, occurred_time,
@@ -421,3 +423,81 @@ GROUP BY user_id, occurred_location, CAST(floor(occurred_time_stamp / 60000.0) A
 REDUCE_BY_KEY_SQL = TXN_ROWS_SQL + """
 SELECT user_id, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount FROM txn_rows GROUP BY user_id
 """
+
+TXN_FREQUENT_ACTIVITY_SQL = "SELECT * FROM (" + TXN_WINDOW_SUMMARY_SQL + ") WHERE total_count >= 2"
+
+TXN_WEEKDAY_SHARDS_SQL = TXN_ROWS_SQL + """
+SELECT ingest_id, id, user_id, amount, type, balance, occurred_location, occurred_time,
+       CAST(isodow(occurred_time) AS INTEGER) AS shard, 'transaction_' || isodow(occurred_time) AS shard_table
+FROM txn_rows WHERE occurred_time IS NOT NULL
+"""
+
+TXN_TIMESERIES_SQL = TXN_ROWS_SQL + """
+SELECT ingest_id,
+       'transaction_log'
+       || CASE WHEN occurred_location <> '' THEN ',location=' || regexp_replace(occurred_location, '([,= ])', '\\\\\\1', 'g') ELSE '' END
+       || CASE WHEN type <> '' THEN ',type=' || regexp_replace(type, '([,= ])', '\\\\\\1', 'g') ELSE '' END
+       || ',userId=' || CAST(user_id AS VARCHAR)
+       || ' amount="' || CAST(amount AS VARCHAR) || '" ' || CAST(epoch_ms(occurred_time) AS VARCHAR) AS point,
+       epoch_ms(occurred_time) AS time_ms
+FROM txn_rows WHERE occurred_time IS NOT NULL
+"""
+
+TXN_DEDUP_SQL = TXN_ROWS_SQL + """
+SELECT ingest_id, id, user_id, amount, type, balance, occurred_location, occurred_time_stamp FROM txn_rows
+WHERE id = 0
+UNION ALL
+SELECT ingest_id, id, user_id, amount, type, balance, occurred_location, occurred_time_stamp FROM txn_rows
+WHERE id <> 0
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at, ingest_id) = 1
+"""
+
+TXN_DAILY_USER_BALANCE_SQL = "WITH deduped AS (" + TXN_DEDUP_SQL + """)
+SELECT user_id, CAST(make_timestamp(occurred_time_stamp * 1000) AS DATE) AS day, count(*) AS txn_count,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS net_amount,
+       first(balance ORDER BY occurred_time_stamp DESC, ingest_id ASC) AS closing_balance
+FROM deduped WHERE occurred_time_stamp > 0 GROUP BY 1, 2
+"""
+
+SEQUENCE_IDS_SQL = TXN_ROWS_SQL + """
+SELECT ingest_id,
+       strftime(occurred_time, '%Y%m%d%H%M%S')
+       || lpad(CAST(row_number() OVER (PARTITION BY date_trunc('second', occurred_time)
+                                      ORDER BY received_at, ingest_id) AS VARCHAR), 4, '0') AS seq_id
+FROM txn_rows WHERE occurred_time IS NOT NULL
+"""
+
+GLOBAL_AGGREGATE_SQL = TXN_ROWS_SQL + """
+SELECT count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(28,2)) AS amount_sum, min(amount) AS min_amount,
+       max(amount) AS max_amount, count(DISTINCT user_id) AS distinct_users
+FROM txn_rows
+"""
+
+SPLIT_BY_CENTS_SQL = TXN_ROWS_SQL + """
+SELECT ingest_id, amount, CASE WHEN CAST(amount * 100 AS BIGINT) % 2 = 0 THEN 'even' ELSE 'odd' END AS route
+FROM txn_rows WHERE CAST(amount * 100 AS BIGINT) % 2 IN (0, 1)
+"""
+
+USER_BUCKETS_SQL = TXN_ROWS_SQL + """
+SELECT ingest_id, user_id, CAST(((user_id % 8) + 8) % 8 AS INTEGER) AS bucket FROM txn_rows
+"""
+
+PARTITION_PROFILE_SQL = TXN_ROWS_SQL + """
+, per AS (
+  SELECT CAST(((ingest_id % 4) + 4) % 4 AS INTEGER) AS bucket, count(*) AS rows, max(amount) AS max_amount
+  FROM txn_rows GROUP BY 1
+)
+SELECT bucket, rows, max_amount, CAST(sum(max_amount) OVER () AS DECIMAL(28,2)) AS sum_of_maxima FROM per
+"""
+
+TWO_LEVEL_AGGREGATE_SQL = TXN_ROWS_SQL + """
+, per AS (
+  SELECT user_id, ((ingest_id % 2) + 2) % 2 AS b, greatest(max(amount), 0) AS m FROM txn_rows GROUP BY 1, 2
+)
+SELECT user_id, CAST(sum(m) AS DECIMAL(28,2)) AS result FROM per GROUP BY user_id
+"""
+
+TAKE_SMALLEST_SQL = TXN_ROWS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY amount, ingest_id) AS INTEGER) AS rank, ingest_id, user_id, amount
+FROM txn_rows ORDER BY amount, ingest_id LIMIT 10
+"""

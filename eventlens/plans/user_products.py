@@ -43,3 +43,45 @@ def key_list(rows: DataFrame) -> DataFrame:
     return data.groupBy("product_type").agg(users.alias("_u")).select(
         "product_type", F.size("_u").cast("bigint").alias("user_count"),
         F.concat(F.lit("("), F.array_join("_u", ", "), F.lit(")")).alias("users"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+USER_PRODUCT_ROWS_CTE = """
+data AS (
+  SELECT * FROM user_product_rows
+  WHERE NOT (user_id IS NOT DISTINCT FROM 'user_id' AND product_type IS NOT DISTINCT FROM 'product_type'
+             AND product_id IS NOT DISTINCT FROM 'product_id' AND product_name IS NOT DISTINCT FROM 'product_name'
+             AND product_price IS NOT DISTINCT FROM 'product_price')
+)
+"""
+
+USER_PRODUCT_NEST_SQL = "WITH " + USER_PRODUCT_ROWS_CTE + """
+, per_type AS (
+  SELECT user_id, product_type,
+         list(struct_pack(product_id := product_id, product_name := product_name, product_price := product_price)
+              ORDER BY product_id NULLS FIRST, product_name NULLS FIRST, product_price NULLS FIRST) AS products
+  FROM data GROUP BY user_id, product_type
+)
+SELECT user_id, list(struct_pack(product_type := product_type, products := products)
+                     ORDER BY product_type NULLS FIRST) AS types
+FROM per_type GROUP BY user_id
+"""
+
+NESTED_LIST_PROJECT_SQL = "WITH " + USER_PRODUCT_ROWS_CTE + """
+SELECT user_id,
+       list(struct_pack(product_type := product_type, product_id := product_id, product_name := product_name,
+                        product_price := product_price)
+            ORDER BY product_type NULLS FIRST, product_id NULLS FIRST, product_name NULLS FIRST,
+                     product_price NULLS FIRST) AS products,
+       string_agg(coalesce(product_price, 'null') || '##', ''
+                  ORDER BY product_type NULLS FIRST, product_id NULLS FIRST, product_name NULLS FIRST,
+                           product_price NULLS FIRST) AS price_text
+FROM data GROUP BY user_id
+"""
+
+KEY_LIST_SQL = "WITH " + USER_PRODUCT_ROWS_CTE + """
+SELECT product_type, count(DISTINCT user_id) AS user_count,
+       '(' || coalesce(string_agg(DISTINCT user_id, ', ' ORDER BY user_id), '') || ')' AS users
+FROM data GROUP BY product_type
+"""

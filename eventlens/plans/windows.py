@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.intervals import interval_sessions
 from eventlens.operators.lateness import lateness_status, with_watermark
 from eventlens.operators.running import DEFAULT_CHUNK_SECONDS, arrival_chunk
-from eventlens.plans.shop import ARRIVAL, orders
+from eventlens.plans.shop import ARRIVAL, SHOP_ROWS_SQL, orders
 
 
 def _window_start_ms(ms: Column, size_ms: int) -> Column:
@@ -174,3 +174,118 @@ def window_processing_time(events: DataFrame, size_seconds: int = 10) -> DataFra
         F.count(F.lit(1)).alias("order_count"), F.sum("amount").alias("total_amount")).select(
         "user_id", F.timestamp_seconds("_w").alias("window_start"),
         F.timestamp_seconds(F.col("_w") + size_seconds).alias("window_end"), "order_count", "total_amount")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+
+
+def _classified_sql(delay_ms: int, grace_ms: int, size_ms: int = 10_000) -> str:
+    return SHOP_ROWS_SQL + f"""
+, windowed AS (
+  SELECT *, make_timestamp(CAST(floor(event_ms / {size_ms}.0) AS BIGINT) * {size_ms} * 1000) AS window_start,
+         make_timestamp((CAST(floor(event_ms / {size_ms}.0) AS BIGINT) * {size_ms} + {size_ms}) * 1000) AS window_end,
+         max(event_time) OVER (ORDER BY received_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL {delay_ms + 1} MILLISECOND AS watermark
+  FROM shop_orders
+), classified AS (
+  SELECT *, CASE WHEN watermark IS NULL OR watermark < window_end - INTERVAL 1 MILLISECOND THEN 'on_time'
+                 WHEN watermark < window_end - INTERVAL 1 MILLISECOND + INTERVAL {grace_ms} MILLISECOND THEN 'late'
+                 ELSE 'dropped' END AS status
+  FROM windowed
+)
+"""
+
+
+WINDOW_LATE_ROWS_SQL = _classified_sql(3000, 2000) + """
+SELECT seq, user_id, event_time, window_start, watermark, status FROM classified
+"""
+
+WINDOW_ALLOWED_LATENESS_SQL = _classified_sql(3000, 2000) + """
+SELECT user_id, window_start, window_end,
+       list(event_time ORDER BY received_at, seq) AS event_times,
+       list(amount ORDER BY received_at, seq) AS amounts,
+       sum(amount) AS total_amount, count(*) FILTER (WHERE status = 'late') AS late_count
+FROM classified WHERE status <> 'dropped'
+GROUP BY user_id, window_start, window_end
+"""
+
+
+def _count_per_window_sql(delay_ms: int) -> str:
+    return _classified_sql(delay_ms, 0) + """
+SELECT window_start, window_end, user_id, product_name, count(*) AS order_count
+FROM classified WHERE status = 'on_time'
+GROUP BY ALL
+"""
+
+
+WINDOW_EVENT_TIME_SQL = _count_per_window_sql(0)
+WINDOW_OUT_OF_ORDER_SQL = _count_per_window_sql(3000)
+
+WINDOW_CONTENTS_SQL = SHOP_ROWS_SQL + """
+SELECT user_id, make_timestamp(CAST(floor(event_ms / 10000.0) AS BIGINT) * 10000000) AS window_start,
+       make_timestamp(CAST(floor(event_ms / 10000.0) AS BIGINT) * 10000000 + 10000000) AS window_end,
+       count(*) AS order_count, sum(amount) AS total_amount,
+       list(struct_pack(seq := seq, product_name := product_name, amount := amount, event_time := event_time)
+            ORDER BY seq) AS members
+FROM shop_orders GROUP BY ALL
+"""
+
+WINDOW_SLIDING_SQL = SHOP_ROWS_SQL + """
+, starts AS (
+  SELECT user_id, amount, unnest([CAST(floor(event_ms / 5000.0) AS BIGINT) * 5000,
+                                  CAST(floor(event_ms / 5000.0) AS BIGINT) * 5000 - 5000]) AS s
+  FROM shop_orders
+)
+SELECT user_id, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 10000) * 1000) AS window_end,
+       count(*) AS order_count, sum(amount) AS total_amount
+FROM starts GROUP BY user_id, s
+"""
+
+WINDOW_SESSION_SQL = SHOP_ROWS_SQL + """
+, flagged AS (
+  SELECT *, CASE WHEN event_ms - lag(event_ms) OVER (PARTITION BY user_id ORDER BY event_ms, seq) <= 5000
+                 THEN 0 ELSE 1 END AS opens
+  FROM shop_orders
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY event_ms, seq
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM flagged
+)
+SELECT user_id, make_timestamp(min(event_ms) * 1000) AS session_start,
+       make_timestamp((max(event_ms) + 5000) * 1000) AS session_end, count(*) AS order_count,
+       sum(amount) AS total_amount
+FROM numbered GROUP BY user_id, session
+"""
+
+WINDOW_SESSION_DYNAMIC_SQL = SHOP_ROWS_SQL + """
+, spans AS (
+  SELECT *, event_ms + CAST(floor(amount * 1000) AS BIGINT) AS end_ms FROM shop_orders WHERE amount > 0
+), flagged AS (
+  SELECT *, CASE WHEN event_ms <= max(end_ms) OVER (PARTITION BY user_id ORDER BY event_ms, seq
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 THEN 0 ELSE 1 END AS opens
+  FROM spans
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY event_ms, seq
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM flagged
+)
+SELECT user_id, make_timestamp(min(event_ms) * 1000) AS session_start, make_timestamp(max(end_ms) * 1000) AS session_end,
+       count(*) AS order_count, sum(amount) AS total_amount
+FROM numbered GROUP BY user_id, session
+"""
+
+WINDOW_UNKEYED_SQL = SHOP_ROWS_SQL + """
+SELECT make_timestamp(CAST(floor(event_ms / 10000.0) AS BIGINT) * 10000000) AS window_start,
+       make_timestamp(CAST(floor(event_ms / 10000.0) AS BIGINT) * 10000000 + 10000000) AS window_end,
+       count(*) AS order_count, sum(amount) AS total_amount, count(DISTINCT user_id) AS distinct_users
+FROM shop_orders GROUP BY ALL
+"""
+
+WINDOW_PROCESSING_TIME_SQL = SHOP_ROWS_SQL + """
+SELECT user_id, make_timestamp(CAST(floor(epoch_us(received_at) / 10000000.0) AS BIGINT) * 10000000) AS window_start,
+       make_timestamp(CAST(floor(epoch_us(received_at) / 10000000.0) AS BIGINT) * 10000000 + 10000000) AS window_end,
+       count(*) AS order_count, sum(amount) AS total_amount
+FROM shop_orders GROUP BY ALL
+"""

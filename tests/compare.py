@@ -30,12 +30,12 @@ def norm(value):
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
-        return ("map", tuple(sorted((norm(k), norm(v)) for k, v in value.items())))
+        return ("map", tuple(sorted(((norm(k), norm(v)) for k, v in value.items()), key=repr)))
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(norm(v) for v in value)
     return value
 
 
