@@ -19,29 +19,44 @@ LOG_COLUMNS = ["line_id", "received_at", "request_id", "ts", "service", "service
 QUARANTINE_COLUMNS = ["line_id", "received_at", "line", "reason"]
 
 
+# A line with at least six fields once trailing empty fields are dropped: five commas,
+# then at least one character other than a comma somewhere after the fifth.
+SIX_FIELDS = r"\A[^,]*,[^,]*,[^,]*,[^,]*,[^,]*,(?s:.*)[^,]"
+# The same, with the second field an optional '-' and ASCII digits (captured).
+SIX_FIELDS_EPOCH = r"\A[^,]*,(-?[0-9]+),[^,]*,[^,]*,[^,]*,(?s:.*)[^,]"
+
+
+def _reason() -> Column:
+    line = F.col("line")
+    epoch = F.regexp_extract(line, SIX_FIELDS_EPOCH, 1).try_cast("bigint")
+    return (F.when(line.isNull() | (line == ""), F.lit("empty"))
+            .when(epoch.isNotNull() & epoch_seconds_in_range(epoch), F.lit(None).cast("string"))
+            .when(~line.rlike(SIX_FIELDS), F.lit("too_few_fields"))
+            .otherwise(F.lit("bad_time")))
+
+
 def parse_log_lines(raw: DataFrame) -> DataFrame:
     """Parse every raw line; ``reason`` is NULL for a valid line, else why it is rejected.
 
     Fields are split on ',' after dropping trailing empty fields. A line needs
     six fields and an epoch second (optional '-' and ASCII digits) within
     years 1-9999. Text fields are kept verbatim.
+
+    Validity is decided by anchored regular expressions on the raw line, so
+    a filter on ``reason`` that Catalyst pushes below the projection stays
+    cheap; the split into fields then runs once per kept line.
     """
     fields = split_keep_inner("line", ",")
-    epoch = integer_or_null(F.get(F.col("_f"), 1))
-    parsed = raw.select("line_id", "received_at", "line", fields.alias("_f")).select(
-        "line_id", "received_at", "line",
-        F.when(F.col("line").isNull() | (F.col("line") == ""), F.lit("empty"))
-        .when(F.size("_f") < 6, F.lit("too_few_fields"))
-        .when(epoch.isNull() | ~epoch_seconds_in_range(epoch), F.lit("bad_time"))
-        .alias("reason"),
+    flagged = raw.select("line_id", "received_at", "line", _reason().alias("reason"))
+    return flagged.select("*", fields.alias("_f")).select(
+        "line_id", "received_at", "line", "reason",
         F.get("_f", 0).alias("request_id"),
-        F.timestamp_seconds(epoch).alias("ts"),
+        F.timestamp_seconds(integer_or_null(F.get("_f", 1))).alias("ts"),
         F.get("_f", 2).alias("service"),
         F.get("_f", 3).alias("service_ip"),
         F.get("_f", 4).alias("method"),
         F.get("_f", 5).alias("return_code"),
     )
-    return parsed
 
 
 def log_ingest(raw: DataFrame) -> DataFrame:

@@ -346,17 +346,24 @@ def window_count_sliding(events: DataFrame, size: int = 5, slide: int = 2,
 
 # ---------------------------------------------------------------- folds that keep per-user lists and maps
 
-TOP_N_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("user_id", T.StringType()),
-                             T.StructField("top_amounts", T.ArrayType(T.DoubleType()))])
+def _sorted_runs(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Hash-partition by ``keys`` and sort each partition by keys then ``order``.
+
+    A Python function mapped over the partitions then sees each key's rows
+    together and in order, in one call per partition rather than one per key.
+    """
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order)
 
 
 def running_top_n(events: DataFrame, n: int = 3, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """After each order, the user's ``n`` largest amounts so far, descending, repeats kept.
 
-    Per (user, chunk) the chunk's own top n is aggregated; a fold over each
-    user's short list of chunk summaries gives the top n carried into every
-    chunk; a second fold walks each chunk's rows in arrival order from that
-    carried state. No task ever holds more than one chunk of rows.
+    Per (user, chunk) the chunk's own top n is aggregated in the JVM; a fold
+    over each user's short list of chunk summaries gives the top n carried
+    into every chunk; a fold over each chunk's rows, in arrival order, starts
+    from that carried state. Rows are only ever grouped by (user, chunk), so a
+    hot user's rows spread over many tasks, and each task makes one Python
+    call for all its chunks.
     """
     import heapq
 
@@ -367,34 +374,35 @@ def running_top_n(events: DataFrame, n: int = 3, chunk_seconds: int = DEFAULT_CH
     summaries = o.groupBy("user_id", "_chunk").agg(
         F.slice(F.sort_array(F.collect_list("amount"), asc=False), 1, n).alias("top"))
 
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk")
-        carried, running = [], []
-        for top in pdf["top"]:
-            carried.append(list(running))
-            running = heapq.nlargest(n, running + list(top))
-        return pd.DataFrame({"user_id": pdf["user_id"].values, "_chunk": pdf["_chunk"].values, "carried": carried})
-
-    carried = summaries.groupBy("user_id").applyInPandas(
+    def carry(batches):
+        user, running = object(), []
+        for pdf in batches:
+            carried = []
+            for u, top in zip(pdf["user_id"], pdf["top"]):
+                if u != user:
+                    user, running = u, []
+                carried.append(list(running))
+                running = heapq.nlargest(n, running + list(top))
+            yield pd.DataFrame({"user_id": pdf["user_id"], "_chunk": pdf["_chunk"], "carried": carried})
+
+    carried = _sorted_runs(summaries, ["user_id"], ["_chunk"]).mapInPandas(
         carry, "user_id string, _chunk bigint, carried array<double>")
     rows = o.join(carried, ["user_id", "_chunk"], "left")
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["received_at", "seq"])
-        first = pdf["carried"].iloc[0]
-        running = sorted(list(first) if first is not None else [], reverse=True)
-        out = []
-        for amount in pdf["amount"]:
-            running = heapq.nlargest(n, running + [amount])
-            out.append(list(running))
-        return pd.DataFrame({"seq": pdf["seq"].values, "user_id": pdf["user_id"].values, "top_amounts": out})
-
-    return rows.groupBy("user_id", "_chunk").applyInPandas(fold, TOP_N_SCHEMA)
-
+    def fold(batches):
+        key, running = None, []
+        for pdf in batches:
+            out = []
+            for u, c, start, amount in zip(pdf["user_id"], pdf["_chunk"], pdf["carried"], pdf["amount"]):
+                if (u, c) != key:
+                    key = (u, c)
+                    running = sorted(list(start) if start is not None else [], reverse=True)
+                running = heapq.nlargest(n, running + [amount])
+                out.append(list(running))
+            yield pd.DataFrame({"seq": pdf["seq"], "user_id": pdf["user_id"], "top_amounts": out})
 
-HISTOGRAM_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("user_id", T.StringType()),
-                                 T.StructField("_k", T.ArrayType(T.StringType())),
-                                 T.StructField("_v", T.ArrayType(T.LongType()))])
+    return _sorted_runs(rows, ["user_id", "_chunk"], ["received_at", "seq"]).mapInPandas(
+        fold, "seq bigint, user_id string, top_amounts array<double>")
 
 
 def running_histogram(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
@@ -402,43 +410,48 @@ def running_histogram(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECO
 
     Counts per (user, chunk, product) are aggregated map-side; a fold over
     each user's chunk summaries gives the counts carried into each chunk;
-    a fold over each chunk's rows emits the growing map.
+    a fold over each chunk's rows emits the growing map. As for
+    :func:`running_top_n`, rows are grouped by (user, chunk) only.
     """
     import pandas as pd
 
     o = orders(events).select("seq", "user_id", "received_at", "product_name",
                               arrival_chunk("received_at", chunk_seconds).alias("_chunk"))
-    summaries = o.groupBy("user_id", "_chunk", "product_name").agg(F.count(F.lit(1)).alias("c"))
-
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_chunk", "product_name"])
-        totals: dict[str, int] = {}
-        users, chunks, keys, values = [], [], [], []
-        for chunk, part in pdf.groupby("_chunk", sort=True):
-            users.append(part["user_id"].iloc[0])
-            chunks.append(chunk)
-            keys.append(list(totals.keys()))
-            values.append(list(totals.values()))
-            for name, c in zip(part["product_name"], part["c"]):
-                totals[name] = totals.get(name, 0) + int(c)
-        return pd.DataFrame({"user_id": users, "_chunk": chunks, "ck": keys, "cv": values})
-
-    carried = summaries.groupBy("user_id").applyInPandas(
+    summaries = (o.groupBy("user_id", "_chunk", "product_name").agg(F.count(F.lit(1)).alias("c"))
+                 .groupBy("user_id", "_chunk").agg(F.collect_list(F.struct("product_name", "c")).alias("counts")))
+
+    def carry(batches):
+        user, totals = object(), {}
+        for pdf in batches:
+            keys, values = [], []
+            for u, counts in zip(pdf["user_id"], pdf["counts"]):
+                if u != user:
+                    user, totals = u, {}
+                keys.append(list(totals.keys()))
+                values.append(list(totals.values()))
+                for entry in counts:
+                    totals[entry["product_name"]] = totals.get(entry["product_name"], 0) + int(entry["c"])
+            yield pd.DataFrame({"user_id": pdf["user_id"], "_chunk": pdf["_chunk"], "ck": keys, "cv": values})
+
+    carried = _sorted_runs(summaries, ["user_id"], ["_chunk"]).mapInPandas(
         carry, "user_id string, _chunk bigint, ck array<string>, cv array<bigint>")
     rows = o.join(carried, ["user_id", "_chunk"], "left")
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["received_at", "seq"])
-        ck, cv = pdf["ck"].iloc[0], pdf["cv"].iloc[0]
-        counts = dict(zip(list(ck), [int(v) for v in cv])) if ck is not None else {}
-        keys, values = [], []
-        for name in pdf["product_name"]:
-            counts[name] = counts.get(name, 0) + 1
-            keys.append(list(counts.keys()))
-            values.append(list(counts.values()))
-        return pd.DataFrame({"seq": pdf["seq"].values, "user_id": pdf["user_id"].values, "_k": keys, "_v": values})
-
-    folded = rows.groupBy("user_id", "_chunk").applyInPandas(fold, HISTOGRAM_SCHEMA)
+    def fold(batches):
+        key, counts = None, {}
+        for pdf in batches:
+            keys, values = [], []
+            for u, c, ck, cv, name in zip(pdf["user_id"], pdf["_chunk"], pdf["ck"], pdf["cv"], pdf["product_name"]):
+                if (u, c) != key:
+                    key = (u, c)
+                    counts = dict(zip(list(ck), [int(v) for v in cv])) if ck is not None else {}
+                counts[name] = counts.get(name, 0) + 1
+                keys.append(list(counts.keys()))
+                values.append(list(counts.values()))
+            yield pd.DataFrame({"seq": pdf["seq"], "user_id": pdf["user_id"], "_k": keys, "_v": values})
+
+    folded = _sorted_runs(rows, ["user_id", "_chunk"], ["received_at", "seq"]).mapInPandas(
+        fold, "seq bigint, user_id string, _k array<string>, _v array<bigint>")
     return folded.select("seq", "user_id", F.map_from_arrays("_k", "_v").alias("product_counts"))
 
 
