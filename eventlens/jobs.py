@@ -40,6 +40,11 @@ def log_peak_rate(spark: SparkSession, folder: str) -> DataFrame:
     return logs.log_peak_rate(_logs(spark, folder))
 
 
+def log_peak_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Final rows of the continuous peak-rate job (see :mod:`eventlens.streaming.log_peak`), computed in batch."""
+    return logs.log_peak_stream_result(_logs(spark, folder))
+
+
 def log_peak_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     return logs.log_peak_drilldown(_logs(spark, folder))
 
@@ -78,6 +83,11 @@ def txn_window_summary(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.txn_window_summary(_txns(spark, folder))
 
 
+def txn_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Final rows of the continuous summary job (see :mod:`eventlens.streaming.txn_summary`), computed in batch."""
+    return transactions.txn_summary_stream_result(_txns(spark, folder))
+
+
 def txn_frequent_activity(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.txn_frequent_activity(transactions.txn_window_summary(_txns(spark, folder)))
 
@@ -400,6 +410,11 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return text.word_count(_lines(spark, folder))
 
 
+def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Final counts of the running word count (see :mod:`eventlens.streaming.counts`): those of the batch count."""
+    return text.word_count(_lines(spark, folder))
+
+
 def word_top_k(spark: SparkSession, folder: str) -> DataFrame:
     return text.word_top_k(_lines(spark, folder))
 

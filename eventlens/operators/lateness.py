@@ -21,18 +21,22 @@ from eventlens.operators.running import DEFAULT_CHUNK_SECONDS, Prefix, arrival_c
 
 def with_watermark(df: DataFrame, event_time: str, arrival: Sequence[str], arrival_time: str,
                    delay_ms: int, name: str = "watermark", keys: Sequence[str] = (),
-                   chunk_seconds: int = DEFAULT_CHUNK_SECONDS, when: Column | None = None) -> DataFrame:
-    """Add ``name``: (largest ``event_time`` among earlier arrivals) - ``delay_ms`` - 1 ms; NULL for the first.
-
-    ``when`` limits which earlier rows advance the watermark (for example one
-    side of a join); ``keys`` gives a separate watermark per key.
+                   chunk_seconds: int = DEFAULT_CHUNK_SECONDS, when: Column | None = None,
+                   extra_ms: int = 1) -> DataFrame:
+    """Add ``name``: (largest ``event_time`` among earlier arrivals) - ``delay_ms`` - ``extra_ms``.
+
+    NULL for the first arrival. The default ``extra_ms`` of 1 follows the
+    stream convention that a watermark trails the largest event time by the
+    delay plus one millisecond. ``when`` limits which earlier rows advance
+    the watermark (for example one side of a join); ``keys`` gives a
+    separate watermark per key.
     """
     if delay_ms < 0:
         raise ValueError("watermark delay must not be negative")
     value = F.col(event_time) if when is None else F.when(when, F.col(event_time))
     out = prefix_aggregate(df, list(keys), list(arrival), [Prefix("_wm_max", "max", value)],
                            arrival_chunk(arrival_time, chunk_seconds), include_current=False)
-    shifted = F.timestamp_micros(F.unix_micros("_wm_max") - (delay_ms + 1) * 1000)
+    shifted = F.timestamp_micros(F.unix_micros("_wm_max") - (delay_ms + extra_ms) * 1000)
     return out.withColumn(name, shifted).drop("_wm_max")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import epoch_seconds_in_range, integer_or_null
 from eventlens.functions.text import split_keep_inner
+from eventlens.operators.lateness import with_watermark
 from eventlens.sinks.tables import write_routes
 
 LOG_COLUMNS = ["line_id", "received_at", "request_id", "ts", "service", "service_ip", "method", "return_code"]
@@ -111,15 +112,15 @@ def _peak(second: str = "second", n: str = "n") -> Column:
     return F.max(F.struct(F.col(n).alias("n"), (-F.col(second)).alias("neg_second")))
 
 
-def log_peak_rate(rows: DataFrame) -> DataFrame:
-    """Per one-minute window, service and ip: total, per-second histogram and peak rate.
+def peaks_from_second_counts(per_sec: DataFrame) -> DataFrame:
+    """Per (minute, service, ip): total, peak and histogram from counts per second.
 
-    Two aggregations: requests per second (combined map-side, so a hot
-    instance ships one partial count per task and second), then per minute
-    over at most 60 rows per group.
+    ``per_sec`` has minute and second (epoch seconds), service, service_ip
+    and n; each (minute, service, ip, second) may appear several times (for
+    example once per method and code) and is summed first.
     """
-    per_sec = per_second_counts(rows, ["service", "service_ip"])
-    per_min = per_sec.groupBy("minute", "service", "service_ip").agg(
+    summed = per_sec.groupBy("minute", "service", "service_ip", "second").agg(F.sum("n").alias("n"))
+    per_min = summed.groupBy("minute", "service", "service_ip").agg(
         F.sum("n").alias("total_count"),
         _peak().alias("_peak"),
         _histogram().alias("second_counts"),
@@ -135,24 +136,54 @@ def log_peak_rate(rows: DataFrame) -> DataFrame:
     )
 
 
-def log_peak_drilldown(rows: DataFrame, odd_minutes_only: bool = True) -> DataFrame:
-    """Children (method, return code) of each minute's parent with their count in the parent's peak second.
+def log_peak_rate(rows: DataFrame) -> DataFrame:
+    """Per one-minute window, service and ip: total, per-second histogram and peak rate.
 
-    The odd-minute filter runs before any aggregation. Per-second child counts
-    are hash-partitioned once by (minute, service, ip); the parent totals, the
-    parent peak, the child histograms and the join between them all reuse that
-    partitioning, so the job shuffles twice in total.
+    Two aggregations: requests per second (combined map-side, so a hot
+    instance ships one partial count per task and second), then per minute
+    over at most 60 rows per group.
+    """
+    return peaks_from_second_counts(per_second_counts(rows, ["service", "service_ip"]))
+
+
+def classify_late_lines(rows: DataFrame, delay_ms: int = 1000) -> DataFrame:
+    """Valid log rows with the watermark they met in arrival order and ``dropped`` for closed minutes.
+
+    The watermark at a line is the largest ts among valid lines that arrived
+    earlier (by received_at, then line_id) minus ``delay_ms``; a line is
+    dropped when its minute's end minus 1 ms is at or below it.
     """
+    marked = with_watermark(rows, "ts", ["received_at", "line_id"], "received_at", delay_ms, extra_ms=0)
+    minute_end_ms = (F.floor(F.unix_seconds("ts") / 60).cast("bigint") * 60 + 60) * 1000
+    dropped = F.col("watermark").isNotNull() & (minute_end_ms - 1 <= F.unix_millis("watermark"))
+    return marked.withColumn("dropped", dropped)
+
+
+def log_peak_stream_result(rows: DataFrame, delay_ms: int = 1000) -> DataFrame:
+    """The final rows of the continuous peak-rate job: :func:`log_peak_rate` over lines not dropped late."""
+    kept = classify_late_lines(rows, delay_ms).filter(~F.col("dropped")).drop("watermark", "dropped")
+    return log_peak_rate(kept)
+
+
+def child_second_counts(rows: DataFrame) -> DataFrame:
+    """Requests per (minute, service, ip, method, code, second), combined map-side."""
     sec = _second(F.col("ts"))
     base = rows.select("service", "service_ip", "method", "return_code", sec.alias("second"))
-    base = base.withColumn("minute", _minute_of(F.col("second")))
+    return (base.groupBy(_minute_of(F.col("second")).alias("minute"), "service", "service_ip", "method",
+                         "return_code", "second")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def drilldown_from_child_seconds(child_sec: DataFrame, odd_minutes_only: bool = True) -> DataFrame:
+    """Children of each parent minute with their count in the parent's peak second.
+
+    The per-second child counts are hash-partitioned once by (minute,
+    service, ip); the parent totals, the parent peak, the child histograms
+    and the join between them all reuse that partitioning.
+    """
     if odd_minutes_only:
-        base = base.filter(F.pmod(F.floor(F.col("second") / 60), F.lit(2)) == 1)
-    child_sec = (
-        base.groupBy("minute", "service", "service_ip", "method", "return_code", "second")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .repartition("minute", "service", "service_ip")
-    )
+        child_sec = child_sec.filter(F.pmod(F.floor(F.col("minute") / 60), F.lit(2)) == 1)
+    child_sec = child_sec.repartition("minute", "service", "service_ip")
     parent_peak = (
         child_sec.groupBy("minute", "service", "service_ip", "second").agg(F.sum("n").alias("n"))
         .groupBy("minute", "service", "service_ip").agg(_peak().alias("_peak"))
@@ -171,6 +202,17 @@ def log_peak_drilldown(rows: DataFrame, odd_minutes_only: bool = True) -> DataFr
     )
 
 
+def log_peak_drilldown(rows: DataFrame, odd_minutes_only: bool = True) -> DataFrame:
+    """Children (method, return code) of each minute's parent with their count in the parent's peak second.
+
+    The odd-minute filter is applied to the rows before any aggregation;
+    the job shuffles twice in total.
+    """
+    if odd_minutes_only:
+        rows = rows.filter(F.pmod(F.floor(F.unix_seconds("ts") / 60), F.lit(2)) == 1)
+    return drilldown_from_child_seconds(child_second_counts(rows), odd_minutes_only=False)
+
+
 def log_peak_minutes_top_k(rows: DataFrame, k: int = 10) -> DataFrame:
     """The k busiest (minute, service, ip) peaks: largest max_qps, then total, then earliest.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import decimal_or_null, integer_or_null
 from eventlens.functions.timefmt import millis_floor_to, parse_millis_time
+from eventlens.operators.lateness import with_watermark
 from eventlens.sinks.tables import write_routes
 
 TXN_COLUMNS = ["ingest_id", "received_at", "id", "user_id", "amount", "type", "balance",
@@ -161,6 +162,27 @@ def write_summary_and_frequent(summary: DataFrame, summary_path: str, frequent_p
         kept.unpersist()
 
 
+def classify_late_messages(txns: DataFrame, grace_ms: int = 5000) -> DataFrame:
+    """Transactions with the event-time watermark they met on arrival and ``dropped`` past the grace period.
+
+    The watermark is the largest occurred_time_stamp among messages that
+    arrived earlier (received_at, then ingest_id), without delay; a message
+    is dropped when its minute's end minus 1 ms plus ``grace_ms`` is at or
+    below it.
+    """
+    timed = txns.withColumn("_event", F.timestamp_millis("occurred_time_stamp"))
+    marked = with_watermark(timed, "_event", ["received_at", "ingest_id"], "received_at", 0, extra_ms=0)
+    close_ms = minute_of_millis(F.col("occurred_time_stamp")) + 60_000 - 1 + grace_ms
+    dropped = F.col("watermark").isNotNull() & (close_ms <= F.unix_millis("watermark"))
+    return marked.drop("_event").withColumn("dropped", dropped)
+
+
+def txn_summary_stream_result(txns: DataFrame, grace_ms: int = 5000) -> DataFrame:
+    """The final rows of the continuous summary job: the minute summary over messages not dropped late."""
+    kept = classify_late_messages(txns, grace_ms).filter(~F.col("dropped")).drop("watermark", "dropped")
+    return txn_window_summary(kept)
+
+
 def txn_weekday_shard_rows(txns: DataFrame, base: int = 1) -> DataFrame:
     """Transactions with a time, tagged with their UTC weekday shard (Monday = base ... Sunday = base + 6)."""
     shard = (F.weekday("occurred_time") + F.lit(base)).cast("int")

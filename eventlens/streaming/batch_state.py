@@ -1,0 +1,70 @@
+"""Versioned per-batch state kept beside a stream's checkpoint.
+
+Layout under ``state_dir``: ``meta`` holds one row per committed batch
+(batch id and the largest event time seen so far); ``partials`` holds the
+open windows' partial aggregates of each batch. The meta row is written
+last and acts as the commit: a batch that failed midway is simply redone
+with the same id and overwrites its own partition folders.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _path(state_dir: str, name: str) -> str:
+    return os.path.join(state_dir, name)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as the partition ``batch_id=<id>`` of ``path``, replacing a previous attempt."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def last_commit(spark: SparkSession, state_dir: str, before: int) -> tuple[int | None, int | None]:
+    """(batch id, largest event ms) of the latest batch committed before ``before``; (None, None) if none."""
+    try:
+        meta = spark.read.parquet(_path(state_dir, "meta"))
+    except AnalysisException:
+        return None, None
+    row = (meta.filter(F.col("batch_id") < before)
+           .agg(F.max(F.struct("batch_id", "max_event_ms")).alias("m")).first())
+    if row is None or row["m"] is None:
+        return None, None
+    return int(row["m"]["batch_id"]), row["m"]["max_event_ms"]
+
+
+def read_partials(spark: SparkSession, state_dir: str, batch_id: int | None, schema: str) -> DataFrame:
+    """The open partial aggregates committed by ``batch_id`` (empty when there is none)."""
+    if batch_id is None:
+        return spark.createDataFrame([], schema)
+    try:
+        return (spark.read.schema(f"{schema}, batch_id bigint").parquet(_path(state_dir, "partials"))
+                .filter(F.col("batch_id") == batch_id).drop("batch_id"))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def commit(spark: SparkSession, state_dir: str, batch_id: int, partials: DataFrame, max_event_ms: int | None) -> None:
+    """Store the open partials and then the meta row of ``batch_id``."""
+    write_batch(partials, _path(state_dir, "partials"), batch_id)
+    meta = spark.createDataFrame([(max_event_ms,)], "max_event_ms bigint")
+    write_batch(meta, _path(state_dir, "meta"), batch_id)
+
+
+def read_appended(spark: SparkSession, path: str) -> DataFrame:
+    """All rows appended batch by batch to ``path``, without the batch column."""
+    return spark.read.parquet(path).drop("batch_id")
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The last written version of each key among rows upserted batch by batch to ``path``."""
+    rows = spark.read.parquet(path)
+    cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *cols)).alias("_l"))
+    return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in cols])
