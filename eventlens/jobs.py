@@ -8,6 +8,7 @@ work itself lives in :mod:`eventlens.plans`; these wrappers only bind inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.plans import activity, catalog, deposits, joins, logs, profiles, shop, text, transactions, user_products, windows
 from eventlens.session import last_key_wins, use_utc
@@ -437,3 +438,62 @@ def access_log_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
     return text.distinct_lines(_lines(spark, folder))
+
+
+# ---------------------------------------------------------------- positions, JSON, backfill, files
+
+def sort_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return shop.sort_rows(_events(spark, folder))
+
+
+def zip_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return shop.zip_rows(_events(spark, folder))
+
+
+def json_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    last_key_wins(spark)
+    return transactions.json_ingest(read_table(spark, folder, "txn_json"))
+
+
+BACKFILL_START, BACKFILL_END = "20260303", "20260306"
+
+
+def date_range_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each day of 2026-03-03..2026-03-06 would load; :func:`transactions.backfill_date_range` writes them."""
+    return transactions.date_range_report(_txns(spark, folder), BACKFILL_START, BACKFILL_END)
+
+
+def sink_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines written twice to one folder and read back (one copy remains).
+
+    The folder is made under the session's checkpoint folder when one is
+    configured; otherwise the lines are returned without writing.
+    """
+    import os
+    import uuid
+
+    from eventlens.session import checkpoint_dir
+    from eventlens.sinks.files import read_lines, write_lines
+
+    lines = shop.order_lines(_events(spark, folder))
+    base = checkpoint_dir(spark)
+    if not base:
+        return lines
+    target = os.path.join(base, f"order-lines-{uuid.uuid4().hex}")
+    write_lines(lines, target)
+    write_lines(lines, target)
+    back = read_lines(spark, target)
+    return back.select(F.split("line", ",").getItem(0).cast("bigint").alias("seq"), "line")
+
+
+def sink_print(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled text that :func:`eventlens.sinks.console.print_rows` prints for each order."""
+    from eventlens.sinks.console import labelled
+    return labelled(shop.orders(_events(spark, folder)).select("seq", "user_id", "product_name", "amount"), "order")
+
+
+def sink_foreach(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts (task, rows sent) of handing every order to a client opened once per task."""
+    from eventlens.sinks.foreach import DryRunClient, send_partitions
+    return send_partitions(shop.orders(_events(spark, folder)), DryRunClient)

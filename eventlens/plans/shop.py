@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from eventlens.functions.numbers import epoch_millis_in_range, finite_double_or_null, integer_or_null
 from eventlens.functions.text import ascii_upper, split_keep_inner
+from eventlens.operators.positions import global_positions
 from eventlens.operators.running import (DEFAULT_CHUNK_SECONDS, Prefix, arrival_chunk, latest_before,
                                          prefix_aggregate, running_count)
 from eventlens.sinks.tables import write_routes
@@ -197,6 +198,37 @@ def ingest_counts(raw: DataFrame) -> DataFrame:
     return raw.groupBy("stream").agg(F.count(F.lit(1)).alias("rows_seen"))
 
 
+def sort_rows(events: DataFrame) -> DataFrame:
+    """All orders by amount (largest first), then seq, numbered 1..n.
+
+    The sort range-partitions the orders; positions come from per-partition
+    counts, so no single task numbers every row.
+    """
+    o = orders(events).select("seq", "user_id", "amount")
+    return global_positions(o, [F.col("amount").desc(), F.col("seq").asc()]).select(
+        "position", "seq", "user_id", "amount")
+
+
+def zip_rows(events: DataFrame) -> DataFrame:
+    """Pair the i-th order by arrival with the i-th order by event time; in_place when they are the same."""
+    o = orders(events).select("seq", "received_at", "event_time")
+    by_arrival = global_positions(o, [F.col("received_at").asc(), F.col("seq").asc()]).select(
+        "position", F.col("seq").alias("arrival_seq"))
+    by_event = global_positions(o, [F.col("event_time").asc(), F.col("seq").asc()]).select(
+        "position", F.col("seq").alias("event_order_seq"))
+    return by_arrival.join(by_event, "position").select(
+        "position", "arrival_seq", "event_order_seq",
+        (F.col("arrival_seq") == F.col("event_order_seq")).alias("in_place"))
+
+
+def order_lines(events: DataFrame) -> DataFrame:
+    """Orders as text lines 'seq,user_id,product_name,amount,event_ms'."""
+    o = orders(events)
+    line = F.concat_ws(",", F.col("seq").cast("string"), "user_id", "product_name", F.col("amount").cast("string"),
+                       F.col("event_ms").cast("string"))
+    return o.select("seq", line.alias("line"))
+
+
 # ---------------------------------------------------------------- per-user running values
 
 def _chunked(df: DataFrame, keys: list[str], prefixes: list[Prefix], include_current: bool = True,
@@ -705,3 +737,14 @@ FROM shop_orders
 AMOUNT_CENTS_SQL = SHOP_ROWS_SQL + """
 SELECT seq, user_id, CAST(round(amount * 100) AS BIGINT) AS amount_cents FROM shop_orders
 """
+
+SORT_ROWS_SQL = SHOP_ROWS_SQL + """
+SELECT row_number() OVER (ORDER BY amount DESC, seq) AS position, seq, user_id, amount FROM shop_orders
+"""
+
+ZIP_ROWS_SQL = SHOP_ROWS_SQL + """
+, a AS (SELECT row_number() OVER (ORDER BY received_at, seq) AS position, seq FROM shop_orders),
+  b AS (SELECT row_number() OVER (ORDER BY event_time, seq) AS position, seq FROM shop_orders)
+SELECT a.position, a.seq AS arrival_seq, b.seq AS event_order_seq, a.seq = b.seq AS in_place
+FROM a JOIN b USING (position)
+"""

@@ -183,6 +183,68 @@ def txn_summary_stream_result(txns: DataFrame, grace_ms: int = 5000) -> DataFram
     return txn_window_summary(kept)
 
 
+def json_fields(raw: DataFrame) -> DataFrame:
+    """Each message that is one JSON object as a map of its top-level fields; ``reason`` NULL when accepted.
+
+    Lenient reading: single-quoted strings, unquoted field names and raw
+    control characters are accepted; for repeated keys the last wins.
+    """
+    m = payload_map(F.col("payload"))
+    return raw.select("ingest_id", "payload", m.alias("fields")).withColumn(
+        "reason", F.when(F.col("fields").isNull(), F.lit("not_an_object")))
+
+
+def json_ingest(raw: DataFrame) -> DataFrame:
+    """Accepted messages: ingest id and the map of top-level fields."""
+    return json_fields(raw).filter(F.col("reason").isNull()).select("ingest_id", "fields")
+
+
+def write_json_ingest(raw: DataFrame, fields_path: str, rejects_path: str) -> None:
+    """Write accepted field maps and the rejected messages with their raw payload."""
+    parsed = json_fields(raw).withColumn("_route", F.when(F.col("reason").isNull(), "ok").otherwise("reject"))
+    write_routes(parsed, "_route", {"ok": (fields_path, ["ingest_id", "fields"]),
+                                    "reject": (rejects_path, ["ingest_id", "payload", "reason"])})
+
+
+def day_partition(txns: DataFrame) -> DataFrame:
+    """Transactions with a time, tagged with their UTC day partition 'yyyyMMdd'."""
+    return txns.filter(F.col("occurred_time").isNotNull()).withColumn(
+        "dt", F.date_format("occurred_time", "yyyyMMdd"))
+
+
+def _days(spark, start: str, end: str) -> DataFrame:
+    """One row per day 'yyyyMMdd' from ``start`` to ``end``, both included."""
+    return spark.range(1).select(F.explode(F.sequence(
+        F.to_date(F.lit(start), "yyyyMMdd"), F.to_date(F.lit(end), "yyyyMMdd"))).alias("d")).select(
+        F.date_format("d", "yyyyMMdd").alias("dt"))
+
+
+def date_range_report(txns: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows per day partition from ``start`` to ``end`` ('yyyyMMdd', both included); 0 for empty days."""
+    days = _days(txns.sparkSession, start, end)
+    counted = (day_partition(txns).filter(F.col("dt").between(start, end))
+               .groupBy("dt").agg(F.count(F.lit(1)).alias("rows_loaded")))
+    return days.join(counted, "dt", "left").select("dt", F.coalesce("rows_loaded", F.lit(0)).cast("bigint")
+                                                   .alias("rows_loaded"))
+
+
+def backfill_date_range(txns: DataFrame, table_path: str, start: str, end: str) -> DataFrame:
+    """Reload the day partitions ``start``..``end`` of a table partitioned by ``dt``; return the report.
+
+    Dynamic partition overwrite replaces only the days written; days
+    outside the range are never touched, and a rerun gives the same
+    partitions. The report is read back from the table.
+    """
+    rows = day_partition(txns).filter(F.col("dt").between(start, end))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt")
+     .parquet(table_path))
+    loaded = txns.sparkSession.read.parquet(table_path).filter(F.col("dt").between(start, end))
+    days = _days(txns.sparkSession, start, end)
+    counted = loaded.groupBy(F.col("dt").cast("string").alias("dt")).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    return days.join(counted, "dt", "left").select("dt", F.coalesce("rows_loaded", F.lit(0)).cast("bigint")
+                                                   .alias("rows_loaded"))
+
+
 def txn_weekday_shard_rows(txns: DataFrame, base: int = 1) -> DataFrame:
     """Transactions with a time, tagged with their UTC weekday shard (Monday = base ... Sunday = base + 6)."""
     shard = (F.weekday("occurred_time") + F.lit(base)).cast("int")
@@ -523,3 +585,12 @@ TAKE_SMALLEST_SQL = TXN_ROWS_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY amount, ingest_id) AS INTEGER) AS rank, ingest_id, user_id, amount
 FROM txn_rows ORDER BY amount, ingest_id LIMIT 10
 """
+
+DATE_RANGE_REPORT_SQL = TXN_ROWS_SQL + """
+, days AS (
+  SELECT strftime(d, '%Y%m%d') AS dt FROM range(DATE '2026-03-03', DATE '2026-03-06' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+), counted AS (
+  SELECT strftime(occurred_time, '%Y%m%d') AS dt, count(*) AS n FROM txn_rows WHERE occurred_time IS NOT NULL GROUP BY 1
+)
+SELECT days.dt, coalesce(counted.n, 0) AS rows_loaded FROM days LEFT JOIN counted USING (dt)
+"""
