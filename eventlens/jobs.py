@@ -70,6 +70,14 @@ def merge_maps(spark: SparkSession, folder: str) -> DataFrame:
     return logs.merge_maps(logs.log_peak_rate(_logs(spark, folder)))
 
 
+def log_peak_stream_late_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.late_lines(_logs(spark, folder))
+
+
+def log_error_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.error_rate(_logs(spark, folder))
+
+
 def filter_rows(spark: SparkSession, folder: str) -> DataFrame:
     return logs.failed_order_calls(_logs(spark, folder))
 

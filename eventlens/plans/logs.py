@@ -298,6 +298,20 @@ def merge_maps(peaks: DataFrame) -> DataFrame:
         F.coalesce("second_counts", F.create_map().cast("map<bigint,bigint>")).alias("second_counts"))
 
 
+def late_lines(rows: DataFrame, delay_ms: int = 1000) -> DataFrame:
+    """Lines the continuous peak-rate job drops because their minute had already closed on arrival."""
+    return classify_late_lines(rows, delay_ms).filter("dropped").select(
+        "line_id", "received_at", "ts", "service", "service_ip", "watermark")
+
+
+def error_rate(rows: DataFrame) -> DataFrame:
+    """Per service and hour: requests, those with a return code other than '0', and their share."""
+    failed = F.count(F.when(F.col("return_code") != "0", F.lit(1)))
+    return rows.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "service").agg(
+        F.count(F.lit(1)).alias("requests"), failed.alias("failed")).withColumn(
+        "error_rate", F.col("failed") / F.col("requests"))
+
+
 def failed_order_calls(rows: DataFrame) -> DataFrame:
     """Calls whose method contains the literal 'Order' and whose return code is not exactly '0'."""
     return rows.filter(F.col("method").contains("Order") & (F.col("return_code") != "0")).select(
@@ -408,3 +422,21 @@ SELECT date_trunc('hour', make_timestamp(minute * 1000000)) AS hour_start, servi
        count(DISTINCT minute) AS minutes, map(list(sec ORDER BY sec), list(n ORDER BY sec)) AS second_counts
 FROM per_second GROUP BY 1, 2, 3
 """
+
+LATE_LINES_SQL = LOG_ROWS_SQL + """
+, marked AS (
+  SELECT *, max(sec) OVER (ORDER BY received_at, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM log_rows
+)
+SELECT line_id, received_at, make_timestamp(sec * 1000000) AS ts, service, service_ip,
+       make_timestamp((prev_max - 1) * 1000000) AS watermark
+FROM marked
+WHERE prev_max IS NOT NULL AND (CAST(floor(sec / 60.0) AS BIGINT) * 60 + 60) * 1000 - 1 <= (prev_max - 1) * 1000
+"""
+
+ERROR_RATE_SQL = LOG_ROWS_SQL + """
+SELECT date_trunc('hour', make_timestamp(sec * 1000000)) AS hour_start, service, count(*) AS requests,
+       count(*) FILTER (WHERE return_code <> '0') AS failed, (count(*) FILTER (WHERE return_code <> '0')) / count(*)
+       AS error_rate
+FROM log_rows GROUP BY 1, 2
+"""
