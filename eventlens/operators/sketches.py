@@ -1,0 +1,71 @@
+"""A mergeable bottom-k sketch for distinct counts.
+
+Each value is hashed to 64 bits; a group's sketch keeps the k smallest
+distinct hashes. With fewer than k distinct hashes the count is exact; with
+more, (k - 1) / u_k estimates it, u_k being the k-th smallest hash scaled to
+[0, 1), with a relative standard error of about 1 / sqrt(k - 2). Sketches of
+the same group merge by keeping the k smallest of their union, so each
+task summarises its rows in bounded memory and the merge per group streams
+the task summaries through a bounded buffer.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _merge(state, values, k):
+    import numpy as np
+
+    merged = np.union1d(state, values) if state is not None else np.unique(values)
+    return merged[:k]
+
+
+def bottom_k_distinct(df: DataFrame, group_cols: Sequence[str], value_col: str, k: int = 8192,
+                      count_name: str = "rows", distinct_name: str = "distinct_estimate") -> DataFrame:
+    """Per group: the exact row count and a bottom-k estimate of distinct ``value_col`` values."""
+    import numpy as np
+    import pandas as pd
+
+    group_cols = list(group_cols)
+    hashed = df.select(*group_cols, F.xxhash64(value_col).alias("_h"))
+    group_fields = [f for f in hashed.schema.fields if f.name in group_cols]
+    partial_schema = T.StructType(group_fields + [T.StructField("_n", T.LongType()),
+                                                  T.StructField("_hs", T.ArrayType(T.LongType()))])
+
+    def summarize(batches):
+        states, counts = {}, {}
+        for pdf in batches:
+            for key, part in pdf.groupby(group_cols, sort=False, dropna=False):
+                key = key if isinstance(key, tuple) else (key,)
+                states[key] = _merge(states.get(key), part["_h"].to_numpy(dtype="int64"), k)
+                counts[key] = counts.get(key, 0) + len(part)
+        rows = [(*key, counts[key], states[key].tolist()) for key in states]
+        yield pd.DataFrame(rows, columns=[*group_cols, "_n", "_hs"])
+
+    def combine(batches):
+        states, counts = {}, {}
+        for pdf in batches:
+            width = len(group_cols)
+            for row in pdf.itertuples(index=False, name=None):
+                key = tuple(row[:width])
+                states[key] = _merge(states.get(key), np.asarray(row[width + 1], dtype="int64"), k)
+                counts[key] = counts.get(key, 0) + int(row[width])
+        rows = []
+        for key, hashes in states.items():
+            if len(hashes) < k:
+                estimate = len(hashes)
+            else:
+                kth = (float(hashes[k - 1]) + 2.0 ** 63) / 2.0 ** 64
+                estimate = int(round((k - 1) / kth))
+            rows.append((*key, counts[key], estimate))
+        yield pd.DataFrame(rows, columns=[*group_cols, count_name, distinct_name])
+
+    out_schema = T.StructType(group_fields + [T.StructField(count_name, T.LongType()),
+                                              T.StructField(distinct_name, T.LongType())])
+    partials = hashed.mapInPandas(summarize, partial_schema)
+    return partials.repartition(*group_cols).mapInPandas(combine, out_schema)

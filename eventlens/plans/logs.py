@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.numbers import epoch_seconds_in_range, integer_or_null
 from eventlens.functions.text import split_keep_inner
 from eventlens.operators.lateness import with_watermark
+from eventlens.operators.sketches import bottom_k_distinct
 from eventlens.sinks.tables import write_routes
 
 LOG_COLUMNS = ["line_id", "received_at", "request_id", "ts", "service", "service_ip", "method", "return_code"]
@@ -228,19 +229,15 @@ def log_peak_minutes_top_k(rows: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "*")
 
 
-def log_distinct_requests_approx(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per hour and service: exact request count and a HyperLogLog++ estimate of distinct request ids.
+def log_distinct_requests_approx(rows: DataFrame, k: int = 8192) -> DataFrame:
+    """Per hour and service: exact request count and an estimate of distinct request ids.
 
-    The sketch is merged map-side, so its memory is bounded per group
-    whatever the volume; a relative standard deviation of 1% keeps groups of
-    a thousand or more distinct ids well inside a 5% error.
+    A bottom-k sketch of 64-bit hashes (see :mod:`eventlens.operators.sketches`)
+    is built per task and merged per group in bounded memory: exact below k
+    distinct ids, about 1.1% relative standard error above with k = 8192.
     """
-    return (
-        rows.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "service")
-        .agg(F.count(F.lit(1)).alias("requests"),
-             F.approx_count_distinct("request_id", rsd).alias("distinct_requests"))
-        .select("hour_start", "service", "requests", F.col("distinct_requests").cast("bigint"))
-    )
+    keyed = rows.select(F.date_trunc("hour", "ts").alias("hour_start"), "service", "request_id")
+    return bottom_k_distinct(keyed, ["hour_start", "service"], "request_id", k, "requests", "distinct_requests")
 
 
 def log_service_ip_inventory(rows: DataFrame) -> DataFrame:
