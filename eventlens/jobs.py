@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.plans import activity, catalog, deposits, joins, logs, profiles, shop, text, transactions, user_products, windows
+from eventlens.plans import activity, catalog, timers, deposits, joins, logs, profiles, shop, text, transactions, user_products, windows
 from eventlens.session import last_key_wins, use_utc
 from eventlens.sources.tables import read_table
 
@@ -505,3 +505,11 @@ def sink_foreach(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts (task, rows sent) of handing every order to a client opened once per task."""
     from eventlens.sinks.foreach import DryRunClient, send_partitions
     return send_partitions(shop.orders(_events(spark, folder)), DryRunClient)
+
+
+def keyed_deadline(spark: SparkSession, folder: str) -> DataFrame:
+    return timers.keyed_deadline(_events(spark, folder))
+
+
+def window_idle_flush(spark: SparkSession, folder: str) -> DataFrame:
+    return timers.window_idle_flush(_events(spark, folder))

@@ -118,3 +118,89 @@ def test_negative_delay_is_rejected(spark, delay):
     df = spark.createDataFrame([(1, 1)], "a int, b int")
     with pytest.raises(ValueError):
         with_watermark(df, "a", ["b"], "b", delay)
+
+
+def _typed_order_files(spark, mid_dir, dest, slices=3):
+    """Parsed orders in event-time order, as Parquet files (oldest first)."""
+    import pandas as pd
+
+    ordered = shop.orders(shop.shop_line_ingest(read_table(spark, mid_dir, "shop_lines"))).select(
+        "seq", "user_id", "product_name", "amount", "event_ms", "event_time").toPandas()
+    ordered = ordered.sort_values(["event_ms", "seq"]).reset_index(drop=True)
+    ordered["event_time"] = pd.to_datetime(ordered["event_ms"], unit="ms", utc=True)
+    size = -(-len(ordered) // slices)
+    paths = []
+    for i in range(slices):
+        path = os.path.join(dest, f"orders-{i:03d}.parquet")
+        ordered.iloc[i * size:(i + 1) * size].to_parquet(path, index=False, coerce_timestamps="us")
+        paths.append(path)
+    return paths, ordered
+
+
+def test_deadline_stream_equals_batch(spark, mid_dir):
+    import pandas as pd
+
+    from eventlens.plans import timers as timer_plans
+    from eventlens.streaming import timers
+
+    use_utc(spark)
+    work = tempfile.mkdtemp(prefix="deadline-")
+    staged, watched = os.path.join(work, "staged"), os.path.join(work, "watched")
+    os.makedirs(staged)
+    os.makedirs(watched)
+    paths, ordered = _typed_order_files(spark, mid_dir, staged)
+    # A made-up order far in the future moves the watermark past every pending timer.
+    closing = pd.DataFrame({"seq": [-1], "user_id": ["~closing"], "product_name": ["-"], "amount": [0.0],
+                            "event_ms": [int(ordered["event_ms"].max()) + 10 ** 9],
+                            "event_time": [pd.Timestamp(int(ordered["event_ms"].max()) + 10 ** 9, unit="ms",
+                                                        tz="UTC")]})
+    closing_path = os.path.join(staged, "orders-999.parquet")
+    closing.to_parquet(closing_path, index=False, coerce_timestamps="us")
+    _publish(paths + [closing_path], watched, 0)
+    schema = "seq bigint, user_id string, product_name string, amount double, event_ms bigint, event_time timestamp"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(watched)
+    out = os.path.join(work, "out")
+    query = timers.start_to_parquet(timers.deadlines(stream), out, os.path.join(work, "ckpt"), available_now=True)
+    query.awaitTermination(300)
+    # One more batch lets the advanced watermark fire the timers.
+    query = timers.start_to_parquet(timers.deadlines(stream), out, os.path.join(work, "ckpt"), available_now=True)
+    query.awaitTermination(300)
+    got = spark.read.parquet(out).filter("user_id <> '~closing'")
+    events = shop.shop_line_ingest(read_table(spark, mid_dir, "shop_lines"))
+    expected = timer_plans.keyed_deadline(events)
+    assert spark_rows(got) == spark_rows(expected)
+
+
+def test_idle_flush_fires_without_new_input(spark):
+    import time
+
+    import pandas as pd
+
+    from eventlens.streaming import timers
+
+    work = tempfile.mkdtemp(prefix="idle-")
+    watched = os.path.join(work, "watched")
+    os.makedirs(watched)
+    now_ms = int(time.time() * 1000)
+    # Made-up orders stamped just now, so their windows are still open when they arrive.
+    orders = pd.DataFrame({"user_id": ["a", "a", "b"], "event_ms": [now_ms, now_ms + 1, now_ms], "amount": [1.0, 2.0, 5.0]})
+    orders.to_parquet(os.path.join(watched, "orders.parquet"), index=False)
+    stream = spark.readStream.schema("user_id string, event_ms bigint, amount double").parquet(watched)
+    out = os.path.join(work, "out")
+    query = timers.start_to_parquet(timers.idle_flush(stream, size_seconds=2, timeout_seconds=2), out,
+                                    os.path.join(work, "ckpt"), processing_time="500 milliseconds")
+    try:
+        deadline = time.time() + 60
+        rows = []
+        while time.time() < deadline:
+            time.sleep(1)
+            if os.path.isdir(out):
+                rows = spark.read.schema(timers.FLUSH_SCHEMA).parquet(out).collect()
+                if sum(r.order_count for r in rows) == 3:
+                    break
+    finally:
+        query.stop()
+    totals = {}
+    for r in rows:
+        totals[r.user_id] = totals.get(r.user_id, 0.0) + r.total_amount
+    assert totals == {"a": 3.0, "b": 5.0}
