@@ -16,12 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.running import DEFAULT_CHUNK_SECONDS, Prefix, arrival_chunk, prefix_aggregate
+from eventlens.operators.running import (DEFAULT_CHUNK_SECONDS, GLOBAL_CHUNK_SECONDS, Prefix, arrival_chunk,
+                                         prefix_aggregate)
 
 
 def with_watermark(df: DataFrame, event_time: str, arrival: Sequence[str], arrival_time: str,
                    delay_ms: int, name: str = "watermark", keys: Sequence[str] = (),
-                   chunk_seconds: int = DEFAULT_CHUNK_SECONDS, when: Column | None = None,
+                   chunk_seconds: int | None = None, when: Column | None = None,
                    extra_ms: int = 1) -> DataFrame:
     """Add ``name``: (largest ``event_time`` among earlier arrivals) - ``delay_ms`` - ``extra_ms``.
 
@@ -33,6 +34,8 @@ def with_watermark(df: DataFrame, event_time: str, arrival: Sequence[str], arriv
     """
     if delay_ms < 0:
         raise ValueError("watermark delay must not be negative")
+    if chunk_seconds is None:
+        chunk_seconds = DEFAULT_CHUNK_SECONDS if keys else GLOBAL_CHUNK_SECONDS
     value = F.col(event_time) if when is None else F.when(when, F.col(event_time))
     out = prefix_aggregate(df, list(keys), list(arrival), [Prefix("_wm_max", "max", value)],
                            arrival_chunk(arrival_time, chunk_seconds), include_current=False)

@@ -25,9 +25,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default width of an arrival-time chunk. Choose it so that the hottest key's
-# rows in one chunk fit comfortably in one task.
+# Default width of an arrival-time chunk when rows are keyed (per user, per
+# product). Choose it so that the hottest key's rows in one chunk fit
+# comfortably in one task: about span x (rows per task / rows of the hottest key).
 DEFAULT_CHUNK_SECONDS = 60
+# Default width for prefixes over all rows (watermarks, as-of lookups): every
+# row of a chunk meets in one task, so chunks are finer; the chunk table, one
+# row per second of arrival, stays small enough for a single-partition scan.
+GLOBAL_CHUNK_SECONDS = 1
 
 
 @dataclass(frozen=True)

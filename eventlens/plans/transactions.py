@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import decimal_or_null, integer_or_null
-from eventlens.functions.timefmt import millis_floor_to, parse_millis_time
+from eventlens.functions.timefmt import parse_millis_time
 from eventlens.operators.lateness import with_watermark
 from eventlens.sinks.tables import write_routes
 

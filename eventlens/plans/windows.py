@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.intervals import interval_sessions
 from eventlens.operators.lateness import lateness_status, with_watermark
-from eventlens.operators.running import DEFAULT_CHUNK_SECONDS, arrival_chunk
+from eventlens.operators.running import DEFAULT_CHUNK_SECONDS
 from eventlens.plans.shop import ARRIVAL, SHOP_ROWS_SQL, orders
 
 
@@ -29,7 +29,7 @@ def _with_window(df: DataFrame, size_seconds: int) -> DataFrame:
 
 
 def classify_lateness(events: DataFrame, size_seconds: int = 10, delay_ms: int = 3000, grace_ms: int = 2000,
-                      chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                      chunk_seconds: int | None = None) -> DataFrame:
     """Every order with its window, the watermark it met on arrival and its status."""
     o = _with_window(orders(events), size_seconds)
     o = with_watermark(o, "event_time", ARRIVAL, "received_at", delay_ms, chunk_seconds=chunk_seconds)
