@@ -8,3 +8,12 @@ aggregates map-side before any shuffle.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions and classes of this package that run inside Python tasks
+# (pandas folds, sketches, per-task clients) are shipped by value, so
+# executors need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -276,23 +276,26 @@ def log_salted_preaggregate(rows: DataFrame, salt_buckets: int = 1) -> DataFrame
     )
 
 
+def merge_count_maps(maps: Column) -> Column:
+    """Merge an array of count maps into one, adding the counts of equal keys (a missing key counts 0)."""
+    empty = F.create_map().cast("map<bigint,bigint>")
+    merged = F.aggregate(maps, empty, lambda acc, m: F.map_zip_with(
+        acc, m, lambda _, a, b: F.coalesce(a, F.lit(0).cast("bigint")) + F.coalesce(b, F.lit(0).cast("bigint"))))
+    return F.map_from_entries(F.array_sort(F.map_entries(merged)))
+
+
 def merge_maps(peaks: DataFrame) -> DataFrame:
     """Merge per-minute second histograms into per-hour ones, adding the counts of equal keys.
 
-    The maps are exploded and summed per (hour, service, ip, second), which
-    aggregates map-side; only the merged entries of a group are collected.
+    An hour holds at most sixty minute rows per (service, ip), so the group's
+    maps are collected (bounded) and merged pairwise inside the JVM: one
+    shuffle on top of the peak-rate job.
     """
     keyed = peaks.select(F.date_trunc("hour", "window_start").alias("hour_start"),
                          "service", "service_ip", "second_counts")
-    minutes = keyed.groupBy("hour_start", "service", "service_ip").agg(F.count(F.lit(1)).alias("minutes"))
-    merged = (
-        keyed.select("hour_start", "service", "service_ip", F.explode("second_counts").alias("second", "n"))
-        .groupBy("hour_start", "service", "service_ip", "second").agg(F.sum(F.coalesce("n", F.lit(0))).alias("n"))
-        .groupBy("hour_start", "service", "service_ip").agg(_histogram().alias("second_counts"))
-    )
-    return minutes.join(merged, ["hour_start", "service", "service_ip"], "left").select(
-        "hour_start", "service", "service_ip", "minutes",
-        F.coalesce("second_counts", F.create_map().cast("map<bigint,bigint>")).alias("second_counts"))
+    return keyed.groupBy("hour_start", "service", "service_ip").agg(
+        F.count(F.lit(1)).alias("minutes"), F.collect_list("second_counts").alias("_maps")).select(
+        "hour_start", "service", "service_ip", "minutes", merge_count_maps(F.col("_maps")).alias("second_counts"))
 
 
 def late_lines(rows: DataFrame, delay_ms: int = 1000) -> DataFrame:
