@@ -155,3 +155,46 @@ def test_allocation_gives_the_rest_to_the_last_product(spark):
     assert [r.request_id for r in quarantined.collect()] == [2]
     total = catalog.order_totals(requests, lines, quarantined).collect()
     assert [(r.request_id, float(r.total_price)) for r in total] == [(1, 90.0)]
+
+
+WORD_FILE = ["hello java", "hello hadoop", "hello scala", "hello spark", "hadoop hdfs yarn mapreduce"]
+# Expected bucket files of the word count over WORD_FILE: 'word<TAB>count', sorted by word.
+GOLDEN_BUCKETS = {0: ["hadoop\t2", "hdfs\t1", "hello\t4"], 1: ["java\t1", "mapreduce\t1"],
+                  2: ["scala\t1", "spark\t1", "yarn\t1"]}
+
+
+def test_bucketed_word_count_files(spark, scratch_dir):
+    import glob
+    import os
+
+    from eventlens.plans import text
+    from eventlens.sources.text import read_numbered_lines
+
+    source = os.path.join(scratch_dir, "notes-src")
+    os.makedirs(source, exist_ok=True)
+    with open(os.path.join(source, "word.txt"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(WORD_FILE) + "\n")
+    lines = read_numbered_lines(spark, source).withColumn("file_name", F.lit("notes/word.txt"))
+    assert [r.line for r in lines.orderBy("line_no").collect()] == WORD_FILE
+    out = os.path.join(scratch_dir, "buckets")
+    text.write_word_count_buckets(lines, out)
+    for bucket, expected in GOLDEN_BUCKETS.items():
+        got = []
+        for part in sorted(glob.glob(os.path.join(out, f"bucket={bucket}", "part-*"))):
+            with open(part, encoding="utf-8") as fh:
+                got.extend(fh.read().splitlines())
+        assert got == expected
+    assert {r.word: r.bucket for r in text.word_count_bucketed(lines).collect()}["yarn"] == 2
+
+
+def test_user_buckets_keep_users_together(spark, scratch_dir):
+    import os
+
+    from eventlens.plans import transactions
+
+    txns = spark.createDataFrame([(i, k) for i, k in enumerate([1, 2, 3, 4, -3])], "ingest_id bigint, user_id bigint")
+    out = os.path.join(scratch_dir, "user-buckets")
+    transactions.write_user_buckets(txns, out, buckets=2)
+    back = {r.bucket: sorted(x.user_id for x in spark.read.parquet(out).filter(F.col("bucket") == r.bucket).collect())
+            for r in spark.read.parquet(out).select("bucket").distinct().collect()}
+    assert back == {0: [2, 4], 1: [-3, 1, 3]}
