@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.running import prefix_aggregate, running_count
+
 MONEY = "decimal(10,2)"
 
 
@@ -123,11 +125,19 @@ def write_snapshot(product: DataFrame, changes: DataFrame, snapshot_path: str, q
 LINE_COLUMNS = ["request_id", "line_no", "user_id", "category_id", "product_id", "quantity", "price"]
 
 
-def ranked_products(product: DataFrame) -> DataFrame:
-    """Products of each category ranked 1..n by (product_id, id), with n."""
-    w = Window.partitionBy("category_id").orderBy("product_id", "id")
-    return product.select("category_id", "product_id", "price", F.row_number().over(w).alias("rank"),
-                          F.count(F.lit(1)).over(Window.partitionBy("category_id")).alias("n"))
+def ranked_products(product: DataFrame, id_bucket: int = 10_000) -> DataFrame:
+    """Products of each category ranked 1..n by (product_id, id), with n.
+
+    The rank is a running count per category over product-id buckets (see
+    :mod:`eventlens.operators.running`), so a category holding a large share
+    of the catalogue is ranked by many tasks; n comes from a per-category
+    count, one row per category.
+    """
+    chunk = F.floor(F.col("product_id") / id_bucket).cast("bigint")
+    ranked = prefix_aggregate(product.select("category_id", "product_id", "id", "price"), ["category_id"],
+                              ["product_id", "id"], [running_count("rank")], chunk)
+    sizes = product.groupBy("category_id").agg(F.count(F.lit(1)).alias("n"))
+    return ranked.join(sizes, "category_id").select("category_id", "product_id", "price", "rank", "n")
 
 
 def _items(requests: DataFrame) -> DataFrame:
