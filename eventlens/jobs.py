@@ -97,6 +97,10 @@ def txn_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.txn_summary_stream_result(_txns(spark, folder))
 
 
+def txn_away_from_home(spark: SparkSession, folder: str) -> DataFrame:
+    return transactions.txn_away_from_home(_txns(spark, folder))
+
+
 def txn_frequent_activity(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.txn_frequent_activity(transactions.txn_window_summary(_txns(spark, folder)))
 

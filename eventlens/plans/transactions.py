@@ -245,6 +245,21 @@ def backfill_date_range(txns: DataFrame, table_path: str, start: str, end: str)
                                                    .alias("rows_loaded"))
 
 
+def txn_away_from_home(txns: DataFrame) -> DataFrame:
+    """Transactions made outside the user's home location.
+
+    The home location is the user's most frequent location (ties to the
+    first in binary order). Counts per (user, location) combine map-side;
+    the home table has one row per user and is joined back by user.
+    """
+    counts = txns.groupBy("user_id", "occurred_location").agg(F.count(F.lit(1)).alias("n"))
+    home = counts.groupBy("user_id").agg(
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("occurred_location").alias("loc"))).alias("_h")).select(
+        "user_id", F.col("_h.loc").alias("home_location"))
+    return txns.join(home, "user_id").filter(F.col("occurred_location") != F.col("home_location")).select(
+        "ingest_id", "user_id", "occurred_location", "home_location", "amount", "occurred_time_stamp")
+
+
 def txn_weekday_shard_rows(txns: DataFrame, base: int = 1) -> DataFrame:
     """Transactions with a time, tagged with their UTC weekday shard (Monday = base ... Sunday = base + 6)."""
     shard = (F.weekday("occurred_time") + F.lit(base)).cast("int")
@@ -594,3 +609,11 @@ DATE_RANGE_REPORT_SQL = TXN_ROWS_SQL + """
 )
 SELECT days.dt, coalesce(counted.n, 0) AS rows_loaded FROM days LEFT JOIN counted USING (dt)
 """
+
+TXN_AWAY_FROM_HOME_SQL = TXN_ROWS_SQL + """
+, counts AS (SELECT user_id, occurred_location, count(*) AS n FROM txn_rows GROUP BY ALL),
+  home AS (SELECT user_id, first(occurred_location ORDER BY n DESC, occurred_location) AS home_location
+           FROM counts GROUP BY user_id)
+SELECT t.ingest_id, t.user_id, t.occurred_location, h.home_location, t.amount, t.occurred_time_stamp
+FROM txn_rows t JOIN home h USING (user_id) WHERE t.occurred_location <> h.home_location
+"""
