@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.functions import compute_once
 from eventlens.functions.numbers import epoch_millis_in_range, finite_double_or_null, integer_or_null
 from eventlens.functions.text import ascii_upper, split_keep_inner
 from eventlens.operators.positions import global_positions
@@ -31,7 +32,7 @@ def parse_shop_lines(raw: DataFrame) -> DataFrame:
     f = F.col("_f")
     amount = finite_double_or_null(F.get(f, 2))
     ms = integer_or_null(F.get(f, 3))
-    parsed = raw.select("seq", "received_at", "stream", "line", split_keep_inner("line", ",").alias("_f"))
+    parsed = compute_once(raw.select("seq", "received_at", "stream", "line"), "_f", split_keep_inner("line", ","))
     return parsed.select(
         "seq", "received_at", "stream", "line",
         F.when(F.col("line").isNull() | (F.size(f) != 4), F.lit("field_count"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions import compute_once
 from eventlens.functions.numbers import decimal_or_null, integer_or_null
 from eventlens.functions.timefmt import parse_millis_time
 from eventlens.operators.lateness import with_watermark
@@ -38,7 +39,7 @@ def payload_map(col: Column) -> Column:
 def parse_txn_json(raw: DataFrame) -> DataFrame:
     """Parse messages; keep objects that have keys userId and amount; give each a reject reason or NULL."""
     m = F.col("_m")
-    parsed = raw.select("ingest_id", "received_at", "payload", payload_map(F.col("payload")).alias("_m"))
+    parsed = compute_once(raw.select("ingest_id", "received_at", "payload"), "_m", payload_map(F.col("payload")))
     kept = parsed.filter(m.isNotNull() & F.map_contains_key(m, "userId") & F.map_contains_key(m, "amount"))
 
     def field(name: str) -> Column:
