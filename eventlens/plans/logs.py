@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions import compute_once
 from eventlens.functions.numbers import epoch_seconds_in_range, integer_or_null
 from eventlens.functions.text import split_keep_inner
 from eventlens.operators.lateness import with_watermark
@@ -28,9 +29,8 @@ SIX_FIELDS = r"\A[^,]*,[^,]*,[^,]*,[^,]*,[^,]*,(?s:.*)[^,]"
 SIX_FIELDS_EPOCH = r"\A[^,]*,(-?[0-9]+),[^,]*,[^,]*,[^,]*,(?s:.*)[^,]"
 
 
-def _reason() -> Column:
+def _reason(epoch: Column) -> Column:
     line = F.col("line")
-    epoch = F.regexp_extract(line, SIX_FIELDS_EPOCH, 1).try_cast("bigint")
     return (F.when(line.isNull() | (line == ""), F.lit("empty"))
             .when(epoch.isNotNull() & epoch_seconds_in_range(epoch), F.lit(None).cast("string"))
             .when(~line.rlike(SIX_FIELDS), F.lit("too_few_fields"))
@@ -49,7 +49,9 @@ def parse_log_lines(raw: DataFrame) -> DataFrame:
     cheap; the split into fields then runs once per kept line.
     """
     fields = split_keep_inner("line", ",")
-    flagged = raw.select("line_id", "received_at", "line", _reason().alias("reason"))
+    epoch = F.regexp_extract(F.col("line"), SIX_FIELDS_EPOCH, 1).try_cast("bigint")
+    with_epoch = compute_once(raw.select("line_id", "received_at", "line"), "_epoch", epoch)
+    flagged = with_epoch.select("line_id", "received_at", "line", _reason(F.col("_epoch")).alias("reason"))
     return flagged.select("*", fields.alias("_f")).select(
         "line_id", "received_at", "line", "reason",
         F.get("_f", 0).alias("request_id"),
