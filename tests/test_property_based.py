@@ -14,7 +14,7 @@ from eventlens.operators.running import Prefix, arrival_chunk, prefix_aggregate,
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
-def split_reference(text: str, sep: str) -> list[str]:
+def split_expected(text: str, sep: str) -> list[str]:
     """Split dropping trailing empty fields; an empty text is one empty field."""
     if text == "":
         return [""]
@@ -30,7 +30,7 @@ def split_reference(text: str, sep: str) -> list[str]:
 def test_split_matches_reference(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(split_keep_inner("s", ",")).collect()]
-    assert got == [split_reference(t, ",") for t in texts]
+    assert got == [split_expected(t, ",") for t in texts]
 
 
 rows_strategy = st.lists(st.tuples(st.sampled_from(["hot", "a", "b"]), st.integers(0, 600), st.integers(-50, 50)),
