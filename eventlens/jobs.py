@@ -101,6 +101,10 @@ def txn_away_from_home(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.txn_away_from_home(_txns(spark, folder))
 
 
+def txn_balance_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return transactions.txn_balance_breaks(transactions.txn_dedup(_txns(spark, folder)))
+
+
 def txn_frequent_activity(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.txn_frequent_activity(transactions.txn_window_summary(_txns(spark, folder)))
 

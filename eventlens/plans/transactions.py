@@ -261,6 +261,27 @@ def txn_away_from_home(txns: DataFrame) -> DataFrame:
         "ingest_id", "user_id", "occurred_location", "home_location", "amount", "occurred_time_stamp")
 
 
+def txn_balance_breaks(deduped: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """Transactions whose balance is not the user's previous balance plus the amount.
+
+    Per user in event-time order (occurred_time_stamp, then id) over
+    de-duplicated transactions with a time stamp; the first transaction of
+    a user has no previous balance and is never a break. The previous row
+    comes from the chunked running scan, so a hot user is not held in one task.
+    """
+    from eventlens.operators.running import latest_before, prefix_aggregate
+
+    timed = deduped.filter(F.col("occurred_time_stamp") > 0)
+    order = ["occurred_time_stamp", "id"]
+    chunk = F.floor(F.col("occurred_time_stamp") / (chunk_seconds * 1000)).cast("bigint")
+    prev = latest_before("_prev", F.struct("occurred_time_stamp", "id"), F.col("balance"))
+    scanned = prefix_aggregate(timed, ["user_id"], order, [prev], chunk, include_current=False)
+    expected = (F.col("_prev.v") + F.col("amount")).cast(MONEY)
+    return scanned.filter(F.col("_prev").isNotNull() & (expected != F.col("balance"))).select(
+        "ingest_id", "user_id", "id", "occurred_time_stamp", F.col("_prev.v").alias("previous_balance"), "amount",
+        "balance", (F.col("balance") - expected).cast(SUM_MONEY).alias("difference"))
+
+
 def txn_weekday_shard_rows(txns: DataFrame, base: int = 1) -> DataFrame:
     """Transactions with a time, tagged with their UTC weekday shard (Monday = base ... Sunday = base + 6)."""
     shard = (F.weekday("occurred_time") + F.lit(base)).cast("int")
@@ -618,3 +639,13 @@ TXN_AWAY_FROM_HOME_SQL = TXN_ROWS_SQL + """
 SELECT t.ingest_id, t.user_id, t.occurred_location, h.home_location, t.amount, t.occurred_time_stamp
 FROM txn_rows t JOIN home h USING (user_id) WHERE t.occurred_location <> h.home_location
 """
+
+TXN_BALANCE_BREAKS_SQL = "WITH deduped AS (" + TXN_DEDUP_SQL + """)
+, ordered AS (
+  SELECT *, lag(balance) OVER (PARTITION BY user_id ORDER BY occurred_time_stamp, id) AS previous_balance
+  FROM deduped WHERE occurred_time_stamp > 0
+)
+SELECT ingest_id, user_id, id, occurred_time_stamp, previous_balance, amount, balance,
+       CAST(balance - CAST(previous_balance + amount AS DECIMAL(18,2)) AS DECIMAL(28,2)) AS difference
+FROM ordered WHERE previous_balance IS NOT NULL AND CAST(previous_balance + amount AS DECIMAL(18,2)) <> balance
+"""
