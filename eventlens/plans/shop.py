@@ -310,15 +310,17 @@ def last_large_amount_ttl(events: DataFrame, large: float = 1000.0, ttl_seconds:
     """
     o = orders(events)
     pos = _arrival_struct()
+    # One scan over earlier rows: the previous arrival time and the latest large amount.
     prev_arrival = latest_before("_pa", pos, F.col("received_at"))
-    with_prev = _chunked(o, ["user_id"], [prev_arrival], include_current=False, chunk_seconds=chunk_seconds)
+    last_large = latest_before("_ll", pos, F.col("amount"), when=F.col("amount") > large)
+    before = _chunked(o, ["user_id"], [prev_arrival, last_large], include_current=False,
+                      chunk_seconds=chunk_seconds)
     gap = F.unix_micros("received_at") - F.unix_micros(F.col("_pa.v"))
     expired_here = F.col("_pa").isNotNull() & (gap >= int(ttl_seconds * 1_000_000))
-    staged = with_prev.withColumn("_expired", expired_here).drop("_pa")
-    last_large = latest_before("_ll", pos, F.col("amount"), when=F.col("amount") > large)
+    staged = before.withColumn("_expired", expired_here).drop("_pa")
+    # A second scan up to and including this row: the latest expiry.
     last_reset = latest_before("_lr", pos, F.lit(True), when=F.col("_expired"))
-    before = _chunked(staged, ["user_id"], [last_large], include_current=False, chunk_seconds=chunk_seconds)
-    upto = _chunked(before, ["user_id"], [last_reset], include_current=True, chunk_seconds=chunk_seconds)
+    upto = _chunked(staged, ["user_id"], [last_reset], include_current=True, chunk_seconds=chunk_seconds)
     alive = F.col("_ll").isNotNull() & (F.col("_lr").isNull() | (F.col("_ll.o") >= F.col("_lr.o")))
     return upto.select("seq", "user_id", "amount", F.when(alive, F.col("_ll.v")).alias("last_large_amount"))
 
