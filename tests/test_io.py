@@ -82,3 +82,14 @@ def test_profile_csv_with_bare_cr_line_ends(spark, scratch_dir):
     profiles.append_profiles(raw, table, quarantine)
     assert spark.read.parquet(table).count() == 4
     assert [r.reason for r in spark.read.parquet(quarantine).collect()] == ["bad_age"]
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, scratch_dir, capsys):
+    from eventlens.__main__ import available_jobs, main
+
+    assert "log_peak_rate" in available_jobs() and "word_top_k" in available_jobs()
+    assert main(["--list"]) == 0
+    assert "running_sum" in capsys.readouterr().out.split()
+    out = os.path.join(scratch_dir, "cli-top")
+    assert main(["word_top_k", small_dir, out]) == 0
+    assert spark.read.parquet(out).count() == 20
