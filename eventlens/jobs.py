@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from eventlens.plans import activity, catalog, timers, deposits, joins, logs, profiles, shop, text, transactions, user_products, windows
 from eventlens.session import last_key_wins, use_utc
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, spread_if_underpartitioned
 
 
 def _logs(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return logs.log_ingest(read_table(spark, folder, "log_lines"))
+    return logs.log_ingest(spread_if_underpartitioned(read_table(spark, folder, "log_lines")))
 
 
 def _txns(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     last_key_wins(spark)
-    return transactions.txn_ingest(read_table(spark, folder, "txn_json"))
+    return transactions.txn_ingest(spread_if_underpartitioned(read_table(spark, folder, "txn_json")))
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
