@@ -342,15 +342,16 @@ def txn_json_lines(txns: DataFrame) -> DataFrame:
 def txn_dedup(txns: DataFrame) -> DataFrame:
     """Drop re-sent transactions: the first arrival of each id stays; id 0 (unknown) is always kept.
 
-    A max of an arrival-ordered struct per id combines map-side, unlike a
-    window that would sort every row of a popular id in one task.
+    One aggregation over the input: rows group by their id, except rows with
+    id 0, which form groups of one (keyed by their ingest id). A max of an
+    arrival-ordered struct combines map-side, unlike a window that would sort
+    every row of a popular id in one task.
     """
     cols = ["ingest_id", "id", "user_id", "amount", "type", "balance", "occurred_location", "occurred_time_stamp"]
-    known = txns.filter(F.col("id") != 0)
-    first = (known.groupBy("id")
-             .agg(F.max(F.struct(_arrival_rank().alias("a"), F.struct(*cols).alias("row"))).alias("_m"))
-             .select("_m.row.*"))
-    return first.unionByName(txns.filter(F.col("id") == 0).select(*cols))
+    unknown = F.col("id") == 0
+    first = (txns.groupBy(F.when(~unknown, F.col("id")).alias("_id"), F.when(unknown, F.col("ingest_id")).alias("_one"))
+             .agg(F.max(F.struct(_arrival_rank().alias("a"), F.struct(*cols).alias("row"))).alias("_m")))
+    return first.select("_m.row.*")
 
 
 def txn_amount_quantiles(txns: DataFrame, accuracy: int = 10_000) -> DataFrame:
