@@ -6,19 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def floor_to(ts: Column, seconds: int) -> Column:
-    """Floor a timestamp to an epoch-aligned multiple of ``seconds``, exactly in UTC."""
-    micros = F.unix_micros(ts)
-    step = seconds * 1_000_000
-    return F.timestamp_micros(F.floor(micros / step).cast("bigint") * step)
-
-
-def millis_floor_to(ms: Column, seconds: int) -> Column:
-    """Floor epoch milliseconds to a multiple of ``seconds``; returns the window start timestamp."""
-    step = seconds * 1000
-    return F.timestamp_millis(F.floor(ms / step).cast("bigint") * step)
-
-
 def strip_line_end(col: Column) -> Column:
     """Remove trailing spaces, CR and LF."""
     return F.regexp_replace(col, r"[ \r\n]+$", "")
