@@ -1,4 +1,4 @@
-"""Time helpers: epoch arithmetic and strict parsing of date-time texts."""
+"""Time helpers: strict parsing of date-time texts."""
 
 from __future__ import annotations
 
