@@ -38,7 +38,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"eventlens-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"eventlens-{args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     jobs[args.job](spark, args.folder).write.mode(args.mode).parquet(args.output)
     return 0
 
