@@ -6,9 +6,10 @@
 2. The others are ordered alike: unshared n-grams first, then by hash. Two similar
    sets share n-grams within a prefix of this order. The prefix is extended until
    so many are shared there that they cannot all be kept apart by n-grams that
-   only one of the two has. Rare n-grams of the prefix are indexed one by one. Of
-   frequent ones, common passages for instance, combinations of two that follow
-   each other are indexed, which far fewer texts have in common.
+   only one of the two has. Rare n-grams are indexed one by one. For texts that
+   begin with frequent ones, common passages for instance, combinations of two
+   that follow each other in the extended prefix are indexed as well, which far
+   fewer texts have in common.
 3. Texts with a common index entry are verified on their whole sets. First each
    entry's texts are compared with one of them, which joins large groups of copies
    without comparing all their pairs; then with those texts of the entry that are
@@ -47,6 +48,8 @@ FREQUENT = 32
 STAR_ROUNDS = 2
 #: 64-bit words of a set's sketch, which has a bit for each remainder of its elements.
 SKETCH = 16
+#: Remainders by which the elements of sets too large for a sketch are counted.
+COUNTS = 2048
 #: Index entries of a text that are compared to make each pair of texts once.
 LOWEST = 12
 LOWER = np.arange(256, dtype=np.uint8)
@@ -54,7 +57,7 @@ LOWER[65:91] += 32
 
 _PACKED = ("bucket int, asked boolean, chunk string, first long, items binary, texts binary, "
            "ids array<bigint>, sizes array<int>, prints array<binary>")
-_SETS = "id bigint, n_items int, print binary, items array<bigint>, n_shared int, sketch array<bigint>"
+_SETS = "id bigint, n_items int, print binary, items array<bigint>, n_shared int, sketch array<bigint>, counts binary"
 
 
 def _elements(column, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -193,6 +196,9 @@ def ngram_sets(docs: DataFrame, id_col: str, text_col: str, words: int, similari
                     bits = np.zeros(64 * SKETCH, bool)
                     bits[row["items"] % len(bits)] = True
                     row["sketch"] = np.packbits(bits).view(np.int64)
+                    if len(row["items"]) > 64 * SKETCH:
+                        counts = np.bincount(row["items"] % COUNTS, minlength=COUNTS)
+                        row["counts"] = np.minimum(counts, 255).astype(np.uint8).tobytes()
             out.append(row)
         return pa.Table.from_pylist(out, schema=sets)
 
@@ -201,7 +207,7 @@ def ngram_sets(docs: DataFrame, id_col: str, text_col: str, words: int, similari
     back = pa.schema([("chunk", pa.string()), ("first", pa.int64()), ("items", pa.binary()), ("texts", pa.binary()),
                       ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("prints", pa.list_(pa.binary()))])
     sets = pa.schema([("id", pa.int64()), ("n_items", pa.int32()), ("print", pa.binary()), ("items", pa.list_(pa.int64())),
-                      ("n_shared", pa.int32()), ("sketch", pa.list_(pa.int64()))])
+                      ("n_shared", pa.int32()), ("sketch", pa.list_(pa.int64())), ("counts", pa.binary())])
     packed = docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(scan, _PACKED)
     answered = packed.groupBy("bucket").applyInArrow(share, _PACKED.removeprefix("bucket int, asked boolean, "))
     return answered.groupBy("chunk").applyInArrow(gather, _SETS)
@@ -209,20 +215,44 @@ def ngram_sets(docs: DataFrame, id_col: str, text_col: str, words: int, similari
 
 def _index(nodes: DataFrame, similarity: int) -> DataFrame:
     """Index entries (entry, node) of nodes (node, n_items, n_shared, items)."""
-    size, share = F.col("n_items"), similarity / 100
+    size, unshared = F.col("n_items"), F.col("n_items") - F.col("n_shared")
+    head = lambda n: F.slice("items", F.lit(1), F.greatest(F.lit(0), n - unshared).cast("int"))
     # Elements that one of two similar sets may lack, and elements that only one of the two may have at all.
     lacking = size - F.ceil(size * similarity / 100)
     apart = F.floor(size * (100 - similarity) / similarity + 1e-9)
-    # The first ``apart + 2`` common elements lie within this prefix; two of them must be neighbours in both sets.
-    prefix = lacking + apart + 2 - (size - F.col("n_shared"))
-    spread = nodes.select("node", F.explode(F.slice("items", F.lit(1), F.greatest(F.lit(0), prefix).cast("int"))).alias("item"))
-    counts = spread.groupBy("item").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    rows = materialise(spread.join(materialise(counts, "ngram-counts"), "item"), "ngram-prefixes")
-    frequent = rows.filter(F.col("n") > FREQUENT).groupBy("node").agg(F.sort_array(F.collect_list("item")).alias("run"))
-    pairs = frequent.select("node", F.explode(F.zip_with(
+    # The first common element lies within the prefix of ``lacking + 1`` elements of both sets.
+    singles = nodes.select("node", F.explode(head(lacking + 1)).alias("entry"))
+    counts = materialise(singles.groupBy("entry").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "ngram-counts")
+    rows = materialise(singles.join(counts, "entry"), "ngram-prefixes")
+    # If it is frequent, the first ``apart + 2`` common elements count: two of them are neighbours in both sets.
+    mixed = nodes.join(rows.filter(F.col("n") > FREQUENT).select("node").distinct(), "node", "left_semi").select(
+        "node", head(lacking + apart + 2).alias("run"))
+    pairs = mixed.select("node", F.explode(F.zip_with(
         F.slice("run", F.lit(1), F.greatest(F.size("run") - 1, F.lit(0))), F.slice("run", F.lit(2), F.size("run")),
         lambda a, b: F.xxhash64(a, b))).alias("entry"))
-    return rows.filter(F.col("n") <= FREQUENT).select("node", F.col("item").alias("entry")).unionByName(pairs)
+    return rows.filter(F.col("n") <= FREQUENT).select("node", "entry").unionByName(pairs)
+
+
+def _possible(pairs: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (a, b) without those of two large sets whose elements' counts by remainder differ too much."""
+    def compare(batches: Iterator) -> Iterator:
+        for batch in batches:
+            keep = []
+            for a, b, total, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "total", "x", "y"))):
+                apart = 0 if x is None or y is None else int(np.abs(
+                    np.frombuffer(x, np.uint8).astype(np.int16) - np.frombuffer(y, np.uint8)).sum())
+                keep.append((100 + similarity) * apart <= (100 - similarity) * total)
+            yield batch.select(["a", "b"]).filter(pa_array(keep))
+
+    def pa_array(values: list[bool]):
+        import pyarrow as pa
+
+        return pa.array(values, pa.bool_())
+
+    one, two = (nodes.select(F.col("node").alias(c), F.col("counts").alias(name), F.col("n_items").alias(f"n_{c}"))
+                for c, name in (("a", "x"), ("b", "y")))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("total"), "x", "y").filter(
+        100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")).mapInArrow(compare, "a bigint, b bigint")
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
@@ -230,9 +260,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
     one, two = (nodes.select(F.col("node").alias(c), F.col("items").alias(f"items_{c}"), F.col("n_items").alias(f"n_{c}"))
                 for c in "ab")
     common = F.size(F.array_intersect("items_a", "items_b"))
-    return pairs.join(one, "a").join(two, "b").filter(
-        (100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
-        & (100 * common >= similarity * (F.col("n_a") + F.col("n_b") - common))).select("a", "b")
+    possible = materialise(_possible(pairs, nodes, similarity), "ngram-pairs")
+    return possible.join(one, "a").join(two, "b").filter(
+        100 * common >= similarity * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -248,7 +278,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     nodes = materialise(sets.filter("n_shared is not null").groupBy("print").agg(
         F.coalesce(F.min("id"), F.xxhash64("print")).alias("node"), F.first("n_items").alias("n_items"),
         F.first("n_shared").alias("n_shared"), F.first("items", ignorenulls=True).alias("items"),
-        F.first("sketch", ignorenulls=True).alias("sketch")), "ngram-nodes")
+        F.first("sketch", ignorenulls=True).alias("sketch"), F.first("counts", ignorenulls=True).alias("counts")), "ngram-nodes")
     entries = materialise(_index(nodes, similarity), "ngram-index")
     links, members = None, entries.withColumn("part", F.col("node"))
     for number in range(STAR_ROUNDS):
@@ -266,7 +296,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     # Two texts of a large group share many entries. Their pair is made at the first entry that both have among their
     # lowest, and only if there is none at every common entry.
     lowest = rest.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("entry")), 1, LOWEST).alias("lowest"))
-    rest = materialise(rest.join(lowest, "node").join(nodes.drop("items"), "node"), "ngram-rest")
+    rest = materialise(rest.join(lowest, "node").join(nodes.drop("items", "counts"), "node"), "ngram-rest")
     x, y = rest.alias("x"), rest.alias("y")
     first = F.array_min(F.array_intersect("x.lowest", "y.lowest"))
     # Elements that only one of the two has: the unshared ones, and one at least for each bit that differs.
