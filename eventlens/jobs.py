@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from eventlens.plans import activity, catalog, timers, deposits, joins, logs, profiles, shop, text, transactions, user_products, windows
 from eventlens.session import last_key_wins, use_utc
-from eventlens.sources.tables import read_table, spread_if_underpartitioned
+from eventlens.sources.tables import read_table
 
 
 def _logs(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return logs.log_ingest(spread_if_underpartitioned(read_table(spark, folder, "log_lines")))
+    return logs.log_ingest(read_table(spark, folder, "log_lines"))
 
 
 def _txns(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     last_key_wins(spark)
-    return transactions.txn_ingest(spread_if_underpartitioned(read_table(spark, folder, "txn_json")))
+    return transactions.txn_ingest(read_table(spark, folder, "txn_json"))
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -483,20 +483,16 @@ def date_range_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def sink_files(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines written twice to one folder and read back (one copy remains).
 
-    The folder is made under the session's checkpoint folder when one is
-    configured; otherwise the lines are returned without writing.
+    The folder is made under the session's checkpoint folder.
     """
     import os
     import uuid
 
-    from eventlens.session import checkpoint_dir
+    from eventlens.session import ensure_checkpoint_dir
     from eventlens.sinks.files import read_lines, write_lines
 
     lines = shop.order_lines(_events(spark, folder))
-    base = checkpoint_dir(spark)
-    if not base:
-        return lines
-    target = os.path.join(base, f"order-lines-{uuid.uuid4().hex}")
+    target = os.path.join(ensure_checkpoint_dir(spark), f"order-lines-{uuid.uuid4().hex}")
     write_lines(lines, target)
     write_lines(lines, target)
     back = read_lines(spark, target)

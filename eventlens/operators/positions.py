@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.session import checkpoint_dir
+from eventlens.session import ensure_checkpoint_dir
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
@@ -15,14 +15,14 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
 
     The sort range-partitions the rows; each row learns its partition and
     its index inside it from ``monotonically_increasing_id``. Per-partition
-    counts (one row per partition) are prefix-summed and joined back. When a
-    checkpoint folder is configured, the sorted rows are checkpointed first
-    so that both uses read one materialised copy.
+    counts (one row per partition) are prefix-summed and joined back. The
+    sorted rows are checkpointed first: sorting again could cut the
+    partitions elsewhere, and both uses must see the same ones.
     """
     sorted_df = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
-    if checkpoint_dir(df.sparkSession):
-        sorted_df = sorted_df.checkpoint(eager=True)
+    ensure_checkpoint_dir(df.sparkSession)
+    sorted_df = sorted_df.checkpoint(eager=True)
     counts = sorted_df.groupBy("_p").agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per partition of the sort, so this window is tiny.
     offsets = counts.select("_p", (F.sum("_cnt").over(Window.orderBy("_p").rowsBetween(

@@ -17,12 +17,11 @@ MONEY = "decimal(10,2)"
 def join_inner_left(product: DataFrame, category: DataFrame) -> DataFrame:
     """Each product with its category by category id, products with an unknown category kept.
 
-    ``category`` is a fixed dimension of a few dozen rows, so it is broadcast
-    and the products are never shuffled.
+    ``category`` is small enough for Spark to broadcast it by its own size check.
     """
     c = category.select(F.col("category_id").alias("_cid"), F.col("name").alias("category_name"),
                         F.col("description").alias("category_description"), F.lit(True).alias("_hit"))
-    joined = product.join(F.broadcast(c), product["category_id"] == c["_cid"], "left")
+    joined = product.join(c, product["category_id"] == c["_cid"], "left")
     return joined.select("id", "product_id", "category_id", F.coalesce("_hit", F.lit(False)).alias("matched"),
                          "category_name", "category_description")
 

@@ -15,7 +15,6 @@ from eventlens.functions import compute_once
 from eventlens.functions.numbers import epoch_seconds_in_range, integer_or_null
 from eventlens.functions.text import split_keep_inner
 from eventlens.operators.lateness import with_watermark
-from eventlens.operators.sketches import bottom_k_distinct
 from eventlens.sinks.tables import write_routes
 
 LOG_COLUMNS = ["line_id", "received_at", "request_id", "ts", "service", "service_ip", "method", "return_code"]
@@ -52,10 +51,11 @@ def parse_log_lines(raw: DataFrame) -> DataFrame:
     epoch = F.regexp_extract(F.col("line"), SIX_FIELDS_EPOCH, 1).try_cast("bigint")
     with_epoch = compute_once(raw.select("line_id", "received_at", "line"), "_epoch", epoch)
     flagged = with_epoch.select("line_id", "received_at", "line", _reason(F.col("_epoch")).alias("reason"))
+    epoch_field = integer_or_null(F.get("_f", 1))
     return flagged.select("*", fields.alias("_f")).select(
         "line_id", "received_at", "line", "reason",
         F.get("_f", 0).alias("request_id"),
-        F.timestamp_seconds(integer_or_null(F.get("_f", 1))).alias("ts"),
+        F.when(F.col("reason").isNull(), F.timestamp_seconds(F.when(epoch_seconds_in_range(epoch_field), epoch_field))).alias("ts"),
         F.get("_f", 2).alias("service"),
         F.get("_f", 3).alias("service_ip"),
         F.get("_f", 4).alias("method"),
@@ -231,15 +231,15 @@ def log_peak_minutes_top_k(rows: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "*")
 
 
-def log_distinct_requests_approx(rows: DataFrame, k: int = 8192) -> DataFrame:
+def log_distinct_requests_approx(rows: DataFrame, lg_entries: int = 13) -> DataFrame:
     """Per hour and service: exact request count and an estimate of distinct request ids.
 
-    A bottom-k sketch of 64-bit hashes (see :mod:`eventlens.operators.sketches`)
-    is built per task and merged per group in bounded memory: exact below k
-    distinct ids, about 1.1% relative standard error above with k = 8192.
+    The estimate comes from a sketch of 2 ** ``lg_entries`` hashes: exact below
+    that many ids, about 1.1% relative standard error above it with 13.
     """
-    keyed = rows.select(F.date_trunc("hour", "ts").alias("hour_start"), "service", "request_id")
-    return bottom_k_distinct(keyed, ["hour_start", "service"], "request_id", k, "requests", "distinct_requests")
+    return rows.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "service").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("request_id", lg_entries)).cast("bigint").alias("distinct_requests"))
 
 
 def log_service_ip_inventory(rows: DataFrame) -> DataFrame:

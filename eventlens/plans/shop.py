@@ -43,7 +43,7 @@ def parse_shop_lines(raw: DataFrame) -> DataFrame:
         F.get(f, 1).alias("product_name"),
         amount.alias("amount"),
         ms.alias("event_ms"),
-        F.timestamp_millis(ms).alias("event_time"),
+        F.timestamp_millis(F.when(epoch_millis_in_range(ms), ms)).alias("event_time"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import ascii_words, split_keep_inner
-from eventlens.session import checkpoint_dir
+from eventlens.session import ensure_checkpoint_dir
 
 
 def notes(lines: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def word_heavy_hitters(lines: DataFrame, support: float = 0.01, error: float = 0
     updated batch by batch in pandas, so its memory is bounded whatever the
     vocabulary. Summaries merge by adding counts; a word's merged count is
     below its true count by at most N / (k + 1). Words whose estimate reaches
-    (support - error / 2) x N are reported: all words at the support and
+    (support - error) x N are reported: all words at the support and
     none below (support - error) x N.
     """
     import math
@@ -126,12 +126,12 @@ def word_heavy_hitters(lines: DataFrame, support: float = 0.01, error: float = 0
 
     summaries = words(lines).mapInPandas(summarize, "word string, n bigint")
     merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    if checkpoint_dir(lines.sparkSession):
-        # Both the total and the filter below then read one materialised copy.
-        merged = merged.checkpoint(eager=True)
+    # The total and the filter below read one materialised copy.
+    ensure_checkpoint_dir(lines.sparkSession)
+    merged = merged.checkpoint(eager=True)
     total_row = merged.filter(F.col("word").isNull()).first()
     total = int(total_row["n"]) if total_row and total_row["n"] is not None else 0
-    threshold = (support - error / 2) * total
+    threshold = (support - error) * total
     return merged.filter(F.col("word").isNotNull() & (F.col("n") >= threshold)).select(
         "word", F.col("n").alias("est_count"))
 

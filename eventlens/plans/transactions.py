@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import compute_once
-from eventlens.functions.numbers import decimal_or_null, integer_or_null
+from eventlens.functions.numbers import decimal_or_null, epoch_millis_in_range, integer_or_null
 from eventlens.functions.timefmt import parse_millis_time
 from eventlens.operators.lateness import with_watermark
 from eventlens.sinks.tables import write_routes
@@ -141,8 +141,12 @@ def minute_of_millis(ms: Column) -> Column:
 
 
 def txn_window_summary(txns: DataFrame) -> DataFrame:
-    """Per user, location and one-minute event-time window: income, expenses, count and latest balance."""
-    agg = (txns.withColumn("_w", minute_of_millis(F.col("occurred_time_stamp")))
+    """Per user, location and one-minute event-time window: income, expenses, count and latest balance.
+
+    A time stamp outside the years 1 to 9999 belongs to no window; its row is left out.
+    """
+    dated = txns.filter(epoch_millis_in_range(F.col("occurred_time_stamp")))
+    agg = (dated.withColumn("_w", minute_of_millis(F.col("occurred_time_stamp")))
            .groupBy("user_id", "occurred_location", "_w").agg(*summary_aggregates()))
     return finish_summary(agg)
 
@@ -229,16 +233,24 @@ def date_range_report(txns: DataFrame, start: str, end: str) -> DataFrame:
                                                    .alias("rows_loaded"))
 
 
+def _clear_partitions(shape: DataFrame, path: str, column: str, values: list) -> None:
+    """Overwrite partitions that have no rows any more with none; dynamic overwriting leaves them as they were."""
+    for value in values:
+        shape.limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def backfill_date_range(txns: DataFrame, table_path: str, start: str, end: str) -> DataFrame:
     """Reload the day partitions ``start``..``end`` of a table partitioned by ``dt``; return the report.
 
-    Dynamic partition overwrite replaces only the days written; days
-    outside the range are never touched, and a rerun gives the same
-    partitions. The report is read back from the table.
+    Dynamic partition overwrite replaces the days that have rows; those of
+    the range that have none are emptied. Days outside the range are never
+    touched, and a rerun gives the same partitions. The report is read back from the table.
     """
     rows = day_partition(txns).filter(F.col("dt").between(start, end))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt")
      .parquet(table_path))
+    _clear_partitions(rows.drop("dt"), table_path, "dt", [
+        r.dt for r in _days(txns.sparkSession, start, end).join(rows.select("dt").distinct(), "dt", "left_anti").collect()])
     loaded = txns.sparkSession.read.parquet(table_path).filter(F.col("dt").between(start, end))
     days = _days(txns.sparkSession, start, end)
     counted = loaded.groupBy(F.col("dt").cast("string").alias("dt")).agg(F.count(F.lit(1)).alias("rows_loaded"))
@@ -272,9 +284,9 @@ def txn_balance_breaks(deduped: DataFrame, chunk_seconds: int = 3600) -> DataFra
     from eventlens.operators.running import latest_before, prefix_aggregate
 
     timed = deduped.filter(F.col("occurred_time_stamp") > 0)
-    order = ["occurred_time_stamp", "id"]
+    order = ["occurred_time_stamp", "id", "ingest_id"]
     chunk = F.floor(F.col("occurred_time_stamp") / (chunk_seconds * 1000)).cast("bigint")
-    prev = latest_before("_prev", F.struct("occurred_time_stamp", "id"), F.col("balance"))
+    prev = latest_before("_prev", F.struct(*order), F.col("balance"))
     scanned = prefix_aggregate(timed, ["user_id"], order, [prev], chunk, include_current=False)
     expected = (F.col("_prev.v") + F.col("amount")).cast(MONEY)
     return scanned.filter(F.col("_prev").isNotNull() & (expected != F.col("balance"))).select(
@@ -291,13 +303,14 @@ def txn_weekday_shard_rows(txns: DataFrame, base: int = 1) -> DataFrame:
 
 
 def write_weekday_shards(txns: DataFrame, path: str, quarantine_path: str) -> None:
-    """Write one folder per shard table; a rerun replaces the shard folders it writes.
-
-    Dynamic partition overwrite replaces only the shards present in this run.
+    """Write one folder per shard table; a rerun replaces all of them.
     """
     rows = txn_weekday_shard_rows(txns)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("shard_table").parquet(path))
+    filled = {row.shard_table for row in rows.select("shard_table").distinct().collect()}
+    _clear_partitions(rows.drop("shard_table"), path, "shard_table", sorted(
+        {f"transaction_{day}" for day in range(1, 8)} - filled))
     txns.filter(F.col("occurred_time").isNull()).write.mode("overwrite").parquet(quarantine_path)
 
 

@@ -26,15 +26,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Return the configured checkpoint folder, setting ``fallback`` only when none is set.
-
-    On a cluster ``spark.checkpoint.dir`` names a shared, durable folder and is
-    used as it is; ``fallback`` serves local runs and tests.
-    """
-    current = checkpoint_dir(spark)
-    if current:
-        return current
-    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    spark.sparkContext.setCheckpointDir(conf_dir or fallback)
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Return the checkpoint folder; where none is set, choose one in the warehouse, which all machines share."""
+    if not checkpoint_dir(spark):
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
     return checkpoint_dir(spark)

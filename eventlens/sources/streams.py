@@ -21,8 +21,7 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 def broker_options(servers: str, topic: str, group: str | None = None, starting: str = "latest",
                    extra: Mapping[str, str] | None = None) -> dict[str, str]:
     """Reader options for a Kafka-compatible broker: value-only strings from the given offsets."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting,
-               "failOnDataLoss": "false"}
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting}
     if group:
         options["kafka.group.id"] = group
     options.update(extra or {})

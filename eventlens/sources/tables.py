@@ -29,17 +29,3 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_path(folder, name))
-
-
-def spread_if_underpartitioned(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than the cluster has cores before a costly parse.
-
-    A table stored as one small file is scanned by one or two tasks; when
-    the per-row parse dominates (JSON, regular expressions), a round-robin
-    shuffle to the default parallelism lets every core work. Large inputs
-    already have more partitions than cores and are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

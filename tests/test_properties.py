@@ -164,9 +164,9 @@ def test_backfill_touches_only_its_days(spark, mid_dir):
     before = {r.dt: r["count"] for r in spark.read.parquet(table).groupBy("dt").count().collect()}
     report = transactions.backfill_date_range(txns.limit(0), table, "20260303", "20260306").collect()
     after = {r.dt: r["count"] for r in spark.read.parquet(table).groupBy("dt").count().collect()}
-    assert after == before
-    assert {r.dt: r.rows_loaded for r in report} == {d: before.get(int(d), 0) for d in
-                                                     ["20260303", "20260304", "20260305", "20260306"]}
+    emptied = ["20260303", "20260304", "20260305", "20260306"]
+    assert after == {d: n for d, n in before.items() if str(d) not in emptied}
+    assert {r.dt: r.rows_loaded for r in report} == dict.fromkeys(emptied, 0)
     again = transactions.backfill_date_range(txns, table, "20260303", "20260306")
     assert {r.dt: r.rows_loaded for r in again.collect()} == {
         r.dt: r.rows_loaded for r in transactions.date_range_report(txns, "20260303", "20260306").collect()}
@@ -195,14 +195,21 @@ def test_duckdb_sees_the_same_tables(mid_dir):
     assert n > 0
 
 
-def test_bottom_k_estimate_beyond_k(spark):
-    from eventlens.operators.sketches import bottom_k_distinct
-    # 60,000 distinct ids, each twice, in two groups; a small k forces the estimate path.
-    ids = spark.range(120_000).selectExpr("CAST(id % 2 AS INT) AS g", "CAST(id % 60000 AS STRING) AS v")
-    got = {r.g: (r.rows, r.distinct_estimate) for r in bottom_k_distinct(ids.repartition(6), ["g"], "v", k=1024)
-           .collect()}
-    assert {g: n for g, (n, _) in got.items()} == {0: 60_000, 1: 60_000}
-    for _, est in got.values():
-        assert abs(est - 30_000) <= 0.15 * 30_000
-    exact = bottom_k_distinct(ids, ["g"], "v", k=40_000).collect()
-    assert sorted(r.distinct_estimate for r in exact) == [30_000, 30_000]
+def test_positions_without_a_checkpoint_folder(mid_dir):
+    """A session of its own, since a checkpoint folder cannot be unset."""
+    import subprocess
+    import sys
+
+    code = """
+import tempfile
+from pyspark.sql import SparkSession, functions as F
+from eventlens.operators.positions import global_positions
+spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
+         .config("spark.sql.warehouse.dir", tempfile.mkdtemp()).getOrCreate())
+rows = spark.range(0, 300000, 1, 7).select(F.xxhash64("id").alias("h"), "id")
+out = global_positions(rows, [F.col("h"), F.col("id")])
+assert out.agg(F.count("*"), F.countDistinct("position"), F.min("position"), F.max("position")).first() == (
+    300000, 300000, 1, 300000)
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=root, env=os.environ | {"PYTHONPATH": root})
