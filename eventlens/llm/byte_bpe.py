@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -29,7 +28,7 @@ from eventlens.llm.text_blocks import StretchHasher, kept_by_worker
 #: How texts are cut before merging, as published with the rank files; ``piece_starts`` follows it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries of a task's tables of pieces and of transitions before they start anew.
-PIECES, TRANSITIONS = 400_000, 600_000
+PIECES, TRANSITIONS = 150_000, 200_000
 
 
 def parse_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -49,8 +48,11 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int], limit: int = TRANSITIONS) -> None:
         self.ranks, self.limit = ranks, limit
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
-        self._fit: dict[tuple[bytes, bytes], bool] = {}
+        prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
+        # The states refer to these copies instead of holding their own.
+        self.tokens = {token: token for token in ranks}
+        self.prefixes = {prefix: self.tokens.get(prefix, prefix) for prefix in prefixes}
+        self._fit: dict[int, bool] = {}
         self._made: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._reset()
 
@@ -77,7 +79,9 @@ class Transducer:
         The merges are undone, latest first. At each point the two tokens that
         touch must not be able to merge earlier than the merge undone last.
         """
-        key = before, token
+        if not before:
+            return True
+        key = self.ranks[before] << 32 | self.ranks[token]
         if (fit := self._fit.get(key)) is None:
             if len(self._fit) >= self.limit:
                 self._fit.clear()
@@ -104,7 +108,8 @@ class Transducer:
             if before[k] is not None and token in self.ranks and self.fits(before[k], token):
                 break
         first = next((k for k in range(n) if recent[k:] in self.prefixes), n)
-        state = (recent[first:], (*(before[k] if recent[k:] in self.prefixes else None for k in range(first, n)), token))
+        state = (self.prefixes.get(recent[first:], b""), (
+            *(before[k] if recent[k:] in self.prefixes else None for k in range(first, n)), self.tokens[token]))
         if (number := self._numbers.get(state)) is None:
             number = self._numbers[state] = len(self._states)
             self._states.append(state)
@@ -178,13 +183,14 @@ class BatchEncoder:
     def __init__(self, ranks: dict[bytes, int], limit: int = PIECES) -> None:
         self.transducer, self.limit = Transducer(ranks), limit
         self.classes = character_classes()
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
+        """The ids of a piece as 32-bit numbers, which take less room than a list."""
         if (ids := self.known.get(piece)) is None:
             if len(self.known) >= self.limit:
                 self.known.clear()
-            ids = self.transducer.encode(piece.encode())
+            ids = np.array(self.transducer.encode(piece.encode()), np.int32).tobytes()
             if len(piece) <= 64:
                 self.known[piece] = ids
         return ids
@@ -204,8 +210,8 @@ class BatchEncoder:
         if (check != check[sample][group]).any():  # two pieces share a hash: take all one by one
             sample = group = np.arange(len(starts))
         coded = [self._piece(joined[a:b]) for a, b in zip(starts[sample].tolist(), ends[sample].tolist())]
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        flat = np.fromiter(chain.from_iterable(coded), np.int32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        flat = np.frombuffer(b"".join(coded), np.int32)
         counts = sizes[group]
         filled = np.concatenate([[0], np.cumsum(counts)])
         source = np.arange(filled[-1]) + np.repeat((np.cumsum(sizes) - sizes)[group] - filled[:-1], counts)
@@ -242,12 +248,12 @@ def _ranks_text(ranks_path: str) -> str:
         return file.read()
 
 
-def _runs(texts: list[str], most: int = 1 << 20) -> Iterator[list[str]]:
-    """Consecutive texts of about ``most`` characters together."""
+def _runs(column, most: int = 1 << 19) -> Iterator[list[str]]:
+    """Consecutive texts of an Arrow column, about ``most`` characters together; missing ones are empty."""
     run, size = [], 0
-    for text in texts:
-        run.append(text)
-        size += len(text)
+    for text in column:
+        run.append(text.as_py() or "")
+        size += len(run[-1])
         if size >= most:
             yield run
             run, size = [], 0
@@ -265,7 +271,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_c
         encoder = kept_by_worker(f"encoder {ranks_path}", lambda: BatchEncoder(parse_ranks(lines.value.split("\n"))))
         for batch in batches:
             first = 0
-            for run in _runs([text or "" for text in batch.column(text_col).to_pylist()]):
+            for run in _runs(batch.column(text_col)):
                 ids, bounds = encoder.encode(run)
                 rows = batch.slice(first, len(run))
                 first += len(run)

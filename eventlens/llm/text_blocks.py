@@ -50,13 +50,16 @@ class StretchHasher:
 
     @staticmethod
     def _powers(base: int, n: int) -> np.ndarray:
-        """``base`` to the powers 0 to n; the worker keeps those of the usual block size."""
+        """``base`` to the powers 0 to n or further; the worker keeps those of the usual block sizes."""
         def build(size: int) -> np.ndarray:
             out = np.full(size + 1, base, U)
             out[0] = 1
             return np.multiply.accumulate(out, out=out)
 
-        return kept_by_worker(f"powers of {base}", lambda: build(KEPT_POWERS)) if n <= KEPT_POWERS else build(n)
+        if n > KEPT_POWERS:
+            return build(n)
+        size = KEPT_POWERS if n > KEPT_POWERS // 2 else KEPT_POWERS // 2
+        return kept_by_worker(f"{size} powers of {base}", lambda: build(size))
 
     def raw(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Equal for equal stretches; not mixed."""
