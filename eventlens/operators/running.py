@@ -31,8 +31,10 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK_SECONDS = 60
 # Default width for prefixes over all rows (watermarks, as-of lookups): every
 # row of a chunk meets in one task, so chunks are finer; the chunk table, one
-# row per second of arrival, stays small enough for a single-partition scan.
+# row per second of arrival, is itself cut into spans of this many chunks, so that
+# only one row per span (a day of seconds) meets in a single task.
 GLOBAL_CHUNK_SECONDS = 1
+CHUNKS_PER_SPAN = 86_400
 
 
 @dataclass(frozen=True)
@@ -61,14 +63,22 @@ def _combine(kind: str, before: Column, inside: Column) -> Column:
     return F.least(before, inside)
 
 
+def _before(df: DataFrame, keys: Sequence[str], order: str, totals: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Add for each (kind, value, name) the aggregate of ``value`` over the key's earlier rows."""
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return df.select("*", *[_AGG[kind](value).over(w).alias(name) for kind, value, name in totals])
+
+
 def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                     prefixes: Sequence[Prefix], chunk: Column, include_current: bool = True) -> DataFrame:
+                     prefixes: Sequence[Prefix], chunk: Column, include_current: bool = True,
+                     chunks_per_span: int = CHUNKS_PER_SPAN) -> DataFrame:
     """Add one column per :class:`Prefix`: its aggregate over the key's rows up to this row.
 
     ``order`` must be a total order within a key and ``chunk`` must never
     decrease along it. With ``include_current=False`` the current row is
     left out (the value over strictly earlier rows; NULL for the first).
-    Keys must be non-NULL.
+    Keys must be non-NULL. Without keys the chunk table gets its own prefixes
+    span by span, ``chunks_per_span`` chunks each.
     """
     keys = list(keys)
     part = [*keys, "_chunk"]
@@ -79,10 +89,16 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
         out = out.withColumn(f"_v_{p.name}", p.value)
     out = out.select("*", *[_AGG[p.kind](f"_v_{p.name}").over(w_in).alias(f"_in_{p.name}") for p in prefixes])
     chunk_tbl = out.groupBy(*part).agg(*[_AGG[p.kind](f"_v_{p.name}").alias(f"_c_{p.name}") for p in prefixes])
-    w_c = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    chunk_tbl = chunk_tbl.select(*part, *[_AGG[p.kind](f"_c_{p.name}").over(w_c).alias(f"_b_{p.name}")
-                                          for p in prefixes])
+    if not keys:
+        chunk_tbl = chunk_tbl.withColumn("_span", F.floor(F.col("_chunk") / chunks_per_span))
+    totals = [(p.kind, f"_c_{p.name}", f"_b_{p.name}") for p in prefixes]
+    within = _before(chunk_tbl, keys or ["_span"], "_chunk", totals)
+    if not keys:
+        spans = chunk_tbl.groupBy("_span").agg(*[_AGG[kind](value).alias(value) for kind, value, _ in totals])
+        earlier = _before(spans, [], "_span", [(kind, value, f"_s{name}") for kind, value, name in totals])
+        within = within.join(earlier.select("_span", *[f"_s{name}" for _, _, name in totals]), "_span").withColumns(
+            {name: _combine(kind, F.col(f"_s{name}"), F.col(name)) for kind, _, name in totals})
+    chunk_tbl = within.select(*part, *[name for _, _, name in totals])
     joined = out.join(chunk_tbl, part, "left")
     result = joined.select(
         *[c for c in df.columns],

@@ -14,7 +14,8 @@ from eventlens.functions import compute_once
 from eventlens.functions.numbers import decimal_or_null, epoch_millis_in_range, integer_or_null
 from eventlens.functions.timefmt import parse_millis_time
 from eventlens.operators.lateness import with_watermark
-from eventlens.sinks.tables import write_routes
+from eventlens.sinks.tables import write_routes, write_table
+from eventlens.sinks.timeseries import write_points
 
 TXN_COLUMNS = ["ingest_id", "received_at", "id", "user_id", "amount", "type", "balance",
                "occurred_location", "occurred_time", "occurred_time_stamp"]
@@ -25,6 +26,15 @@ SUM_MONEY = "decimal(28,2)"
 JSON_OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true",
                 "allowUnquotedControlChars": "true"}
 
+#: A private-use character around numbers whose text must survive parsing, and the key of the list's last item.
+MARK, END = "\ue000", "\ue000end"
+#: Strings, words, numbers and what lies between them; together they cover any text.
+JSON_TOKEN = (r'''(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'|[A-Za-z_$][\w$]*+|'''
+              r'''-?[0-9][0-9A-Za-z.+\-]*+|[^"'\w$\-]++|.''')
+#: A JSON number with a fraction or an exponent; and a sign that a payload may hold one outside a string.
+DECIMAL_TOKEN = r"\A-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+\-]?[0-9]+)?\z"
+BARE_DECIMAL = r"[:,\[]\s*-?[0-9]+[.eE]"
+
 
 def payload_map(col: Column) -> Column:
     """The top-level fields of a JSON object as map<string,string>; NULL if not an object.
@@ -33,7 +43,22 @@ def payload_map(col: Column) -> Column:
     JSON text; JSON null becomes NULL. Needs ``mapKeyDedupPolicy=LAST_WIN``
     (see :func:`eventlens.session.last_key_wins`) when keys repeat.
     """
-    return F.from_json(col, "map<string,string>", JSON_OPTIONS)
+    # The parser ignores what follows a complete value. Read as an item of a list with a known
+    # last item, the payload is followed by exactly that item only if it is one value.
+    items = F.from_json(F.concat(F.lit("["), _keep_decimals(col), F.lit(f',{{"{END}":""}}]')),
+                        "array<map<string,string>>", JSON_OPTIONS)
+    whole = F.filter(F.array(items), lambda i: (F.size(i) == 2) & F.map_contains_key(i[1], END))
+    # Parsing keeps repeated keys side by side; building the map anew applies the policy.
+    fields = F.map_from_entries(F.map_entries(F.get(F.get(whole, F.lit(0)), F.lit(0))))
+    return F.when(col.rlike(BARE_DECIMAL), F.transform_values(
+        fields, lambda _, v: F.regexp_replace(v, f'"?{MARK}([^{MARK}"]*){MARK}"?', "$1"))).otherwise(fields)
+
+
+def _keep_decimals(payload: Column) -> Column:
+    """``payload`` with bare decimals as marked strings, since the parser would rewrite 1.50 as 1.5."""
+    marked = F.transform(F.regexp_extract_all(payload, F.lit(JSON_TOKEN), F.lit(0)), lambda t: F.when(
+        t.rlike(DECIMAL_TOKEN), F.concat(F.lit(f'"{MARK}'), t, F.lit(f'{MARK}"'))).otherwise(t))
+    return F.when(payload.rlike(BARE_DECIMAL), F.array_join(marked, "")).otherwise(payload)
 
 
 def parse_txn_json(raw: DataFrame) -> DataFrame:
@@ -337,6 +362,31 @@ def txn_timeseries_points(txns: DataFrame, measurement: str = "transaction_log")
         "ingest_id", point.alias("point"), time_ms.alias("time_ms"))
 
 
+def undated_txns(txns: DataFrame) -> DataFrame:
+    """Transactions without an occurrence time, which have no place in a time series or a per-second sequence."""
+    return txns.filter(F.col("occurred_time").isNull()).select(*TXN_COLUMNS, F.lit("no_time").alias("reason"))
+
+
+def write_timeseries(txns: DataFrame, points_path: str, quarantine_path: str) -> None:
+    """Write the points as text lines and the transactions without a time as a table, from one computation."""
+    kept = txns.persist()
+    try:
+        write_points(txn_timeseries_points(kept), points_path)
+        write_table(undated_txns(kept), quarantine_path)
+    finally:
+        kept.unpersist()
+
+
+def write_sequence_ids(txns: DataFrame, ids_path: str, quarantine_path: str) -> None:
+    """Write the sequence ids and the transactions without a time as two tables, from one computation."""
+    kept = txns.persist()
+    try:
+        write_table(txn_sequence_ids(kept), ids_path)
+        write_table(undated_txns(kept), quarantine_path)
+    finally:
+        kept.unpersist()
+
+
 def txn_json_lines(txns: DataFrame) -> DataFrame:
     """Typed transactions back to JSON objects whose values are all strings; NULL values are omitted."""
     obj = F.struct(

@@ -21,9 +21,8 @@ def _path(state_dir: str, name: str) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as the partition ``batch_id=<id>`` of ``path``, replacing a previous attempt."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    """Write ``df`` as the partition ``batch_id=<id>`` of ``path``, replacing a previous attempt even by no rows."""
+    df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
 def last_commit(spark: SparkSession, state_dir: str, before: int) -> tuple[int | None, int | None]:

@@ -71,15 +71,18 @@ def process_log_batch(batch: DataFrame, batch_id: int, output_dir: str, delay_ms
 
 
 def flush_log_peaks(spark: SparkSession, output_dir: str) -> None:
-    """At the end of input, close every minute still open and emit it."""
+    """At the end of input, emit every minute still open.
+
+    The minutes stay open in the state, and their rows take the place of the
+    next batch. If the stream resumes, that batch replaces them and the minutes
+    are emitted once, with all their lines, when they close.
+    """
     out = _outputs(output_dir)
-    last_id, carried_ms = last_commit(spark, out["state"], 1 << 62)
+    last_id, _ = last_commit(spark, out["state"], 1 << 62)
     if last_id is None:
         return
     open_partials = read_partials(spark, out["state"], last_id, PARTIAL_SCHEMA).persist()
-    final_id = last_id + 1
-    _emit(spark, open_partials, out, final_id)
-    commit(spark, out["state"], final_id, open_partials.limit(0), carried_ms)
+    _emit(spark, open_partials, out, last_id + 1)
     open_partials.unpersist()
 
 

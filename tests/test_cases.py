@@ -198,3 +198,18 @@ def test_user_buckets_keep_users_together(spark, scratch_dir):
     back = {r.bucket: sorted(x.user_id for x in spark.read.parquet(out).filter(F.col("bucket") == r.bucket).collect())
             for r in spark.read.parquet(out).select("bucket").distinct().collect()}
     assert back == {0: [2, 4], 1: [-3, 1, 3]}
+
+
+def test_json_numbers_and_trailing_text(spark):
+    last_key_wins(spark)
+    payloads = ['{"a":12345678.90,"b":{"c":1.50},"d":"n: 2.50","e":-1e3}', '{"a":"1"} junk', '{"a":1},{"b":2}', '{"a":1}}',
+                '{"a":1}] {}', "{a:'x',b:null}", '{"a":1,"a":2}', '[{"a":1}]', "5", "", None, '{"a":01.5}', "{}"]
+    raw = txn_json(spark, [(i, i, p) for i, p in enumerate(payloads)])
+    got = {r.ingest_id: r.entries for r in transactions.json_ingest(raw).select(
+        "ingest_id", F.map_entries("fields").alias("entries")).collect()}
+    assert {i: [tuple(e) for e in entries] for i, entries in got.items()} == {
+        0: [("a", "12345678.90"), ("b", '{"c":1.50}'), ("d", "n: 2.50"), ("e", "-1e3")],
+        5: [("a", "x"), ("b", None)], 6: [("a", "2")], 12: []}
+    bare = txn_json(spark, [(1, 1, '{"id":1,"userId":7,"amount":12345678.90,"balance":0.10}')])
+    row = transactions.txn_ingest(bare).collect()[0]
+    assert (str(row.amount), str(row.balance)) == ("12345678.90", "0.10")

@@ -60,3 +60,13 @@ def test_prefix_aggregate_matches_a_direct_fold(spark, rows, width):
         seen = v if seen is None else max(seen, v)
     assert got == expected
     assert got_global == expected_global
+
+
+def test_prefixes_without_keys_cross_spans(spark):
+    rows = [(i, i // 2, (i * 37) % 11) for i in range(60)]
+    df = spark.createDataFrame(rows, "n int, chunk long, v long").repartition(4)
+    got = prefix_aggregate(df, [], ["n"], [Prefix("total", "sum", F.col("v")), Prefix("top", "max", F.col("v"))],
+                           F.col("chunk"), include_current=False, chunks_per_span=4)
+    expected = [(i, sum(v for _, _, v in rows[:i]) if i else None, max((v for _, _, v in rows[:i]), default=None))
+                for i in range(60)]
+    assert [tuple(r) for r in got.select("n", "total", "top").orderBy("n").collect()] == expected

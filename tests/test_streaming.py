@@ -15,6 +15,7 @@ from eventlens.session import last_key_wins, use_utc
 from eventlens.sources.tables import read_table
 from eventlens.streaming import batch_state, counts, log_peak, txn_summary
 from tests.compare import spark_rows
+from tests.rows import log_lines
 
 SLICES = 5
 
@@ -204,3 +205,20 @@ def test_idle_flush_fires_without_new_input(spark):
     for r in rows:
         totals[r.user_id] = totals.get(r.user_id, 0.0) + r.total_amount
     assert totals == {"a": 3.0, "b": 5.0}
+
+
+def test_log_stream_resumes_after_a_flush(spark):
+    use_utc(spark)
+    out = tempfile.mkdtemp(prefix="flushed-")
+    minute = 1772409600
+
+    def peaks():
+        log_peak.flush_log_peaks(spark, out)
+        log_peak.flush_log_peaks(spark, out)  # flushing twice changes nothing
+        return [r.total_count for r in batch_state.read_appended(spark, os.path.join(out, "peaks")).collect()]
+
+    log_peak.process_log_batch(log_lines(spark, [(1, 1, f"a,{minute + 5},svc,ip,m,0"), (2, 2, f"b,{minute + 6},svc,ip,m,0")]),
+                               0, out)
+    assert peaks() == [2]
+    log_peak.process_log_batch(log_lines(spark, [(3, 3, f"c,{minute + 7},svc,ip,m,0")]), 1, out)
+    assert peaks() == [3]

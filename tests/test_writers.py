@@ -8,6 +8,7 @@ import tempfile
 from eventlens.plans import catalog, joins, logs, shop, text, transactions, windows
 from eventlens.session import last_key_wins, use_utc
 from eventlens.sources.tables import read_table
+from tests.rows import txn_json
 
 
 def _out(*parts):
@@ -97,3 +98,17 @@ def test_catalogue_writers(spark, mid_dir):
     counts = _out("counts")
     text.write_word_count(read_table(spark, mid_dir, "text_lines"), counts)
     assert spark.read.parquet(counts).count() == text.word_count(read_table(spark, mid_dir, "text_lines")).count()
+
+
+def test_transactions_without_a_time_are_quarantined(spark):
+    use_utc(spark)
+    last_key_wins(spark)
+    dated = '{"id":1,"userId":7,"amount":"2.50","balance":"1","occurredTime":"2026-03-02 00:00:01.000"}'
+    txns = transactions.txn_ingest(txn_json(spark, [(1, 1, dated), (2, 2, '{"id":2,"userId":7,"amount":"3","balance":"1"}')]))
+    points, ids, bad = _out("points"), _out("ids"), _out("bad")
+    transactions.write_timeseries(txns, points, bad)
+    assert [r.value for r in spark.read.text(points).collect()] == ['transaction_log,userId=7 amount="2.50" 1772409601000']
+    assert [(r.ingest_id, r.reason) for r in spark.read.parquet(bad).collect()] == [(2, "no_time")]
+    transactions.write_sequence_ids(txns, ids, bad)
+    assert [tuple(r) for r in spark.read.parquet(ids).collect()] == [(1, "202603020000010001")]
+    assert [(r.ingest_id, r.reason) for r in spark.read.parquet(bad).collect()] == [(2, "no_time")]
