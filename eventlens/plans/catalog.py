@@ -125,18 +125,16 @@ LINE_COLUMNS = ["request_id", "line_no", "user_id", "category_id", "product_id",
 
 
 def ranked_products(product: DataFrame, id_bucket: int = 10_000) -> DataFrame:
-    """Products of each category ranked 1..n by (product_id, id), with n.
+    """Products of each category ranked from 1 by (product_id, id).
 
     The rank is a running count per category over product-id buckets (see
     :mod:`eventlens.operators.running`), so a category holding a large share
-    of the catalogue is ranked by many tasks; n comes from a per-category
-    count, one row per category.
+    of the catalogue is ranked by many tasks.
     """
     chunk = F.floor(F.col("product_id") / id_bucket).cast("bigint")
     ranked = prefix_aggregate(product.select("category_id", "product_id", "id", "price"), ["category_id"],
                               ["product_id", "id"], [running_count("rank")], chunk)
-    sizes = product.groupBy("category_id").agg(F.count(F.lit(1)).alias("n"))
-    return ranked.join(sizes, "category_id").select("category_id", "product_id", "price", "rank", "n")
+    return ranked.select("category_id", "product_id", "price", "rank")
 
 
 def _items(requests: DataFrame) -> DataFrame:
@@ -155,11 +153,13 @@ def allocate(requests: DataFrame, product: DataFrame) -> tuple[DataFrame, DataFr
     one instead of fanned out to every item.
     """
     ranked = ranked_products(product)
-    sizes = ranked.groupBy("category_id").agg(F.max("n").alias("n"))
-    items = _items(requests).join(sizes, "category_id", "left")
+    sizes = product.groupBy("category_id").agg(F.count(F.lit(1)).alias("n"))
+    # One window over a request's few items marks the whole request, without a second scan of them.
     bad_item = F.col("category_id").isNull() | F.col("n").isNull()
-    bad_requests = items.filter(bad_item).select("request_id").distinct()
-    good_items = items.join(bad_requests, "request_id", "left_anti").filter(F.col("q") > 0)
+    items = _items(requests).join(sizes, "category_id", "left").withColumn(
+        "_bad", F.max(bad_item).over(Window.partitionBy("request_id")))
+    bad_requests = items.filter("_bad").select("request_id").distinct()
+    good_items = items.filter(~F.col("_bad") & (F.col("q") > 0))
     take = F.least(F.col("q"), F.col("n"))
     expanded = good_items.select("request_id", "user_id", "item_pos", "category_id", "q", "n",
                                  F.explode(F.sequence(F.lit(1).cast("bigint"), take.cast("bigint"))).alias("rank"))

@@ -14,10 +14,10 @@ EPOCH = 1772409600  # 2026-03-02T00:00:00Z, a minute boundary
 
 
 # Orders and browses in arrival order; time is the 4th field in epoch ms.
-ORDERS = [("u1", "iPhone", 5000, 1), ("u2", "huawei", 3000, 3), ("u2", "iPhone", 5000, 3), ("u1", "iPhone", 5000, 4),
-          ("u3", "huawei", 2000, 5), ("u2", "iPhone", 5000, 6), ("u1", "iPhone", 5000, 5), ("u1", "iPhone", 5000, 7)]
-BROWSES = [("u1", "iPhone", 5000, 1), ("u1", "huawei", 3000, 2), ("u2", "xiaomi", 2000, 3), ("u3", "huawei", 2000, 4),
-           ("u2", "huawei", 2000, 5)]
+ORDERS = [("ana", "lamp", 1200, 2), ("ben", "desk", 4000, 3), ("ana", "desk", 4000, 6), ("ben", "lamp", 3700, 8),
+          ("cleo", "sofa", 9000, 9), ("ana", "lamp", 1300, 10), ("ana", "sofa", 9000, 12)]
+BROWSES = [("ana", "lamp", 1200, 1), ("ana", "desk", 4000, 5), ("ben", "desk", 4000, 2), ("ben", "sofa", 9000, 7),
+           ("cleo", "sofa", 9000, 30)]
 
 
 def _events(spark):
@@ -38,25 +38,25 @@ def test_interval_join_pairs(spark):
     per_user = {}
     for r in pairs:
         per_user[r.user_id] = per_user.get(r.user_id, 0) + 1
-    assert len(pairs) == 9 and per_user == {"u1": 3, "u2": 5, "u3": 1}
+    assert len(pairs) == 4 and per_user == {"ana": 2, "ben": 2}
 
 
 def test_running_totals_and_alerts(spark):
     ev = _events(spark)
     last = {r.user_id: r.running_total for r in shop.running_sum(ev).orderBy("seq").collect()}
-    assert last == {"u1": 20000.0, "u2": 13000.0, "u3": 2000.0}
+    assert last == {"ana": 15500.0, "ben": 7700.0, "cleo": 9000.0}
     reduced = {r.user_id: r.product_name for r in shop.running_reduce(ev).collect()}
-    assert reduced["u2"] == "huawei"
+    assert reduced["ben"] == "desk"
     alerts = shop.amount_jump_alert(ev).collect()
-    assert len(alerts) == 4
+    assert len(alerts) == 6  # all but the second order of ben
     tops = {r.user_id: r.top_amounts for r in shop.running_top_n(ev).orderBy("seq").collect()}
-    assert tops["u2"] == [5000.0, 5000.0, 3000.0]
+    assert tops["ana"] == [9000.0, 4000.0, 1300.0]
 
 
 def test_count_window_sliding(spark):
     rows = shop.window_count_sliding(_events(spark)).collect()
     sizes = sorted((r.user_id, r.window_size) for r in rows)
-    assert sizes == [("u1", 2), ("u1", 4), ("u2", 2)]
+    assert sizes == [("ana", 2), ("ana", 4), ("ben", 2)]
 
 
 def test_peak_drilldown_counts_child_at_parent_peak(spark):
@@ -157,10 +157,9 @@ def test_allocation_gives_the_rest_to_the_last_product(spark):
     assert [(r.request_id, float(r.total_price)) for r in total] == [(1, 90.0)]
 
 
-WORD_FILE = ["hello java", "hello hadoop", "hello scala", "hello spark", "hadoop hdfs yarn mapreduce"]
+WORD_FILE = ["blue fox", "fox naps", "old hen and fox", "wet hen"]
 # Expected bucket files of the word count over WORD_FILE: 'word<TAB>count', sorted by word.
-GOLDEN_BUCKETS = {0: ["hadoop\t2", "hdfs\t1", "hello\t4"], 1: ["java\t1", "mapreduce\t1"],
-                  2: ["scala\t1", "spark\t1", "yarn\t1"]}
+GOLDEN_BUCKETS = {0: ["and\t1", "blue\t1", "fox\t3", "hen\t2"], 1: ["naps\t1", "old\t1"], 2: ["wet\t1"]}
 
 
 def test_bucketed_word_count_files(spark, scratch_dir):
@@ -184,7 +183,7 @@ def test_bucketed_word_count_files(spark, scratch_dir):
             with open(part, encoding="utf-8") as fh:
                 got.extend(fh.read().splitlines())
         assert got == expected
-    assert {r.word: r.bucket for r in text.word_count_bucketed(lines).collect()}["yarn"] == 2
+    assert {r.word: r.bucket for r in text.word_count_bucketed(lines).collect()}["wet"] == 2
 
 
 def test_user_buckets_keep_users_together(spark, scratch_dir):
