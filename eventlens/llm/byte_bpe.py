@@ -16,6 +16,7 @@ on the corpus. Missing and empty texts have no tokens.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,8 +28,8 @@ from eventlens.llm.text_blocks import StretchHasher, kept_by_worker
 
 #: How texts are cut before merging, as published with the rank files; ``piece_starts`` follows it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries of a task's tables of pieces and of transitions before they start anew.
-PIECES, TRANSITIONS = 150_000, 200_000
+#: Entries of a worker's tables of pieces and of transitions before they start anew.
+PIECES, TRANSITIONS = 100_000, 400_000
 
 
 def parse_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -184,13 +185,16 @@ class BatchEncoder:
         self.transducer, self.limit = Transducer(ranks), limit
         self.classes = character_classes()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # pieces from before ``known`` was last full
 
     def _piece(self, piece: str) -> bytes:
         """The ids of a piece as 32-bit numbers, which take less room than a list."""
         if (ids := self.known.get(piece)) is None:
             if len(self.known) >= self.limit:
-                self.known.clear()
-            ids = np.array(self.transducer.encode(piece.encode()), np.int32).tobytes()
+                self.known, self.older = {}, self.known
+            ids = self.older.get(piece)
+            if ids is None:
+                ids = array("i", self.transducer.encode(piece.encode())).tobytes()
             if len(piece) <= 64:
                 self.known[piece] = ids
         return ids
