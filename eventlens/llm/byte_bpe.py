@@ -29,7 +29,7 @@ from eventlens.llm.text_blocks import StretchHasher, kept_by_worker
 #: How texts are cut before merging, as published with the rank files; ``piece_starts`` follows it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries of a worker's tables of pieces and of transitions before they start anew.
-PIECES, TRANSITIONS = 100_000, 400_000
+PIECES, TRANSITIONS = 250_000, 400_000
 
 
 def parse_ranks(lines: Iterable[str]) -> dict[bytes, int]:
