@@ -252,7 +252,7 @@ def _ranks_text(ranks_path: str) -> str:
         return file.read()
 
 
-def _runs(column, most: int = 1 << 19) -> Iterator[list[str]]:
+def _runs(column, most: int = 1 << 20) -> Iterator[list[str]]:
     """Consecutive texts of an Arrow column, about ``most`` characters together; missing ones are empty."""
     run, size = [], 0
     for text in column:
