@@ -10,8 +10,8 @@ scores higher than the same words out of order.
 The network is trained where the data lies. In each round every task starts
 from the common weights, takes steps on its own part of the documents, and
 gives its weights back; Spark averages them, weighted by the words they were
-trained on. Over the rounds each document takes part once, and all words are
-counted, so what is learnt grows with the corpus, while the model that the
+trained on. Over the rounds each document takes part once, with every word as a
+target, so what is learnt grows with the corpus, while the model that the
 driver holds and sends out has a fixed size.
 
 Missing and empty texts have no words and the score 0. Texts are processed
@@ -31,8 +31,8 @@ from eventlens.llm.text_blocks import StretchHasher, byte_blocks, word_bounds
 
 #: Words looked at on either side; classes of words; buckets of words; hidden units.
 REACH, CLASSES, BUCKETS, HIDDEN = 2, 64, 1 << 16, 16
-#: Passes of averaging; of each trained document, one word in this many is a training target.
-ROUNDS, STRIDE = 3, 16
+#: Passes of averaging, each over a part of the documents.
+ROUNDS = 3
 RATE, BATCH = 0.5, 1024
 
 
@@ -102,11 +102,10 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", round
             for batch in batches:
                 for _, _, _, bucket, around in _blocks(batch.column(0)):
                     seen += np.bincount(bucket, minlength=BUCKETS)
-                    for at in range(0, len(bucket), STRIDE * BATCH):
-                        chosen = slice(at + trained % STRIDE, at + STRIDE * BATCH, STRIDE)
-                        if len(word := bucket[chosen] % CLASSES):
-                            network.learn(around[:, chosen], word, rate)
-                            trained += len(word)
+                    for at in range(0, len(bucket), BATCH):
+                        part = slice(at, at + BATCH)
+                        network.learn(around[:, part], bucket[part] % CLASSES, rate)
+                    trained += len(bucket)
             # Weights first, each as a sum over the words trained on; then these words; then the counts.
             values = np.concatenate([network.flat * float(trained), [trained], seen])
             filled = np.flatnonzero(values)

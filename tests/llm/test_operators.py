@@ -125,8 +125,12 @@ def test_page_texts(spark):
     assert sorted(got) == sorted(["T & u\nOne two three\nfour", "short", "", "plain < text", "cut"])
 
 
-def test_language_model_prefers_text_in_order(spark):
-    """Held-out texts of a made-up language, in which each word has few followers, against their words shuffled."""
+@pytest.mark.parametrize("length, least", [(3000, 45), (400, 48)])
+def test_language_model_prefers_text_in_order(spark, length, least):
+    """Held-out texts of a made-up language, in which each word has few followers, against their words shuffled.
+
+    Little text is enough if every word of it is learnt from.
+    """
     rng = random.Random(4)
 
     def text(n):
@@ -136,11 +140,11 @@ def test_language_model_prefers_text_in_order(spark):
             out.append(f"w{word}")
         return out
 
-    model = lm_scoring.train(documents(spark, [" ".join(text(3000)) for _ in range(120)]).repartition(2))
+    model = lm_scoring.train(documents(spark, [" ".join(text(length)) for _ in range(120)]).repartition(2))
     held = [text(60) for _ in range(50)]
     score = lambda texts: {r.doc_id: r.log_likelihood for r in lm_scoring.score(documents(spark, texts), model).collect()}
     right, wrong = score([" ".join(t) for t in held]), score([" ".join(rng.sample(t, len(t))) for t in held])
-    assert sum(right[k] > wrong[k] for k in right) >= 45
+    assert sum(right[k] > wrong[k] for k in right) >= least
     assert score([None, "", " "]) == {0: 0.0, 1: 0.0, 2: 0.0}
 
 
