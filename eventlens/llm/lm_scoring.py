@@ -2,17 +2,21 @@
 
 Every word of a document is hidden in turn and predicted from the words on both
 sides; the sum of the log-probabilities is the document's score. Words are
-hashed: a small network with one hidden layer predicts the word's class from
-the ``REACH`` words before and after it, and corpus counts give the word's
-bucket within the class. Text whose words follow each other as in the corpus
-scores higher than the same words out of order.
+hashed into buckets, each with an embedding of its own. A network with one hidden
+layer turns the embeddings of the ``REACH`` words before and after into the
+probability of every bucket: first of its class, then of the decisions that lead
+from the class to the bucket, one for each half, quarter and so on. The context
+takes part in each of them, starting from their frequencies in the corpus.
+Text whose words follow each other as in the corpus scores higher than the same
+words out of order.
 
 The network is trained where the data lies. In each round every task starts
 from the common weights, takes steps on its own part of the documents, and
-gives its weights back; Spark averages them, weighted by the words they were
-trained on. Over the rounds each document takes part once, with every word as a
-target, so what is learnt grows with the corpus, while the model that the
-driver holds and sends out has a fixed size.
+gives back the rows of weights that it changed; these are averaged on the
+executors, each weighted by how much the task had to change it. Over the rounds
+each document takes part once, with every word as a target, so what is learnt
+grows with the corpus, while the model that the driver holds and sends out has
+a fixed size.
 
 Missing and empty texts have no words and the score 0. Texts are processed
 whole, in blocks of bounded size.
@@ -29,101 +33,188 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from eventlens.llm.text_blocks import StretchHasher, byte_blocks, word_bounds
 
-#: Words looked at on either side; classes of words; buckets of words; hidden units.
-REACH, CLASSES, BUCKETS, HIDDEN = 2, 64, 1 << 16, 16
-#: Passes of averaging, each over a part of the documents.
-ROUNDS = 3
-RATE, BATCH = 0.5, 1024
+#: Words looked at on either side; buckets of words, the last for places beyond the text; numbers in an embedding, and hidden units.
+REACH, BUCKETS, WIDTH = 2, 1 << 16, 16
+#: Classes of buckets, and decisions that lead from a class to one of its buckets.
+CLASSES, DEPTH = 64, 10
+#: Passes of averaging, each over a part of the documents; parts that the weights are averaged in.
+ROUNDS, PARTS = 3, 256
+#: First step of a row; words in a step; share of the squared gradients that still shortens steps in the next round.
+RATE, BATCH, CARRIED = 0.1, 1024, 0.3
+#: Rows of ``WIDTH`` weights: embeddings, decisions, classes and hidden layer.
+SIZES = (BUCKETS, BUCKETS, CLASSES, 2 * REACH * WIDTH)
+
+
+def log_shares(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-share of each class, and log-odds of each decision, from the number of words in each bucket.
+
+    The decisions of a class are numbered from 1; number k leads to 2 k or 2 k + 1.
+    """
+    below, odds = (counts + 0.5).reshape(CLASSES, -1), np.zeros((CLASSES, 1 << DEPTH), np.float32)
+    for depth in reversed(range(DEPTH)):
+        odds[:, 1 << depth:2 << depth] = np.log(below[:, 1::2] / below[:, ::2])
+        below = below[:, ::2] + below[:, 1::2]
+    return np.log(below[:, 0] / below.sum()).astype(np.float32), odds.ravel()
 
 
 class WindowNetwork:
-    """Class probabilities of a word from the classes around it; class ``CLASSES`` stands beyond the text."""
-
-    def __init__(self, flat: np.ndarray | None = None) -> None:
-        shapes = [(2 * REACH, CLASSES + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,)]
-        sizes = [int(np.prod(s)) for s in shapes]
-        if flat is None:
-            flat = np.random.default_rng(1).normal(0, 0.1, sum(sizes)).astype(np.float32)
-        self.flat = flat.astype(np.float32)
-        cuts = np.cumsum([0, *sizes])
-        self.seen, self.out, self.bias = (self.flat[a:b].reshape(s) for a, b, s in zip(cuts, cuts[1:], shapes))
-
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = self.seen[0][around[0]]
-        for k in range(1, 2 * REACH):
-            hidden = hidden + self.seen[k][around[k]]
-        hidden = np.tanh(hidden)
-        logits = hidden @ self.out + self.bias
-        logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits
+    """Probabilities of a word's bucket from the buckets around it.
+
+    ``rows`` holds all weights, ``spent`` the squared gradients that each row has seen, which shorten its steps.
+    """
+
+    def __init__(self, shares: tuple[np.ndarray, np.ndarray], rows: np.ndarray | None = None,
+                 spent: np.ndarray | None = None) -> None:
+        self.cuts = np.cumsum([0, *SIZES])
+        if rows is None:
+            rows = np.random.default_rng(1).normal(0, 0.5, (sum(SIZES), WIDTH)).astype(np.float32)
+            rows[self.cuts[1]:self.cuts[3]] = 0  # at first only the shares count
+            rows[self.cuts[3]:] *= 0.5
+        self.rows, self.shares = rows, shares
+        self.spent = np.zeros(len(rows), np.float32) if spent is None else spent
+        self.words, self.nodes, self.classes, self.layer = (rows[a:b] for a, b in zip(self.cuts, self.cuts[1:]))
+        self.sums, self.touched = np.zeros(BUCKETS * WIDTH, np.float32), np.zeros(BUCKETS, bool)
+
+    def _forward(self, around: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Inputs, hidden units, log-probabilities of the classes, and the word's decisions: number, sign and log-odds."""
+        seen = self.words.take(around.T, 0).reshape(len(word), -1)
+        hidden = np.tanh(seen @ self.layer)
+        logs = hidden @ self.classes.T + self.shares[0]
+        logs -= logs.max(axis=1, keepdims=True)
+        logs -= np.log(np.exp(logs).sum(axis=1, keepdims=True))
+        path = ((word & (1 << DEPTH) - 1 | 1 << DEPTH)[:, None]) >> np.arange(DEPTH)
+        nodes = (word >> DEPTH << DEPTH)[:, None] | path >> 1
+        odds = (self.nodes.take(nodes, 0) @ hidden[:, :, None])[:, :, 0] + self.shares[1][nodes]
+        return seen, hidden, logs, nodes, (2 * (path & 1) - 1).astype(np.float32), odds
 
     def log_probability(self, around: np.ndarray, word: np.ndarray) -> np.ndarray:
-        _, logits = self._forward(around)
-        own = logits[np.arange(len(word)), word]
-        return own - np.log(np.exp(logits, out=logits).sum(axis=1))
-
-    def learn(self, around: np.ndarray, word: np.ndarray, rate: float) -> None:
-        """One step of gradient descent on the mean log-loss."""
-        hidden, error = self._forward(around)
+        _, _, logs, _, sign, odds = self._forward(around, word)
+        return logs[np.arange(len(word)), word >> DEPTH] - np.logaddexp(0, -sign * odds).sum(axis=1)
+
+    def _step(self, first: int, at: np.ndarray, gradient: np.ndarray) -> None:
+        """Move the rows ``first + at``, all different, against their gradients."""
+        at = at + first
+        self.spent[at] += np.einsum("ij,ij->i", gradient, gradient) / WIDTH
+        self.rows[at] -= gradient * (RATE / np.sqrt(self.spent[at] + 1e-12))[:, None]
+
+    def _summed(self, at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The different numbers of ``at``, and for each the sum of its rows of ``values``."""
+        np.add.at(self.sums, (at[:, None] * WIDTH + np.arange(WIDTH)).ravel(), values.ravel())
+        self.touched[at] = True
+        rows, sums = np.flatnonzero(self.touched), self.sums.reshape(-1, WIDTH)
+        out = sums[rows]
+        sums[rows], self.touched[rows] = 0, False
+        return rows, out
+
+    def learn(self, around: np.ndarray, word: np.ndarray) -> None:
+        """One step of gradient descent on the log-loss."""
+        seen, hidden, error, nodes, sign, odds = self._forward(around, word)
         np.exp(error, out=error)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(word)), word] -= 1
-        error *= rate / len(word)
-        back = (error @ self.out.T) * (1 - hidden * hidden)
-        self.out -= hidden.T @ error
-        self.bias -= error.sum(axis=0)
-        for k in range(2 * REACH):
-            np.subtract.at(self.seen[k], around[k], back)
+        error[np.arange(len(word)), word >> DEPTH] -= 1
+        wrong = -sign / (1 + np.exp(np.minimum(sign * odds, 80)))
+        back = error @ self.classes + (wrong[:, None, :] @ self.nodes.take(nodes, 0))[:, 0]
+        back *= 1 - hidden * hidden
+        moves = [self._summed(around.T.ravel(), (back @ self.layer.T).reshape(-1, WIDTH)),
+                 self._summed(nodes.ravel(), (wrong[:, :, None] * hidden[:, None, :]).reshape(-1, WIDTH)),
+                 (np.arange(CLASSES), error.T @ hidden), (np.arange(SIZES[3]), seen.T @ back)]
+        for first, (at, gradient) in zip(self.cuts, moves):
+            self._step(first, at, gradient)
+
+
+def _buckets(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return (StretchHasher(data)(starts, ends) % np.uint64(BUCKETS - 1)).astype(np.int64)
 
 
 def _blocks(column) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """Per block of whole texts: first row, number of rows, and row, bucket and surroundings of each word."""
     for first, data, offsets in byte_blocks(column):
         starts, ends, rows = word_bounds(data, offsets)
-        bucket = (StretchHasher(data)(starts, ends) % np.uint64(BUCKETS)).astype(np.int64)
-        padded = np.concatenate([np.full(REACH, CLASSES), bucket % CLASSES, np.full(REACH, CLASSES)])
+        bucket = _buckets(data, starts, ends)
+        padded = np.concatenate([np.full(REACH, BUCKETS - 1), bucket, np.full(REACH, BUCKETS - 1)])
         owner = np.concatenate([np.full(REACH, -1), rows, np.full(REACH, -1)])
         n, around = len(rows), []
         for shift in [*range(-REACH, 0), *range(1, REACH + 1)]:
             at = slice(REACH + shift, REACH + shift + n)
-            around.append(np.where(owner[at] == rows, padded[at], CLASSES))
+            around.append(np.where(owner[at] == rows, padded[at], BUCKETS - 1))
         yield first, len(offsets) - 1, rows, bucket, np.array(around)
 
 
+def bucket_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """Number of words in each bucket."""
+    def count(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        seen = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for _, data, offsets in byte_blocks(batch.column(0)):
+                starts, ends, _ = word_bounds(data, offsets)
+                bucket = _buckets(data, starts, ends)
+                seen += np.bincount(bucket, minlength=BUCKETS)
+        filled = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(seen[filled])], ["_at", "_n"])
+
+    table = docs.select(text_col).mapInArrow(count, "_at long, _n long").groupBy("_at").agg(F.sum("_n").alias("_n")).toPandas()
+    counts = np.zeros(BUCKETS)
+    counts[table["_at"].to_numpy()] = table["_n"].to_numpy()
+    return counts
+
+
+def _add_up(batches: Iterator) -> Iterator:
+    """Per part of the weights the sums over the tasks that changed them."""
+    import pyarrow as pa
+
+    sums = {}
+    for batch in batches:
+        for part, at, values in zip(*(column.to_pylist() for column in batch.columns)):
+            total = sums.setdefault(part, np.zeros((-(-sum(SIZES) // PARTS), WIDTH + 2)))
+            total[np.frombuffer(at, np.int32)] += np.frombuffer(values, np.float32).reshape(-1, WIDTH + 2)
+    for part, total in sums.items():
+        at = np.flatnonzero(total[:, -1]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([at.tobytes()]), pa.array(
+            [total[at].tobytes()])], ["_part", "_at", "_values"])
+
+
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rounds: int = ROUNDS
-          ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of the network and the log-probability of each bucket within its class."""
-    weights, counts = WindowNetwork().flat, np.zeros(BUCKETS)
+          ) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """How frequent classes and decisions are in the corpus, and the weights of the network."""
+    network = WindowNetwork(log_shares(bucket_counts(docs, text_col)))
     for number in range(rounds):
-        def learn(batches: Iterator, start: np.ndarray = weights, rate: float = RATE / (1 + number)) -> Iterator:
+        shared = docs.sparkSession.sparkContext.broadcast((network.shares, network.rows, network.spent))
+
+        def learn(batches: Iterator, shared=shared) -> Iterator:
             import pyarrow as pa
 
-            network, seen, trained = WindowNetwork(start.copy()), np.zeros(BUCKETS), 0
+            shares, rows, spent = shared.value
+            own = WindowNetwork(shares, rows.copy(), spent.copy())
             for batch in batches:
                 for _, _, _, bucket, around in _blocks(batch.column(0)):
-                    seen += np.bincount(bucket, minlength=BUCKETS)
                     for at in range(0, len(bucket), BATCH):
-                        part = slice(at, at + BATCH)
-                        network.learn(around[:, part], bucket[part] % CLASSES, rate)
-                    trained += len(bucket)
-            # Weights first, each as a sum over the words trained on; then these words; then the counts.
-            values = np.concatenate([network.flat * float(trained), [trained], seen])
-            filled = np.flatnonzero(values)
-            yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(values[filled])], ["_at", "_value"])
-
-        part = docs.filter(F.pmod(F.xxhash64(id_col, F.length(text_col)), F.lit(rounds)) == number).select(text_col)
-        sums = part.mapInArrow(learn, "_at long, _value double").groupBy("_at").agg(F.sum("_value").alias("_value"))
-        table = sums.toPandas()  # one row per weight and bucket, whatever the corpus
-        values = np.zeros(len(weights) + 1 + BUCKETS)
-        values[table["_at"].to_numpy()] = table["_value"].to_numpy()
-        if trained := values[len(weights)]:
-            weights = (values[:len(weights)] / trained).astype(np.float32)
-        counts += values[len(weights) + 1:]
-    smoothed = (counts + 0.5).reshape(-1, CLASSES)  # column: class, since the class is the bucket modulo CLASSES
-    return weights, np.log(smoothed / smoothed.sum(axis=0)).ravel()
-
-
-def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], id_col: str = "doc_id", text_col: str = "text"
+                        own.learn(around[:, at:at + BATCH], bucket[at:at + BATCH])
+            weight = own.spent - spent
+            changed = np.flatnonzero(weight > 0)
+            # Per row its weights times what was spent on them here, this amount, and 1 for the task.
+            weight = weight[changed, None]
+            values = np.hstack([own.rows[changed] * weight, weight, np.ones_like(weight)])
+            for part in np.unique(changed % PARTS):
+                mine = changed % PARTS == part
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([part], pa.int32()), pa.array([(changed[mine] // PARTS).astype(np.int32).tobytes()]),
+                    pa.array([values[mine].tobytes()])], ["_part", "_at", "_values"])
+
+        schema = "_part int, _at binary, _values binary"
+        chosen = docs.filter(F.pmod(F.xxhash64(id_col, F.length(text_col)), F.lit(rounds)) == number).select(text_col)
+        sums = chosen.mapInArrow(learn, schema).repartition("_part").mapInArrow(_add_up, schema)
+        rows, spent = network.rows.copy(), network.spent.copy()
+        for part, at, values in sums.collect():  # one row per part, whatever the corpus
+            at = np.frombuffer(at, np.int32) * PARTS + part
+            values = np.frombuffer(values).reshape(-1, WIDTH + 2)
+            rows[at] = values[:, :WIDTH] / values[:, WIDTH:-1]
+            spent[at] += CARRIED * values[:, WIDTH] / values[:, -1]
+        network = WindowNetwork(network.shares, rows, spent)
+    return network.shares, network.rows
+
+
+def score(docs: DataFrame, model: tuple[tuple[np.ndarray, np.ndarray], np.ndarray], id_col: str = "doc_id", text_col: str = "text"
           ) -> DataFrame:
     """Per row of ``docs``: its id, its number of words, and the sum and mean of the words' log-probabilities."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -131,15 +222,14 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], id_col: str = "
     def scored(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        weights, within = shared.value
-        network = WindowNetwork(weights)
+        network = WindowNetwork(*shared.value)
         for batch in batches:
             words, sums = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
             for first, size, rows, bucket, around in _blocks(batch.column(1)):
-                logs = within[bucket]
-                for at in range(0, len(bucket), 4 * BATCH):
-                    part = slice(at, at + 4 * BATCH)
-                    logs[part] += network.log_probability(around[:, part], bucket[part] % CLASSES)
+                logs = np.zeros(len(bucket))
+                for at in range(0, len(bucket), BATCH):
+                    part = slice(at, at + BATCH)
+                    logs[part] = network.log_probability(around[:, part], bucket[part])
                 words[first:first + size] = np.bincount(rows, minlength=size)
                 sums[first:first + size] = np.bincount(rows, logs, minlength=size)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words), pa.array(sums)],

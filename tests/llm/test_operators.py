@@ -148,6 +148,24 @@ def test_language_model_prefers_text_in_order(spark, length, least):
     assert score([None, "", " "]) == {0: 0.0, 1: 0.0, 2: 0.0}
 
 
+def test_language_model_learns_a_large_vocabulary(spark):
+    """Held-out texts of a made-up language of 8000 words: only the group of a word, not the word, limits the next one."""
+    rng = random.Random(4)
+
+    def text(n):
+        group, out = rng.randrange(20), []
+        for _ in range(n):
+            group = (group * 7 + rng.randrange(2)) % 20
+            out.append(f"w{20 * rng.randrange(400) + group}")
+        return out
+
+    model = lm_scoring.train(documents(spark, [" ".join(text(3000)) for _ in range(200)]).repartition(2))
+    held = [text(60) for _ in range(100)]
+    score = lambda texts: {r.doc_id: r.log_likelihood for r in lm_scoring.score(documents(spark, texts), model).collect()}
+    right, wrong = score([" ".join(t) for t in held]), score([" ".join(rng.sample(t, len(t))) for t in held])
+    assert sum(right[k] > wrong[k] for k in right) >= 90
+
+
 def test_shards(spark):
     names = [f"s{k}" for k in range(20)]
     table = sharding.lookup_table(names, 2003)
