@@ -1,8 +1,10 @@
 """Main text of web pages by the consensus of each host's pages.
 
 Pages of one host share a layout. Every page scores its containers by the text
-they hold outside links and boilerplate and votes for the path of the best one:
-tag names with classes, numbers in them generalised. Votes are counted per host,
+they hold outside links and boilerplate. From the best one it climbs to the article
+or main element around it, or else to where the text around it belongs to it as well,
+and votes for the path of that container: tag names with classes, numbers in them
+generalised. Votes are counted per host,
 inside each task first, and every page is then read again through the path that
 won on its host. A page that lacks this path keeps its own best container.
 
@@ -39,6 +41,8 @@ MARKS = frozenset("ad ads advert advertisement advertising banner breadcrumb bre
                   "consent disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination "
                   "popup promo promoted related reply replies share sharing sidebar social sponsor sponsored subscribe "
                   "toolbar widget".split())
+#: Elements that say themselves that they hold the main text.
+MAIN = ("article", "main")
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)",
                    re.S)
 ATTRIBUTE = re.compile(r"\b(class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -47,10 +51,11 @@ PARENT_SHARE = 0.7
 
 
 class _Element:
-    __slots__ = ("tag", "path", "skip", "link", "container", "score", "parent", "blocks")
+    __slots__ = ("tag", "path", "skip", "link", "container", "score", "parent", "blocks", "plain", "linked")
 
     def __init__(self, tag: str, parent: _Element | None, names: list[str]) -> None:
         self.tag, self.parent, self.score, self.blocks = tag, parent, 0.0, []
+        self.plain = self.linked = 0  # letters outside and inside links
         step = ".".join([tag, *sorted(re.sub(r"\d+", "#", name) for name in names)])
         self.path = f"{parent.path}/{step}" if parent and tag in CONTAINERS else parent.path if parent else ""
         marked = tag not in ("body", "html", "article", "main") and any(
@@ -66,26 +71,29 @@ def containers(page: str) -> list[_Element]:
     A container's blocks are those of everything inside it; white space in a block is one space.
     """
     top = node = _Element("", None, [])
-    found, pieces, letters, position = [top], [], 0, 0
+    found, pieces, letters, linked, position = [top], [], 0, 0, 0
 
     def text(raw: str) -> None:
-        nonlocal letters
+        nonlocal letters, linked
         if raw and not node.skip:
             pieces.append(raw)
             letters += 0 if node.link else len(raw)
+            linked += len(raw) if node.link else 0
 
     def end_block() -> None:
-        nonlocal pieces, letters
+        nonlocal pieces, letters, linked
         if pieces and (block := " ".join(html.unescape("".join(pieces)).split())):
             holder, share = node.container, 1.0
             holder.score += letters
             while holder:
                 holder.blocks.append(block)
+                holder.plain += letters
+                holder.linked += linked
                 if holder.parent:
                     share *= PARENT_SHARE
                     holder.parent.container.score += letters * share
                 holder = holder.parent and holder.parent.container
-        pieces, letters = [], 0
+        pieces, letters, linked = [], 0, 0
 
     for token in TOKEN.finditer(page):
         if token.start() < position:
@@ -129,16 +137,39 @@ def any_block_between(node: _Element, above: _Element) -> bool:
     return False
 
 
+def best_container(found: list[_Element]) -> _Element:
+    """The whole main text around the container with the highest score, the first of equals.
+
+    That is the outermost article around it, or else the main element. Without these, a parent is taken as long as
+    what it adds is text and not mostly links.
+    """
+    best = node = max(found, key=lambda c: c.score)
+    around = [node]
+    while node.parent:
+        node = node.parent.container
+        around.append(node)
+    for tag in MAIN:
+        if homes := [c for c in around if c.tag == tag]:
+            return homes[-1]
+    for outer in around[1:]:
+        plain, linked = outer.plain - best.plain, outer.linked - best.linked
+        if 2 * linked > plain:
+            break
+        if plain:
+            best = outer
+    return best
+
+
 def best_path(page: str | None) -> str:
-    """Path of the container with the highest score; the first of equals."""
-    return max(containers(page or ""), key=lambda c: c.score).path
+    """Path of the container that holds the page's main text."""
+    return best_container(containers(page or "")).path
 
 
 def text_at(page: str | None, path: str | None) -> str:
     """Text of the outermost containers at ``path``, or of the page's best container if it has none with text."""
     found = containers(page or "")
     chosen = [c for c in found if c.path == path and c.blocks and not (c.parent and under(c.parent, path))]
-    return "\n".join(block for c in chosen or [max(found, key=lambda c: c.score)] for block in c.blocks)
+    return "\n".join(block for c in chosen or [best_container(found)] for block in c.blocks)
 
 
 def under(node: _Element | None, path: str) -> bool:

@@ -125,6 +125,19 @@ def test_page_texts(spark):
     assert sorted(got) == sorted(["T & u\nOne two three\nfour", "short", "", "plain < text", "cut"])
 
 
+def page_text(page):
+    return html_text.text_at(page, html_text.best_path(page))
+
+
+def test_page_text_around_the_densest_container():
+    body, menu = "word " * 200, "<div><a href='/'>Home</a> <a href='/x'>Other</a></div>"
+    parts = f"<h1>Title</h1><p>Lead</p><div class='a'>First</div><div class='b'><p>{body}</p></div>"
+    whole = f"Title\nLead\nFirst\n{body.strip()}"
+    assert page_text(f"<body>{menu}<article>{parts}</article></body>") == whole
+    assert page_text(f"<body>{menu}<main><div>{parts}</div></main></body>") == whole
+    assert page_text(f"<body>{menu}<div id='c'>{parts}</div></body>") == whole
+
+
 @pytest.mark.parametrize("length, least", [(3000, 45), (400, 48)])
 def test_language_model_prefers_text_in_order(spark, length, least):
     """Held-out texts of a made-up language, in which each word has few followers, against their words shuffled.
