@@ -41,6 +41,12 @@ MARKS = frozenset("ad ads advert advertisement advertising banner breadcrumb bre
                   "consent disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination "
                   "popup promo promoted related reply replies share sharing sidebar social sponsor sponsored subscribe "
                   "toolbar widget".split())
+#: Words that turn a mark after them into a statement about the layout, as in "with-sidebar".
+MODIFIERS = frozenset("with without has no".split())
+#: Words after "related" that make it a topic of the text.
+TOPICS = frozenset("work works research literature".split())
+#: Share of a page's text from which an element around it is not boilerplate, whatever its name.
+MOST = 0.8
 #: Elements that say themselves that they hold the main text.
 MAIN = ("article", "main")
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)",
@@ -50,31 +56,49 @@ ATTRIBUTE = re.compile(r"\b(class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]
 PARENT_SHARE = 0.7
 
 
+def is_mark(name: str) -> bool:
+    """Whether a class or id names boilerplate."""
+    words = [word for word in re.split(r"[^a-z]+", name.lower()) if word]
+    return any(word in MARKS and before not in MODIFIERS and not (word == "related" and after in TOPICS)
+               for before, word, after in zip(["", *words], words, [*words[1:], ""]))
+
+
 class _Element:
-    __slots__ = ("tag", "path", "skip", "link", "container", "score", "parent", "blocks", "plain", "linked")
+    __slots__ = ("tag", "path", "skip", "link", "container", "score", "parent", "blocks", "plain", "linked",
+                 "never", "mark", "inside", "main")
 
-    def __init__(self, tag: str, parent: _Element | None, names: list[str]) -> None:
+    def __init__(self, tag: str, parent: _Element | None, names: list[str], kept: bool = False) -> None:
         self.tag, self.parent, self.score, self.blocks = tag, parent, 0.0, []
         self.plain = self.linked = 0  # letters outside and inside links
         step = ".".join([tag, *sorted(re.sub(r"\d+", "#", name) for name in names)])
         self.path = f"{parent.path}/{step}" if parent and tag in CONTAINERS else parent.path if parent else ""
-        marked = tag not in ("body", "html", "article", "main") and any(
-            word in MARKS for name in names for word in re.split(r"[^a-z]+", name.lower()))
-        self.skip = bool(parent and parent.skip) or tag in BOILERPLATE or marked
+        marked = tag == "form" or tag not in ("body", "html", "article", "main") and any(map(is_mark, names))
+        self.never = bool(parent and parent.never) or tag in BOILERPLATE and tag != "form"
+        self.mark = self if marked and not kept else parent.mark if parent else None
+        self.inside, self.main = 0, False  # of a marked element: letters outside links, and whether an article is in it
+        self.skip = self.never or self.mark is not None
         self.link = tag == "a" or bool(parent and parent.link)
         self.container = self if tag in CONTAINERS or not parent else parent.container
 
 
-def containers(page: str) -> list[_Element]:
+def containers(page: str, kept: frozenset[int] = frozenset()) -> list[_Element]:
     """The containers of a page with scores and blocks of text, in page order.
 
-    A container's blocks are those of everything inside it; white space in a block is one space.
+    A container's blocks are those of everything inside it; white space in a block is one space. Marked elements and
+    forms are left out, but not those that begin at a place in ``kept``. If the page has no article outside of them,
+    those around an article or most of the text are kept.
     """
     top = node = _Element("", None, [])
     found, pieces, letters, linked, position = [top], [], 0, 0, 0
+    marks, free, article = {}, 0, False  # marked elements by place; letters and an article outside of them
 
     def text(raw: str) -> None:
-        nonlocal letters, linked
+        nonlocal letters, linked, free
+        if raw and not node.never and not node.link:
+            if node.mark:
+                node.mark.inside += len(raw.strip())
+            else:
+                free += len(raw.strip())
         if raw and not node.skip:
             pieces.append(raw)
             letters += 0 if node.link else len(raw)
@@ -120,11 +144,28 @@ def containers(page: str) -> list[_Element]:
             while tag not in INLINE and node.tag in INLINE or node.tag == tag and tag in SELF_CLOSING or (
                     node.tag == "p" and tag not in INLINE):
                 node = node.parent
-            node = _Element(tag, node, [n for a in ATTRIBUTE.finditer(token[3]) for n in (a[2] or a[3] or a[4] or "").split()])
+            node = _Element(tag, node, [n for a in ATTRIBUTE.finditer(token[3]) for n in (a[2] or a[3] or a[4] or "").split()],
+                            token.start() in kept)
+            if node.mark is node:
+                marks[token.start()] = node
+            if tag in MAIN and not node.never:
+                if node.mark:
+                    node.mark.main = True
+                else:
+                    article = True
             if node.container is node:
                 found.append(node)
     text(page[position:])
     end_block()
+    if marks and not article and not kept:
+        for mark in reversed(marks.values()):
+            if outer := mark.parent.mark:
+                outer.inside += mark.inside
+                outer.main |= mark.main
+            else:
+                free += mark.inside
+        if kept := frozenset(at for at, m in marks.items() if not m.never and (m.main or m.inside > MOST * free)):
+            return containers(page, kept)
     return found
 
 

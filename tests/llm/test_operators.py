@@ -138,6 +138,17 @@ def test_page_text_around_the_densest_container():
     assert page_text(f"<body>{menu}<div id='c'>{parts}</div></body>") == whole
 
 
+def test_page_text_inside_marked_elements():
+    body = "word " * 50
+    text, ad = body.strip(), "<div class='ad'>Buy</div>"
+    for start, end in (("<div id='content' class='with-sidebar'>", "</div>"), ("<div class='no-sidebar'>", "</div>"),
+                       ("<form action='/'>", "</form>"), ("<div class='sidebar-page'>", "</div>")):
+        assert page_text(f"<body>{start}<article><p>{body}</p></article>{ad}{end}</body>") == text
+        assert page_text(f"<body>{start}<div><p>{body}</p></div>{ad}{end}</body>") == text
+    section = "<section class='related-work'><p>Others</p></section><div class='related'>More</div>"
+    assert page_text(f"<article><p>{body}</p>{section}</article>") == f"{text}\nOthers"
+
+
 @pytest.mark.parametrize("length, least", [(3000, 45), (400, 48)])
 def test_language_model_prefers_text_in_order(spark, length, least):
     """Held-out texts of a made-up language, in which each word has few followers, against their words shuffled.
