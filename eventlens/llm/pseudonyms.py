@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in text.
 
-Card numbers, phone numbers, network addresses, mail addresses, access tokens
-and dates are found by pattern, validated (check digits, ranges, calendar) and
+Card numbers, account numbers (IBAN), identity numbers, phone numbers, network
+addresses, mail addresses, access tokens and dates are found by pattern, validated (check digits, ranges, calendar) and
 replaced by a keyed permutation of themselves within their own format: digits
 stay digits, separators stay where they were, a card number keeps a valid
 check digit and a date stays a date. The permutation is a Feistel network, so
@@ -29,6 +29,16 @@ ROUNDS = 8
 HEX, DIGITS, LETTERS = "0123456789abcdef", "0123456789", "0123456789abcdefghijklmnopqrstuvwxyz"
 #: First and last day that dates are permuted in: 73,049 days, 17 times 4,297.
 FIRST_DAY, DAY_RADICES = "1900-01-01", (17, 4297)
+#: Most steps until a date is one of its kind again; each step ends the search in three of five cases.
+WALK = 64
+#: Length of account numbers by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC"}
+_ACCOUNTS = "|".join(f"(?:{'|'.join(names.split())})[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{{n // 4 - 1}}}" + (
+    f" ?[0-9A-Z]{{{n % 4}}}" if n % 4 else "") for n, names in ACCOUNT_LENGTHS.items())
 
 #: What is looked for, in this order where patterns could overlap.
 PATTERNS = {
@@ -36,8 +46,13 @@ PATTERNS = {
     "token": r"(?<![0-9A-Za-z])(?=[a-fA-F]{0,64}[0-9])(?=[0-9]{0,64}[a-fA-F])[0-9a-fA-F]{32,128}(?![0-9A-Za-z])",
     "address": r"(?<![0-9.])[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}(?!\.?[0-9])",
     "date": r"(?<![0-9\-/.])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[/.][0-9]{2}[/.][0-9]{4})(?![0-9]|[\-/.][0-9])",
-    "phone": r"(?:\+[0-9]{1,3}[ .\-]?)(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .\-]?[0-9]{2,4}){2,3}(?![0-9])"
-             r"|(?<![0-9+(\-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .\-])[0-9]{3}[ .\-][0-9]{4}(?![0-9])",
+    "account": rf"(?<![0-9A-Za-z])(?:{_ACCOUNTS})(?![0-9A-Za-z])",
+    "identity": r"(?<![0-9]|[0-9]-)[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])",
+    # With country code; ten digits, also after a 1; nine or more that begin with 0.
+    "phone": r"\+(?=(?:[ .\-()]{0,2}[0-9]){7})[0-9]{1,3}[ .\-]?(?:\([0-9]{1,4}\)[ .\-]?)?[0-9]{1,4}(?:[ .\-]?[0-9]{2,4}){1,5}(?![0-9])"
+             r"|(?<![0-9+(\-])(?:1[ .\-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .\-])[0-9]{3}[ .\-][0-9]{4}(?![0-9])"
+             r"|(?<![0-9+(\-./:])(?=\(?0(?:[ .\-/)]{0,2}[0-9]){8})(?:\(0[0-9]{1,4}\) ?|0[0-9]{1,4}[ .\-/])"
+             r"(?:[0-9]{5,8}|[0-9]{2,4}(?:[ .\-][0-9]{2,4}){1,3})(?![0-9])",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ \-][0-9]{4}){3}|[0-9]{4}[ \-][0-9]{6}[ \-][0-9]{5})(?![0-9])",
 }
 ANY_PATTERN = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -101,12 +116,28 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """A country code after a plus sign stays; the number is permuted."""
-    code = F.regexp_extract(value, r"^(\+(?:[0-9]{1,3}(?=[^0-9])|[0-9])|)", 1)
+    """A country code after a plus sign, a 1 of its own and a first 0 stay; the number is permuted."""
+    code = F.regexp_extract(value, r"^(\+(?:[0-9]{1,3}(?=[^0-9])|[0-9])|1(?=[ .\-])|\(?0|)", 1)
     number = F.substring(value, F.length(code) + 1, F.length(value))
     return F.concat(code, _refilled(number, "0-9", permute_string(_only(number, "0-9"), DIGITS, key)))
 
 
+def _remainder(characters: Column) -> Column:
+    """Remainder by 97 of the number that digits and letters (A is 10) write one after the other."""
+    return F.aggregate(F.split(characters, ""), F.lit(0), lambda acc, c: F.pmod(
+        acc * F.when(c.rlike("[A-Z]"), 100).otherwise(10) + F.position(c, F.lit(LETTERS.upper())) - 1, F.lit(97)).cast("int"))
+
+
+def _account(value: Column, key: str) -> Column:
+    """Country and letters stay, digits are permuted, and the check digits are those of the new number."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    country, body = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain))
+    new = _refilled(body, "0-9", permute_string(_only(body, "0-9"), DIGITS, key))
+    whole = _let(new, lambda b: F.concat(country, F.lpad((F.lit(98) - _remainder(F.concat(b, country, F.lit(
+        "00")))).cast("string"), 2, "0"), b))
+    return F.when(_remainder(F.concat(body, F.substring(plain, 1, 4))) == 1, _refilled(value, "0-9A-Z", whole))
+
+
 def _address(value: Column, key: str) -> Column:
     """Four numbers up to 255, permuted as one of 32 bits."""
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("int"))
@@ -119,17 +150,26 @@ def _address(value: Column, key: str) -> Column:
 def _date(value: Column, key: str) -> Column:
     """A day of the calendar from ``FIRST_DAY`` on, moved within the same span."""
     first, (high, low) = F.lit(FIRST_DAY).cast("date"), DAY_RADICES
-    moved = []
-    for shape, layout in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d/", "dd/MM/yyyy"), (r"^\d\d\.", "dd.MM.yyyy")):
-        day = F.when(value.rlike(shape), F.datediff(F.try_to_timestamp(value, F.lit(layout)).cast("date"), first))
+
+    def step(acc: Column, n: Column) -> Column:
+        a = F.pmod(acc["a"] + _noise(_digest(key, n, acc["b"]), F.lit(0)), F.lit(high)).cast("int")
+        return _let(a, lambda x: F.struct(x.alias("a"), F.pmod(acc["b"] + _noise(_digest(key, -n, x), F.lit(0)), F.lit(
+            low)).cast("int").alias("b")))
+
+    def permuted(day: Column) -> Column:
         start = F.struct(F.floor(day / low).cast("int").alias("a"), F.pmod(day, F.lit(low)).cast("int").alias("b"))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda acc: acc["a"] * low + acc["b"])
 
-        def step(acc: Column, n: Column) -> Column:
-            a = F.pmod(acc["a"] + _noise(_digest(key, n, acc["b"]), F.lit(0)), F.lit(high)).cast("int")
-            return _let(a, lambda x: F.struct(x.alias("a"), F.pmod(acc["b"] + _noise(_digest(key, -n, x), F.lit(0)), F.lit(
-                low)).cast("int").alias("b")))
+    def late(day: Column) -> Column:
+        return F.dayofmonth(F.date_add(first, day)) > 12
 
-        new = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda acc: acc["a"] * low + acc["b"])
+    moved = []
+    for shape, layout in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d/", "dd/MM/yyyy"), (r"^\d\d\.", "dd.MM.yyyy"),
+                          (r"^\d\d/(1[3-9]|[23])", "MM/dd/yyyy")):
+        day = F.when(value.rlike(shape), F.datediff(F.try_to_timestamp(value, F.lit(layout)).cast("date"), first))
+        new = permuted(day)
+        if layout == "MM/dd/yyyy":  # moved on until it can't be read as dd/MM/yyyy, so that it meets no date of that layout
+            new = F.aggregate(F.sequence(F.lit(2), F.lit(WALK)), new, lambda at, _: F.when(late(at), at).otherwise(permuted(at)))
         moved.append(F.when(day.between(0, high * low - 1), F.date_format(F.date_add(first, new), layout)))
     return F.coalesce(*moved)
 
@@ -148,6 +188,8 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(whole["token"], _same_case(value, permute_string(F.lower(value), HEX, key)))
             .when(whole["address"], _address(value, key))
             .when(whole["date"], _date(value, key))
+            .when(whole["account"], _account(value, key))
+            .when(whole["identity"], _refilled(value, "0-9", permute_string(_only(value, "0-9"), DIGITS, key)))
             .when(whole["phone"], _phone(value, key))
             .otherwise(_card(value, key)))
 

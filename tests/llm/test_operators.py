@@ -238,3 +238,17 @@ def test_pseudonyms(spark):
     assert (rows[2].text, rows[3].text, rows[4].text) == (None, "", "no 12")
     codes = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("c"))
     assert codes.select(pseudonyms.permute_string(F.col("c"), pseudonyms.DIGITS, "k")).distinct().count() == 1000
+
+
+def test_pseudonyms_of_further_formats(spark):
+    """All numbers are made up or public examples."""
+    texts = ["12/31/2024", "+33 6 12 34 56 78", "1-800-555-0199", "020 7946 0958", "+49 30 12 34 56 78", "123-45-6789",
+             "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "GB83 WEST 1234 5698 7654 32"]
+    new = {r.doc_id: r.text for r in pseudonyms.pseudonymise(documents(spark, [f"see {t} now" for t in texts]), "key").collect()}
+    for k, old in enumerate(texts[:-1]):
+        assert new[k] != f"see {old} now" and re.sub("[0-9]", "0", new[k]) == re.sub("[0-9]", "0", f"see {old} now")
+    assert new[8] == f"see {texts[8]} now"  # wrong check digits
+    assert new[4][-9:-4] != "56 78" and int(new[0][7:9]) > 12
+    for k in (6, 7):
+        plain = new[k][4:-4].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
