@@ -134,7 +134,7 @@ class Suffixes:
     def sort(self, starts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Order of the suffixes at ``starts`` within their groups, and the longest extension each shares with another."""
         n = len(starts)
-        rooms = self.ends - starts
+        rooms = np.minimum(self.ends - starts, LENGTH)  # nothing further on matters to strings of that length
         order = np.argsort(groups, kind="stable")
         padded = np.append(self.data, np.uint8(0))
         width = 1
@@ -181,13 +181,27 @@ def repeated_windows(bodies: list[bytes], keys: np.ndarray) -> list[np.ndarray]:
     body = np.repeat(np.arange(len(bodies)), np.diff(bounds))
     anchors = np.flatnonzero((grams & ~PLACE == keys[body[:len(grams)]]) & (np.arange(len(grams)) + GRAM <= bounds[body[:len(grams)] + 1]))
     owner = body[anchors]
-    _, right = Suffixes(data, bounds[owner + 1]).sort(anchors, keys[owner])
+    # Where all that a string around an anchor can hold occurs again, as in long runs of one character, every such string
+    # is a candidate, and one of these anchors stands for the others.
+    begin, end = anchors + GRAM - LENGTH, anchors + LENGTH
+    inner = np.flatnonzero((begin >= bounds[owner]) & (end <= bounds[owner + 1]))
+    _, one, which, times = np.unique(hasher(begin[inner], end[inner]), return_index=True, return_inverse=True, return_counts=True)
+    left, right = np.zeros((2, len(anchors)), np.int64)
+    alone = np.ones(len(anchors), bool)
+    alone[inner] = False
+    alone[inner[one]] = True
+    some, theirs = anchors[alone], owner[alone]
+    _, right[alone] = Suffixes(data, bounds[theirs + 1]).sort(some, keys[theirs])
     # The same from the right end: what is left of an anchor, read backwards.
     n = len(data)
-    _, left = Suffixes(data[::-1].copy(), n - bounds[owner]).sort(n - anchors, keys[owner])
-    low = np.maximum(anchors - left, anchors + GRAM - LENGTH)
-    size = np.maximum(np.minimum(anchors + right - LENGTH, anchors) - low + 1, 0)
-    starts = np.unique(np.arange(size.sum()) + np.repeat(low - (np.cumsum(size) - size), size))
+    _, left[alone] = Suffixes(data[::-1].copy(), n - bounds[theirs]).sort(n - some, keys[theirs])
+    again = inner[times[which] > 1]
+    left[again] = right[again] = LENGTH
+    low = np.maximum(anchors - left, begin)
+    high = np.minimum(anchors + right - LENGTH, anchors) + 1
+    some = low < high
+    # Candidates from low to high, merged: where more ranges have begun than ended.
+    starts = np.flatnonzero(np.cumsum(np.bincount(low[some], minlength=n + 1) - np.bincount(high[some], minlength=n + 1)) > 0)
     first = hasher(starts, starts + LENGTH)
     second = StretchHasher(data, seed=1)(starts, starts + LENGTH)
     order = np.lexsort((second, first))

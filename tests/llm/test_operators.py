@@ -6,7 +6,9 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +97,16 @@ def test_repeated_passages(spark):
     assert got == want
 
 
+def test_long_run_of_one_character_needs_little_memory():
+    body = b"x" * 200_000
+    key = suffix_dedup.window_keys(np.frombuffer(body, np.uint8))[0][:1]
+    tracemalloc.start()
+    found, = suffix_dedup.repeated_windows([body], key)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(found, np.arange(len(body) - suffix_dedup.LENGTH + 1)) and peak < 200e6
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_encoding_equals_the_public_library(spark, name):
     import tiktoken
