@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from eventlens.llm.text_blocks import StretchHasher, kept_by_worker
+from eventlens.llm.text_blocks import StretchHasher, kept_by_worker, text_runs
 
 #: How texts are cut before merging, as published with the rank files; ``piece_starts`` follows it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -252,19 +252,6 @@ def _ranks_text(ranks_path: str) -> str:
         return file.read()
 
 
-def _runs(column, most: int = 1 << 20) -> Iterator[list[str]]:
-    """Consecutive texts of an Arrow column, about ``most`` characters together; missing ones are empty."""
-    run, size = [], 0
-    for text in column:
-        run.append(text.as_py() or "")
-        size += len(run[-1])
-        if size >= most:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
-
-
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with ``ids_col`` (array of int) added, or replaced, by the token ids of ``text_col``."""
     lines = docs.sparkSession.sparkContext.broadcast(_ranks_text(ranks_path))
@@ -275,7 +262,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_c
         encoder = kept_by_worker(f"encoder {ranks_path}", lambda: BatchEncoder(parse_ranks(lines.value.split("\n"))))
         for batch in batches:
             first = 0
-            for run in _runs(batch.column(text_col)):
+            for run in text_runs(batch.column(text_col)):
                 ids, bounds = encoder.encode(run)
                 rows = batch.slice(first, len(run))
                 first += len(run)

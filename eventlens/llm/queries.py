@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import (byte_bpe, exact_dedup, html_text, jaccard_join, lm_scoring, mixing, pseudonyms, quality,
-                           sharding, suffix_dedup)
+                           sharding, suffix_dedup, token_alignment)
 from eventlens.llm.storage import materialise
 from eventlens.sources.tables import read_table
 
@@ -86,3 +86,13 @@ def private_data_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with personal data replaced by pseudonyms under the key in PSEUDONYM_KEY."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", TRIAL_KEY))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how the tokens of the byte-level and of the piece vocabulary line up."""
+    files = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_documents(
+        read_table(spark, folder, "documents").select("doc_id", "text"), os.path.join(files, "byte_bpe_50k.json"),
+        os.path.join(files, "piece_bpe_32k.model"),
+        of_groups=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))).withColumnRenamed(
+        "groups", "groups_sha256")

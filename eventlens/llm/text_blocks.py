@@ -86,6 +86,20 @@ def byte_blocks(column, most: int = 1 << 21) -> Iterator[tuple[int, np.ndarray,
         first = last
 
 
+def text_runs(column, most: int = 1 << 20) -> Iterator[list[str]]:
+    """Consecutive texts of an Arrow column, about ``most`` characters together; missing ones are empty."""
+    run, size = [], 0
+    for first in range(0, len(column), 64):
+        for text in column.slice(first, 64).to_pylist():
+            run.append(text or "")
+            size += len(run[-1])
+            if size >= most:
+                yield run
+                run, size = [], 0
+    if run:
+        yield run
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and rows of all words, runs of bytes other than ASCII white space within one text."""
     inside = np.ones(256, bool)
