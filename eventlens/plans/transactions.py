@@ -34,37 +34,48 @@ JSON_TOKEN = (r'''(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'|[A
 #: A JSON number with a fraction or an exponent; and a sign that a payload may hold one outside a string.
 DECIMAL_TOKEN = r"\A-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+\-]?[0-9]+)?\z"
 BARE_DECIMAL = r"[:,\[]\s*-?[0-9]+[.eE]"
+#: The same for numbers that the parser would write with an exponent or with other digits, zeros at the end aside.
+CHANGED_DECIMAL = r"[:,\[]\s*-?(?:[0-9]{8,}[.eE]|0\.00|[0-9]+\.[0-9]{7,}|[0-9]+(?:\.[0-9]+)?[eE])"
 
 
-def payload_map(col: Column) -> Column:
+def _parse_object(json: Column) -> Column:
+    """The fields of ``json`` as map<string,string> if it is one object and nothing else."""
+    # The parser ignores what follows a complete value. Read as an item of a list with a known
+    # last item, the payload is followed by exactly that item only if it is one value.
+    items = F.from_json(F.concat(F.lit("["), json, F.lit(f',{{"{END}":""}}]')), "array<map<string,string>>", JSON_OPTIONS)
+    whole = F.filter(F.array(items), lambda i: (F.size(i) == 2) & F.map_contains_key(i[1], END))
+    # Parsing keeps repeated keys side by side; building the map anew applies the policy.
+    return F.map_from_entries(F.map_entries(F.get(F.get(whole, F.lit(0)), F.lit(0))))
+
+
+def _quote_decimals(payload: Column, where: str, mark: str = "") -> Column:
+    """``payload`` with its bare decimals as strings, with ``mark`` at both ends, if it has the sign ``where`` of one."""
+    quoted = F.transform(F.regexp_extract_all(payload, F.lit(JSON_TOKEN), F.lit(0)), lambda t: F.when(
+        t.rlike(DECIMAL_TOKEN), F.concat(F.lit(f'"{mark}'), t, F.lit(f'{mark}"'))).otherwise(t))
+    return F.when(payload.rlike(where), F.array_join(quoted, "")).otherwise(payload)
+
+
+def payload_map(payload: Column) -> Column:
     """The top-level fields of a JSON object as map<string,string>; NULL if not an object.
 
     Strings lose their quotes; numbers, booleans and nested values keep their
     JSON text; JSON null becomes NULL. Needs ``mapKeyDedupPolicy=LAST_WIN``
     (see :func:`eventlens.session.last_key_wins`) when keys repeat.
     """
-    # The parser ignores what follows a complete value. Read as an item of a list with a known
-    # last item, the payload is followed by exactly that item only if it is one value.
-    items = F.from_json(F.concat(F.lit("["), _keep_decimals(col), F.lit(f',{{"{END}":""}}]')),
-                        "array<map<string,string>>", JSON_OPTIONS)
-    whole = F.filter(F.array(items), lambda i: (F.size(i) == 2) & F.map_contains_key(i[1], END))
-    # Parsing keeps repeated keys side by side; building the map anew applies the policy.
-    fields = F.map_from_entries(F.map_entries(F.get(F.get(whole, F.lit(0)), F.lit(0))))
-    return F.when(col.rlike(BARE_DECIMAL), F.transform_values(
-        fields, lambda _, v: F.regexp_replace(v, f'"?{MARK}([^{MARK}"]*){MARK}"?', "$1"))).otherwise(fields)
+    # The parser would rewrite 1.50 as 1.5, so decimals go through it as marked strings.
+    return F.transform_values(_parse_object(_quote_decimals(payload, BARE_DECIMAL, MARK)), lambda _, v: F.when(
+        F.contains(v, F.lit(MARK)), F.regexp_replace(v, f'"?{MARK}([^{MARK}"]*){MARK}"?', "$1")).otherwise(v))
 
 
-def _keep_decimals(payload: Column) -> Column:
-    """``payload`` with bare decimals as marked strings, since the parser would rewrite 1.50 as 1.5."""
-    marked = F.transform(F.regexp_extract_all(payload, F.lit(JSON_TOKEN), F.lit(0)), lambda t: F.when(
-        t.rlike(DECIMAL_TOKEN), F.concat(F.lit(f'"{MARK}'), t, F.lit(f'{MARK}"'))).otherwise(t))
-    return F.when(payload.rlike(BARE_DECIMAL), F.array_join(marked, "")).otherwise(payload)
+def payload_values(payload: Column) -> Column:
+    """Like :func:`payload_map`, for readers of values only: a bare 1.50 may read 1.5, which saves most of the work."""
+    return _parse_object(_quote_decimals(payload, CHANGED_DECIMAL))
 
 
 def parse_txn_json(raw: DataFrame) -> DataFrame:
     """Parse messages; keep objects that have keys userId and amount; give each a reject reason or NULL."""
     m = F.col("_m")
-    parsed = compute_once(raw.select("ingest_id", "received_at", "payload"), "_m", payload_map(F.col("payload")))
+    parsed = compute_once(raw.select("ingest_id", "received_at", "payload"), "_m", payload_values(F.col("payload")))
     kept = parsed.filter(m.isNotNull() & F.map_contains_key(m, "userId") & F.map_contains_key(m, "amount"))
 
     def field(name: str) -> Column:
@@ -192,6 +203,11 @@ def write_summary_and_frequent(summary: DataFrame, summary_path: str, frequent_p
         kept.unpersist()
 
 
+def event_millis() -> Column:
+    """The time stamp of a transaction, or NULL where no calendar has such a time."""
+    return F.when(epoch_millis_in_range(F.col("occurred_time_stamp")), F.col("occurred_time_stamp"))
+
+
 def classify_late_messages(txns: DataFrame, grace_ms: int = 5000) -> DataFrame:
     """Transactions with the event-time watermark they met on arrival and ``dropped`` past the grace period.
 
@@ -200,10 +216,10 @@ def classify_late_messages(txns: DataFrame, grace_ms: int = 5000) -> DataFrame:
     is dropped when its minute's end minus 1 ms plus ``grace_ms`` is at or
     below it.
     """
-    timed = txns.withColumn("_event", F.timestamp_millis("occurred_time_stamp"))
+    timed = txns.withColumn("_event", F.timestamp_millis(event_millis()))
     marked = with_watermark(timed, "_event", ["received_at", "ingest_id"], "received_at", 0, extra_ms=0)
-    close_ms = minute_of_millis(F.col("occurred_time_stamp")) + 60_000 - 1 + grace_ms
-    dropped = F.col("watermark").isNotNull() & (close_ms <= F.unix_millis("watermark"))
+    close_ms = minute_of_millis(event_millis()) + 60_000 - 1 + grace_ms
+    dropped = F.coalesce(close_ms <= F.unix_millis("watermark"), F.lit(False))
     return marked.drop("_event").withColumn("dropped", dropped)
 
 
@@ -434,10 +450,10 @@ def txn_amount_quantiles(txns: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def txn_daily_user_balance(deduped: DataFrame) -> DataFrame:
     """Per user and UTC day: count, net amount and the balance after the day's last transaction."""
-    day = F.to_date(F.timestamp_millis("occurred_time_stamp"))
+    day = F.to_date(F.timestamp_millis(event_millis()))
     last = F.max(F.struct(F.col("occurred_time_stamp").alias("t"), (-F.col("ingest_id")).alias("i"),
                           F.col("balance").alias("b")))
-    return (deduped.filter(F.col("occurred_time_stamp") > 0)
+    return (deduped.filter(event_millis() > 0)
             .groupBy("user_id", day.alias("day"))
             .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast(SUM_MONEY).alias("net_amount"),
                  last.alias("_l"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.plans.transactions import (QUARANTINE_COLUMNS, TXN_COLUMNS, classify_late_messages, finish_summary,
+from eventlens.plans.transactions import (QUARANTINE_COLUMNS, TXN_COLUMNS, classify_late_messages, event_millis, finish_summary,
                                           minute_of_millis, parse_txn_json, summary_aggregates,
                                           txn_frequent_activity)
 from eventlens.session import last_key_wins, use_utc
@@ -53,14 +53,15 @@ def process_txn_batch(batch: DataFrame, batch_id: int, output_dir: str, grace_ms
         txns = parsed.filter(F.col("reason").isNull()).select(*TXN_COLUMNS)
         marked = classify_late_messages(txns, grace_ms)
         if carried_ms is not None:
-            close_ms = minute_of_millis(F.col("occurred_time_stamp")) + 60_000 - 1 + grace_ms
-            marked = marked.withColumn("dropped", F.col("dropped") | (close_ms <= carried_ms))
+            close_ms = minute_of_millis(event_millis()) + 60_000 - 1 + grace_ms
+            marked = marked.withColumn("dropped", F.col("dropped") | F.coalesce(close_ms <= carried_ms, F.lit(False)))
         marked = marked.persist()
         write_batch(marked.filter("dropped").select(*TXN_COLUMNS), out["late"], batch_id)
-        batch_max = marked.agg(F.max("occurred_time_stamp")).first()[0]
+        batch_max = marked.agg(F.max(event_millis())).first()[0]
         known = [v for v in (carried_ms, batch_max) if v is not None]
         new_max = max(known) if known else None
-        kept = marked.filter(~F.col("dropped")).withColumn("_w", minute_of_millis(F.col("occurred_time_stamp")))
+        kept = marked.filter(~F.col("dropped") & event_millis().isNotNull()).withColumn(
+            "_w", minute_of_millis(event_millis()))
         fresh = kept.groupBy(*KEYS).agg(*summary_aggregates())
         touched = fresh.select(*KEYS).distinct()
         merged = _merge(read_partials(spark, out["state"], prev_id, PARTIAL_SCHEMA).unionByName(fresh)).persist()
