@@ -31,3 +31,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not checkpoint_dir(spark):
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
     return checkpoint_dir(spark)
+
+
+def use_rocksdb_state(spark: SparkSession) -> SparkSession:
+    """Keep the state of streams in RocksDB, which holds more than fits in memory and stores changes only."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return spark
