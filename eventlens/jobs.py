@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.plans import activity, catalog, timers, deposits, joins, logs, profiles, shop, text, transactions, user_products, windows
+from eventlens.plans import activity, catalog, timers, deposits, joins, logs, profiles, shop, text, transactions, user_products, visits, windows
 from eventlens.session import last_key_wins, use_utc
 from eventlens.sources.tables import read_table
 
@@ -517,3 +517,24 @@ def keyed_deadline(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_idle_flush(spark: SparkSession, folder: str) -> DataFrame:
     return timers.window_idle_flush(_events(spark, folder))
+
+
+# ---------------------------------------------------------------- reports
+
+def log_latency_report(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return logs.log_latency_report(read_table(spark, folder, "log_lines"))
+
+
+def deposit_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return deposits.deposit_ledger(read_table(spark, folder, "deposit_batches"))
+
+
+def visit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Final rows of the visit stream (see :func:`eventlens.streaming.event_time.visits`), computed in batch."""
+    return visits.visit_report(_events(spark, folder))
+
+
+def order_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Final rows of the attribution stream (see :func:`eventlens.streaming.event_time.attributed_orders`), in batch."""
+    return visits.order_attribution(_events(spark, folder))

@@ -28,6 +28,10 @@ SIX_FIELDS = r"\A[^,]*,[^,]*,[^,]*,[^,]*,[^,]*,(?s:.*)[^,]"
 SIX_FIELDS_EPOCH = r"\A[^,]*,(-?[0-9]+),[^,]*,[^,]*,[^,]*,(?s:.*)[^,]"
 
 
+#: A request's cost in milliseconds, the seventh field.
+COST_TEXT = r"\A[0-9]{1,18}\z"
+
+
 def _reason(epoch: Column) -> Column:
     line = F.col("line")
     return (F.when(line.isNull() | (line == ""), F.lit("empty"))
@@ -60,6 +64,7 @@ def parse_log_lines(raw: DataFrame) -> DataFrame:
         F.get("_f", 3).alias("service_ip"),
         F.get("_f", 4).alias("method"),
         F.get("_f", 5).alias("return_code"),
+        F.when(F.get("_f", 6).rlike(COST_TEXT), F.get("_f", 6).try_cast("bigint")).alias("cost_ms"),
     )
 
 
@@ -320,6 +325,30 @@ def failed_order_calls(rows: DataFrame) -> DataFrame:
         "line_id", "ts", "service", "method", "return_code")
 
 
+def log_latency_report(raw: DataFrame) -> DataFrame:
+    """Request cost per service, method and UTC hour; requests without a cost count as requests only.
+
+    Percentiles are exact. They come from the number of requests per cost, so a busy method is counted map-side and
+    only its distinct costs meet in one task.
+    """
+    keys = ["hour_start", "service", "method"]
+    costs = parse_log_lines(raw).filter(F.col("reason").isNull()).groupBy(
+        F.date_trunc("hour", "ts").alias("hour_start"), "service", "method", "cost_ms").agg(F.count(F.lit(1)).alias("n"))
+    timed = F.when(F.col("cost_ms").isNotNull(), F.col("n"))
+    group = Window.partitionBy(*keys)
+    reached = F.sum(timed).over(group.orderBy("cost_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = costs.withColumns({"_reached": reached, "_timed": F.sum(timed).over(group)})
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("_reached") >= percent * F.col("_timed"), F.col("cost_ms"))).alias(f"p{percent}_cost_ms")
+
+    total = F.sum(F.col("cost_ms").cast("decimal(38,0)") * F.col("n"))
+    return ranked.groupBy(*keys).agg(
+        F.sum("n").alias("requests"), F.coalesce(F.sum(timed), F.lit(0)).alias("timed_requests"),
+        (total.cast("double") / F.sum(timed)).alias("avg_cost_ms"), percentile(50), percentile(95), percentile(99),
+        F.max("cost_ms").alias("max_cost_ms"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests
 
 # Valid log rows, parsed in DuckDB SQL over a view named log_lines.
@@ -442,3 +471,17 @@ SELECT date_trunc('hour', make_timestamp(sec * 1000000)) AS hour_start, service,
        AS error_rate
 FROM log_rows GROUP BY 1, 2
 """
+
+LATENCY_REPORT_SQL = """
+WITH timed AS (
+  SELECT date_trunc('hour', make_timestamp(CAST(f[2] AS BIGINT) * 1000000)) AS hour_start, f[3] AS service, f[5] AS method,
+         CASE WHEN regexp_full_match(f[7], '[0-9]{1,18}') THEN CAST(f[7] AS BIGINT) END AS cost
+  FROM (SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM log_lines)
+  WHERE len(f) >= 6 AND regexp_full_match(f[2], '-?[0-9]{1,12}')
+    AND CAST(f[2] AS BIGINT) BETWEEN -62135596800 AND 253402300799
+)
+SELECT hour_start, service, method, count(*) AS requests, count(cost) AS timed_requests, avg(cost) AS avg_cost_ms,
+       quantile_disc(cost, 0.5) AS p50_cost_ms, quantile_disc(cost, 0.95) AS p95_cost_ms,
+       quantile_disc(cost, 0.99) AS p99_cost_ms, max(cost) AS max_cost_ms
+FROM timed GROUP BY ALL
+"""

@@ -98,3 +98,25 @@ def visits(events: DataFrame, gap_seconds: int = 5, delay_ms: int = 3000) -> Dat
         F.collect_set(F.when(is_order, F.col("product_name"))).alias("_ordered")).select(
         "user_id", F.col("s.start").alias("visit_start"), "visit_end", "browse_count", "order_count", "total_amount",
         F.sort_array(F.array_except("_browsed", "_ordered")).alias("abandoned_products"))
+
+
+def attributed_orders(events: DataFrame, within_ms: int = 2000, delay_ms: int = 3000) -> DataFrame:
+    """Each order with the latest browse of the same user and product up to ``within_ms`` before it, or none.
+
+    An order comes out once no such browse can arrive any more.
+    """
+    orders = events.filter((F.col("stream") == "order") & ~is_late(delay_ms)).select(
+        F.col("seq").alias("order_seq"), "user_id", "product_name", F.col("amount").alias("order_amount"),
+        F.col("event_ms").alias("order_ms"), F.col("event_time").alias("order_time")).withWatermark(
+        "order_time", f"{delay_ms} milliseconds")
+    browses = events.filter((F.col("stream") == "browse") & ~is_late(delay_ms)).select(
+        F.col("user_id").alias("_user"), F.col("product_name").alias("_product"), F.col("seq").alias("browse_seq"),
+        F.col("event_ms").alias("browse_ms"), F.col("event_time").alias("browse_time")).withWatermark(
+        "browse_time", f"{delay_ms} milliseconds")
+    led = (f"user_id = _user AND product_name = _product AND browse_time <= order_time "
+           f"AND browse_time >= order_time - INTERVAL {within_ms / 1000} SECONDS")
+    return orders.join(browses, F.expr(led), "left").groupBy(
+        "order_time", "order_seq", "user_id", "product_name", "order_amount", "order_ms").agg(
+        F.max(F.when(F.col("browse_seq").isNotNull(), F.struct("browse_ms", "browse_seq"))).alias("_b")).select(
+        "order_seq", "user_id", "product_name", "order_amount", F.col("_b.browse_seq").alias("browse_seq"),
+        (F.col("order_ms") - F.col("_b.browse_ms")).alias("gap_ms"))

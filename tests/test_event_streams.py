@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.plans import joins, shop, windows
+from eventlens.plans import joins, shop, visits, windows
 from eventlens.schemas import SHOP_LINES
 from eventlens.session import use_rocksdb_state, use_utc
 from eventlens.sources.tables import read_table
@@ -53,6 +53,7 @@ def test_event_time_streams_equal_batch(rocksdb, mid_dir):
     out = os.path.join(replay.work, "arrivals")
     jobs = {"windows": event_time.orders_per_window, "pairs": event_time.interval_pairs,
             "sessions": event_time.order_sessions, "visits": event_time.visits,
+            "attributed": event_time.attributed_orders,
             "late_orders": lambda events: event_time.late_events(events, "order")}
     follow = [lambda name=name, job=job: start_to_parquet(
         job(arrivals.arrived_events(spark, out)), os.path.join(replay.work, name), os.path.join(replay.work, f"{name}-state"),
@@ -75,6 +76,9 @@ def test_event_time_streams_equal_batch(rocksdb, mid_dir):
         whole = jobs[name](written).filter(end + F.expr("INTERVAL 3 SECONDS") <= F.lit(at))
         assert spark_rows(got[name]) == spark_rows(whole)
         assert got[name].count() > 100
+    assert not {*spark_rows(got["visits"])} - {*spark_rows(visits.visit_report(events).select(*got["visits"].columns))}
+    attributed, whole = spark_rows(got["attributed"]), spark_rows(visits.order_attribution(events))
+    assert len({*attributed}) == len(attributed) > 0.9 * len(whole) and not {*attributed} - {*whole}
 
 
 @pytest.mark.parametrize("name, key, processor, batch_form", [
