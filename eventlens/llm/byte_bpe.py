@@ -28,8 +28,14 @@ from eventlens.llm.text_blocks import StretchHasher, kept_by_worker, text_runs
 
 #: How texts are cut before merging, as published with the rank files; ``piece_starts`` follows it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries of a worker's tables of pieces and of transitions before they start anew.
-PIECES, TRANSITIONS = 250_000, 400_000
+#: Bytes that a worker's table of pieces may take before it starts anew.
+PIECE_BYTES = 24 << 20
+#: Transitions that a worker keeps; a quarter as many later ones come and go, and after ``ROUNDS`` times of that all start anew.
+TRANSITIONS, ROUNDS = 200_000, 50
+#: Characters that are cut and encoded together.
+BLOCK = 1 << 18
+#: Bytes that an entry of a table takes besides its text and ids.
+ENTRY = 180
 
 
 def parse_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -62,7 +68,22 @@ class Transducer:
         self._states = [start]
         self._numbers = {start: 0}
         self._steps: dict[int, int] = {}
-        self._tokens: list[tuple[int, int]] = [(0, 0)]  # per state rank and length of the token that ends there
+        self._later: dict[int, int] = {}  # transitions found after ``_steps`` was full, and the states before that
+        self._settled, self._rounds = 0, 0
+        self._tokens = array("q", [0])  # per state the rank of the token that ends there, times 65536, and its length
+
+    def _make_room(self) -> None:
+        """Keep the tables within their limits; only between two pieces, as states may lose their numbers."""
+        if not self._settled and len(self._steps) >= self.limit:
+            self._settled = len(self._states)
+        if len(self._later) * 4 >= self.limit:
+            for state in self._states[self._settled:]:
+                del self._numbers[state]
+            del self._states[self._settled:], self._tokens[self._settled:]
+            self._later.clear()
+            self._rounds += 1
+            if self._rounds > ROUNDS:
+                self._reset()
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge made ``token``; None for a single byte."""
@@ -114,23 +135,22 @@ class Transducer:
         if (number := self._numbers.get(state)) is None:
             number = self._numbers[state] = len(self._states)
             self._states.append(state)
-            self._tokens.append((self.ranks[token], len(token)))
-        self._steps[step] = number
+            self._tokens.append(self.ranks[token] << 16 | len(token))
+        (self._later if self._settled else self._steps)[step] = number
         return number
 
     def encode(self, text: bytes) -> list[int]:
-        if len(self._steps) >= self.limit:
-            self._reset()
-        state, path, steps = 0, [], self._steps
+        self._make_room()
+        state, path, steps, later = 0, [], self._steps, self._later
         for byte in text:
             step = state << 8 | byte
-            state = steps.get(step) or self._step(step)
+            state = steps.get(step) or later.get(step) or self._step(step)
             path.append(state)
         ids, at, tokens = [], len(path), self._tokens
         while at:
-            rank, size = tokens[path[at - 1]]
-            ids.append(rank)
-            at -= size
+            token = tokens[path[at - 1]]
+            ids.append(token >> 16)
+            at -= token & 65535
         ids.reverse()
         return ids
 
@@ -181,22 +201,21 @@ def piece_starts(codes: np.ndarray, offsets: np.ndarray, classes: np.ndarray) ->
 class BatchEncoder:
     """Encodes texts together: every distinct piece of a block goes through the transducer once."""
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = PIECES) -> None:
+    def __init__(self, ranks: dict[bytes, int], limit: int = PIECE_BYTES) -> None:
         self.transducer, self.limit = Transducer(ranks), limit
         self.classes = character_classes()
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}  # pieces from before ``known`` was last full
+        self.size = 0
 
     def _piece(self, piece: str) -> bytes:
         """The ids of a piece as 32-bit numbers, which take less room than a list."""
         if (ids := self.known.get(piece)) is None:
-            if len(self.known) >= self.limit:
-                self.known, self.older = {}, self.known
-            ids = self.older.get(piece)
-            if ids is None:
-                ids = array("i", self.transducer.encode(piece.encode())).tobytes()
+            ids = array("i", self.transducer.encode(piece.encode())).tobytes()
             if len(piece) <= 64:
+                if self.size >= self.limit:
+                    self.known, self.size = {}, 0
                 self.known[piece] = ids
+                self.size += len(piece) + len(ids) + ENTRY
         return ids
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -208,10 +227,12 @@ class BatchEncoder:
         codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         starts = piece_starts(codes, offsets, self.classes)
         ends = np.append(starts[1:], len(codes))
-        hashes = StretchHasher(codes)(starts, ends)
-        _, sample, group = np.unique(hashes, return_index=True, return_inverse=True)
-        check = StretchHasher(codes, seed=1)(starts, ends)
-        if (check != check[sample][group]).any():  # two pieces share a hash: take all one by one
+        _, sample, group = np.unique(StretchHasher(codes)(starts, ends), return_index=True, return_inverse=True)
+        # Pieces that share a hash must be equal: compare each with the first of its hash, letter by letter.
+        sizes, first = ends - starts, sample[group]
+        alike = bool((sizes[first] == sizes).all()) and bool((codes[
+            np.arange(len(codes)) + np.repeat(starts[first] - starts, sizes)] == codes).all())
+        if not alike:  # take all one by one
             sample = group = np.arange(len(starts))
         coded = [self._piece(joined[a:b]) for a, b in zip(starts[sample].tolist(), ends[sample].tolist())]
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
@@ -252,26 +273,46 @@ def _ranks_text(ranks_path: str) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """``docs`` with ``ids_col`` (array of int) added, or replaced, by the token ids of ``text_col``."""
+def decode_run(tokens: dict[int, bytes], ids: np.ndarray, bounds: np.ndarray, chunk: int = 8192) -> list[str]:
+    """The texts whose ids lie one after the other, each decoded as a stream of chunks."""
+    texts = []
+    for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        stream = Utf8Stream()
+        text = [stream.feed(b"".join(map(tokens.__getitem__, ids[k:min(k + chunk, last)].tolist())))
+                for k in range(first, last, chunk)]
+        texts.append("".join([*text, stream.close()]))
+    return texts
+
+
+def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "ids",
+                 decoded_col: str | None = None) -> DataFrame:
+    """``docs`` with ``ids_col`` (array of int) added, or replaced, by the token ids of ``text_col``.
+
+    ``decoded_col`` gets the text that these ids stand for, worked out in the same step.
+    """
     lines = docs.sparkSession.sparkContext.broadcast(_ranks_text(ranks_path))
 
     def encode(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         encoder = kept_by_worker(f"encoder {ranks_path}", lambda: BatchEncoder(parse_ranks(lines.value.split("\n"))))
+        tokens = {rank: token for token, rank in encoder.transducer.ranks.items()} if decoded_col else {}
         for batch in batches:
             first = 0
-            for run in text_runs(batch.column(text_col)):
+            for run in text_runs(batch.column(text_col), BLOCK):
                 ids, bounds = encoder.encode(run)
                 rows = batch.slice(first, len(run))
                 first += len(run)
-                column = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), column], [*kept, ids_col])
+                columns = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))]
+                if decoded_col:
+                    columns.append(pa.array(decode_run(tokens, ids, bounds), pa.string()))
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), *columns], [*kept, *new])
 
-    rows = docs.drop(ids_col)
-    kept = rows.columns
-    return rows.mapInArrow(encode, StructType([*rows.schema.fields, StructField(ids_col, ArrayType(IntegerType()))]))
+    fields = [StructField(ids_col, ArrayType(IntegerType()))]
+    fields += [StructField(decoded_col, StringType())] if decoded_col else []
+    new = [field.name for field in fields]
+    kept = [c for c in docs.columns if c not in new]
+    return docs.mapInArrow(encode, StructType([*(f for f in docs.schema.fields if f.name in kept), *fields]))
 
 
 def decode_ids(rows: DataFrame, ranks_path: str, ids_col: str = "ids", text_col: str = "text",
@@ -286,13 +327,9 @@ def decode_ids(rows: DataFrame, ranks_path: str, ids_col: str = "ids", text_col:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = []
-                for value in part.column(ids_col):
-                    ids = value.values.to_numpy(zero_copy_only=False).tolist() if value.is_valid else []
-                    stream = Utf8Stream()
-                    text = [stream.feed(b"".join(map(tokens.__getitem__, ids[k:k + chunk])))
-                            for k in range(0, len(ids), chunk)]
-                    texts.append("".join([*text, stream.close()]))
+                lists = part.column(ids_col).fill_null([])
+                bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
+                texts = decode_run(tokens, lists.flatten().to_numpy(zero_copy_only=False), bounds, chunk)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(texts, pa.string())],
                                                  [*kept, text_col])
 
@@ -304,8 +341,8 @@ def decode_ids(rows: DataFrame, ranks_path: str, ids_col: str = "ids", text_col:
 def encoding_digests(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document its id, number of tokens, and hashes of the ids and of the text that they decode to."""
     encoded = encode_texts(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), ranks_path,
-                           "_text", "_ids").drop("_text")
-    return decode_ids(encoded, ranks_path, "_ids", "_text").select(
+                           "_text", "_ids", decoded_col="_decoded")
+    return encoded.select(
         F.col("_id").alias(id_col), F.size("_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("_text", 256).alias("decoded_sha256"))
+        F.sha2("_decoded", 256).alias("decoded_sha256"))

@@ -264,3 +264,30 @@ def test_pseudonyms_of_further_formats(spark):
     for k in (6, 7):
         plain = new[k][4:-4].replace(" ", "")
         assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def twin_words(order):
+    """Two different words of 2 ** order letters that every polynomial modulo 2 ** 64 hashes alike."""
+    a, b = "a", "b"
+    for _ in range(order):
+        a, b = a + b, b + a
+    return a, b
+
+
+def test_encoder_tells_words_of_one_hash_apart(spark):
+    tiktoken = pytest.importorskip("tiktoken")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, encoding="ascii") as file:
+        ranks = byte_bpe.parse_ranks(file)
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = [" ".join(twin_words(10)), "plain words", " ".join(reversed(twin_words(11)))]
+    ids, bounds = byte_bpe.BatchEncoder(ranks).encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library.encode_ordinary(text) for text in texts]
+    rng = random.Random(2)
+    small = byte_bpe.BatchEncoder(ranks, limit=2000)  # tables that start anew all the time
+    small.transducer.limit = 300
+    for _ in range(40):
+        texts = ["".join(rng.choice("abtheiné 漢\n'12") for _ in range(rng.randrange(200))) for _ in range(5)]
+        ids, bounds = small.encode(texts)
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library.encode_ordinary(text) for text in texts]
+    assert small.transducer._rounds or small.transducer._settled
