@@ -27,6 +27,8 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
+from operator import eq
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -39,7 +41,7 @@ from eventlens.llm.text_blocks import kept_by_worker, text_runs
 #: Pairs of ids sent to every task, 16 bytes each.
 FREQUENT = 1 << 20
 #: Stretches that a worker keeps aligned before it starts anew.
-STRETCHES = 150_000
+STRETCHES = 400_000
 #: Steps of the merge in one piece.
 PIECE_STEPS = 1 << 16
 #: Pairs of ids that a task counts before it hands them on.
@@ -156,19 +158,22 @@ class Aligner:
         self.known: dict[str, int] = {}
         self.table = Aligned(np.zeros((0, 4), np.int64), np.zeros(0, bool), none, np.zeros(1, np.int64), [], object())
 
+    @staticmethod
+    def kept_whole(stretches: list[str], ids: list[list[int]], token_bytes: list[bytes]) -> np.ndarray:
+        """For which stretches the tokens' bytes are those of the stretch and the space before it."""
+        wanted = [f" {s}".encode() for s in stretches]
+        got = [b"".join([token_bytes[k] for k in each]) for each in ids]
+        return np.fromiter(map(eq, wanted, got), bool, len(wanted))
+
     def align(self, stretches: list[str]) -> Aligned:
         """Align stretches given without their leading space."""
-        a_ids = [found.ids for found in self.a.encode_batch([" " + s for s in stretches], add_special_tokens=False)]
+        a_ids = [found.ids for found in self.a.encode_batch_fast([" " + s for s in stretches], add_special_tokens=False)]
         b_ids = [ids or [self.space] for ids in self.b.encode(stretches, num_threads=1)]
-        valid = np.zeros(len(stretches), bool)
-        for k, s in enumerate(stretches):
-            whole = b" " + s.encode()
-            valid[k] = whole == b"".join(map(self.a_bytes.__getitem__, a_ids[k])) and (
-                whole == b"".join(map(self.b_bytes.__getitem__, b_ids[k])))
-            if not valid[k]:
-                a_ids[k] = b_ids[k] = []
-        n_a, n_b = (np.array([*map(len, ids)], np.int64) for ids in (a_ids, b_ids))
-        a, b = (np.array([k for ids in each for k in ids], np.int64) for each in (a_ids, b_ids))
+        valid = self.kept_whole(stretches, a_ids, self.a_bytes) & self.kept_whole(stretches, b_ids, self.b_bytes)
+        for k in np.flatnonzero(~valid).tolist():
+            a_ids[k] = b_ids[k] = []
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a_ids, b_ids))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
         link_a, link_b, cut_a, cut_b = merge_ends(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
         order = np.argsort(link_a, kind="stable")
         last_a, last_b = np.cumsum(n_a), np.cumsum(n_b)
