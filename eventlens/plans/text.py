@@ -7,11 +7,12 @@ Input rows are lines of files: (file_name, line_no, line). Prose lives under
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import ascii_words, split_keep_inner
-from eventlens.session import ensure_checkpoint_dir
 
 
 def notes(lines: DataFrame) -> DataFrame:
@@ -96,44 +97,15 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def word_heavy_hitters(lines: DataFrame, support: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Words with count >= support x N, with counts under-estimated by at most error x N.
-
-    Each task keeps a Misra-Gries summary of k = ceil(1 / error) counters,
-    updated batch by batch in pandas, so its memory is bounded whatever the
-    vocabulary. Summaries merge by adding counts; a word's merged count is
-    below its true count by at most N / (k + 1). Words whose estimate reaches
-    (support - error) x N are reported: all words at the support and
-    none below (support - error) x N.
+    """Words with count >= support x N, with counts over-estimated by at most error x N.
+
+    Spark's frequent-items sketch keeps a bounded number of words per task whatever the vocabulary. No word below
+    (support - error) x N is reported.
     """
-    import math
-
-    import pandas as pd
-
-    k = math.ceil(1.0 / error)
-
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            batch = pdf["word"].value_counts()
-            total += int(batch.sum())
-            counters = counters.add(batch, fill_value=0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"word": counters.index.astype(object), "n": counters.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "n": [total]})], ignore_index=True)
-
-    summaries = words(lines).mapInPandas(summarize, "word string, n bigint")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    # The total and the filter below read one materialised copy.
-    ensure_checkpoint_dir(lines.sparkSession)
-    merged = merged.checkpoint(eager=True)
-    total_row = merged.filter(F.col("word").isNull()).first()
-    total = int(total_row["n"]) if total_row and total_row["n"] is not None else 0
-    threshold = (support - error) * total
-    return merged.filter(F.col("word").isNotNull() & (F.col("n") >= threshold)).select(
-        "word", F.col("n").alias("est_count"))
+    most, tracked = math.ceil(1 / (support - error)), math.ceil(4 / error)
+    found = words(lines).agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"))
+    return found.select("n", F.explode("top").alias("t")).filter(F.col("t.count") >= support * F.col("n")).select(
+        F.col("t.item").alias("word"), F.col("t.count").alias("est_count"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests
