@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.operators.running import GLOBAL_CHUNK_SECONDS, Prefix, arrival_chunk, prefix_aggregate
 from eventlens.plans.shop import ARRIVAL, EVENT_COLUMNS, QUARANTINE_COLUMNS, parse_shop_lines
 from eventlens.session import use_utc
-from eventlens.streaming.batch_state import write_batch
+from eventlens.streaming.batches import batch_path, follow, is_written, start, write_batch
 
 REACHED = {"browses_reached": "browse", "orders_reached": "order"}
 EVENT_SCHEMA = ("seq bigint, received_at timestamp, stream string, user_id string, product_name string, amount double, "
@@ -34,47 +33,37 @@ def with_reached_times(events: DataFrame, chunk_seconds: int = GLOBAL_CHUNK_SECO
                             arrival_chunk("received_at", chunk_seconds), include_current=False)
 
 
-def _times_reached(spark: SparkSession, clock: str, batch_id: int) -> tuple | None:
-    """How far both sides had come after batch ``batch_id``; None if it was never finished."""
-    try:
-        return tuple(spark.read.parquet(os.path.join(clock, f"batch_id={batch_id}")).select(*REACHED).first())
-    except AnalysisException:
-        return None
-
-
 def process_arrivals(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     """Add one micro-batch of raw lines to ``events`` and ``quarantine``.
 
-    The row in ``clock`` is written last: a batch that has one is complete, and is not written again when Spark repeats
-    it after a stop, so that readers of ``events`` see every file once.
+    ``clock`` holds how far both sides have come. ``events`` is written last: a batch that has them is complete, and is
+    not written again when Spark repeats it after a stop, so that readers see every file once.
     """
     spark = use_utc(batch.sparkSession)
-    clock = os.path.join(output_dir, "clock")
-    if _times_reached(spark, clock, batch_id):
+    clock, out = os.path.join(output_dir, "clock"), os.path.join(output_dir, "events")
+    if is_written(spark, out, batch_id):
         return
-    before = _times_reached(spark, clock, batch_id - 1) or (None, None)
+    before = spark.read.parquet(batch_path(clock, batch_id - 1)).select(*REACHED).first() if batch_id else (None, None)
     parsed = parse_shop_lines(batch).persist()
     try:
         write_batch(parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
                     os.path.join(output_dir, "quarantine"), batch_id)
         events = parsed.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
         earlier = {name: F.lit(time).cast("timestamp") for name, time in zip(REACHED, before)}
-        write_batch(with_reached_times(events).withColumns({name: F.greatest(name, time) for name, time in earlier.items()})
-                    .select(*EVENT_COLUMNS, *REACHED), os.path.join(output_dir, "events"), batch_id)
         write_batch(events.agg(*(F.greatest(F.max(F.when(F.col("stream") == side, F.col("event_time"))), earlier[name])
                                  .alias(name) for name, side in REACHED.items())), clock, batch_id)
+        write_batch(with_reached_times(events).withColumns({name: F.greatest(name, time) for name, time in earlier.items()})
+                    .select(*EVENT_COLUMNS, *REACHED), out, batch_id)
     finally:
         parsed.unpersist()
 
 
 def start_arrivals(lines: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
     """Start the job over a stream of raw shop lines."""
-    writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda batch, batch_id: process_arrivals(batch, batch_id, output_dir))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start(lines.writeStream.foreachBatch(lambda batch, batch_id: process_arrivals(batch, batch_id, output_dir)),
+                 checkpoint_dir, available_now)
 
 
 def arrived_events(spark: SparkSession, output_dir: str) -> DataFrame:
     """The events written so far and from now on, as a stream in order of arrival batches."""
-    return spark.readStream.schema(f"{EVENT_SCHEMA}, batch_id int").parquet(os.path.join(output_dir, "events")).drop(
-        "batch_id")
+    return follow(spark, os.path.join(output_dir, "events"), EVENT_SCHEMA)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.text import ascii_words
 from eventlens.plans.shop import orders_over_100_sql, shop_line_ingest
-from eventlens.streaming.batch_state import read_latest, write_batch
+from eventlens.streaming.batches import read_latest, write_batch
 
 
 def _start(updates: DataFrame, path: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from eventlens.plans.joins import join_dynamic_threshold
 from eventlens.plans.shop import orders, shop_line_ingest
-from eventlens.streaming.batch_state import write_batch
+from eventlens.streaming.batches import write_batch
 
 
 class OrderProcessor(StatefulProcessor):

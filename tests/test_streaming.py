@@ -13,7 +13,7 @@ from eventlens.plans import logs, shop, text, transactions
 from eventlens.schemas import LOG_LINES, SHOP_LINES, TEXT_LINES, TXN_JSON
 from eventlens.session import last_key_wins, use_utc
 from eventlens.sources.tables import read_table
-from eventlens.streaming import batch_state, counts, log_peak, txn_summary
+from eventlens.streaming import batches, counts, log_peak, txn_summary
 from tests.compare import spark_rows
 from tests.rows import log_lines
 
@@ -62,19 +62,30 @@ def _replay_twice(spark, table, schema, order, start_fn, mid_dir):
     return out
 
 
+def _in_two_steps(first, second):
+    """A job whose second stream reads what the first has written."""
+    def begin(stream, out, checkpoint):
+        query = first(stream, out, f"{checkpoint}-1", available_now=True)
+        query.awaitTermination(300)
+        assert query.exception() is None
+        return second(stream.sparkSession, out, f"{checkpoint}-2", available_now=True)
+    return begin
+
+
 def test_log_peak_stream_equals_batch(spark, mid_dir):
     use_utc(spark)
     out = _replay_twice(spark, "log_lines", LOG_LINES, ["received_at", "line_id"],
-                        lambda s, o, c: log_peak.start_log_peak_stream(s, o, c, available_now=True), mid_dir)
-    log_peak.flush_log_peaks(spark, out)
+                        _in_two_steps(log_peak.start_log_lines, log_peak.start_log_peaks), mid_dir)
     rows = logs.log_ingest(read_table(spark, mid_dir, "log_lines"))
     expected = logs.log_peak_stream_result(rows)
-    got = batch_state.read_appended(spark, os.path.join(out, "peaks"))
-    assert spark_rows(got) == spark_rows(expected)
+    assert spark_rows(log_peak.peaks_so_far(spark, out)) == spark_rows(expected)
+    closed = batches.read_appended(spark, os.path.join(out, "peaks"))
+    assert 0 < log_peak.open_lines(spark, out).count() < closed.agg({"total_count": "sum"}).first()[0]
     kept = logs.classify_late_lines(rows).filter("NOT dropped").drop("watermark", "dropped")
-    drill = batch_state.read_appended(spark, os.path.join(out, "drilldown"))
+    drill = batches.read_appended(spark, os.path.join(out, "drilldown")).unionByName(
+        logs.log_peak_drilldown(log_peak.open_lines(spark, out)))
     assert spark_rows(drill) == spark_rows(logs.log_peak_drilldown(kept))
-    late = batch_state.read_appended(spark, os.path.join(out, "late"))
+    late = batches.read_appended(spark, os.path.join(out, "late"))
     assert late.count() == logs.classify_late_lines(rows).filter("dropped").count()
 
 
@@ -82,7 +93,7 @@ def test_txn_summary_stream_equals_batch(spark, mid_dir):
     use_utc(spark)
     last_key_wins(spark)
     out = _replay_twice(spark, "txn_json", TXN_JSON, ["received_at", "ingest_id"],
-                        lambda s, o, c: txn_summary.start_txn_summary_stream(s, o, c, available_now=True), mid_dir)
+                        _in_two_steps(txn_summary.start_messages, txn_summary.start_summaries), mid_dir)
     txns = transactions.txn_ingest(read_table(spark, mid_dir, "txn_json"))
     expected = transactions.txn_summary_stream_result(txns)
     got = txn_summary.final_summary(spark, out)
@@ -207,18 +218,20 @@ def test_idle_flush_fires_without_new_input(spark):
     assert totals == {"a": 3.0, "b": 5.0}
 
 
-def test_log_stream_resumes_after_a_flush(spark):
+def test_open_minutes_grow_and_repeated_batches_change_nothing(spark):
     use_utc(spark)
-    out = tempfile.mkdtemp(prefix="flushed-")
-    minute = 1772409600
+    out, minute = tempfile.mkdtemp(prefix="open-"), 1772409600
 
     def peaks():
-        log_peak.flush_log_peaks(spark, out)
-        log_peak.flush_log_peaks(spark, out)  # flushing twice changes nothing
-        return [r.total_count for r in batch_state.read_appended(spark, os.path.join(out, "peaks")).collect()]
+        log_peak.start_log_peaks(spark, out, os.path.join(out, "state"), available_now=True).awaitTermination(300)
+        return sorted(r.total_count for r in log_peak.peaks_so_far(spark, out).collect())
 
-    log_peak.process_log_batch(log_lines(spark, [(1, 1, f"a,{minute + 5},svc,ip,m,0"), (2, 2, f"b,{minute + 6},svc,ip,m,0")]),
-                               0, out)
+    first = log_lines(spark, [(1, 1, f"a,{minute + 5},svc,ip,m,0"), (2, 2, f"b,{minute + 6},svc,ip,m,0")])
+    log_peak.process_log_batch(first, 0, out)
     assert peaks() == [2]
+    log_peak.process_log_batch(first, 0, out)
     log_peak.process_log_batch(log_lines(spark, [(3, 3, f"c,{minute + 7},svc,ip,m,0")]), 1, out)
     assert peaks() == [3]
+    log_peak.process_log_batch(log_lines(spark, [(4, 4, f"d,{minute + 90},svc,ip,m,0"), (5, 5, f"e,{minute + 8},svc,ip,m,0")]), 2, out)
+    assert peaks() == [1, 3]
+    assert [r.line_id for r in batches.read_appended(spark, os.path.join(out, "late")).collect()] == [5]

@@ -31,6 +31,7 @@ def test_impossible_time_stamps_fail_no_job(spark):
         job(txns).collect()
     out = tempfile.mkdtemp(prefix="stamps-")
     txn_summary.process_txn_batch(raw, 0, out)
+    txn_summary.start_summaries(spark, out, f"{out}/state", available_now=True).awaitTermination(300)
     assert [row.total_count for row in txn_summary.final_summary(spark, out).collect()] == [1]
 
 
