@@ -8,7 +8,7 @@ so a window's fate does not depend on how input was cut into micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.intervals import interval_sessions
@@ -62,7 +62,11 @@ def write_late_rows(events: DataFrame, status_path: str, dropped_path: str) -> N
 def window_allowed_lateness(events: DataFrame, size_seconds: int = 10, delay_ms: int = 3000,
                             grace_ms: int = 2000) -> DataFrame:
     """Final row per (user, window) over on-time and late orders: times, amounts, total, late count."""
-    kept = classify_lateness(events, size_seconds, delay_ms, grace_ms).filter(F.col("status") != "dropped")
+    return final_windows(classify_lateness(events, size_seconds, delay_ms, grace_ms).filter(F.col("status") != "dropped"))
+
+
+def final_windows(kept: DataFrame) -> DataFrame:
+    """The last state of every (user, window), from classified orders that are not dropped."""
     grouped = kept.groupBy("user_id", "window_start", "window_end").agg(
         F.sort_array(F.collect_list(F.struct("received_at", "seq", "event_time", "amount"))).alias("_m"),
         F.sum("amount").alias("total_amount"),
@@ -74,30 +78,32 @@ def window_allowed_lateness(events: DataFrame, size_seconds: int = 10, delay_ms:
         "total_amount", "late_count")
 
 
-def window_revisions(events: DataFrame, size_seconds: int = 10, delay_ms: int = 3000,
-                     grace_ms: int = 2000) -> DataFrame:
-    """The emitted row after each late order: the window's running state up to that order.
+def window_revisions(kept: DataFrame) -> DataFrame:
+    """Every row that a (user, window) emits, from classified orders that are not dropped.
 
-    The first emission is the on-time content when the window fires; each
-    late order then re-emits the revised row. ``revision`` is 0 for the
-    on-time emission and n for the n-th late order.
+    Revision 0 has the orders on time, when the window fires; revision n adds the n-th late order. On-time orders of a
+    window arrive before its late ones. A window whose orders are all late begins with revision 1.
     """
-    kept = classify_lateness(events, size_seconds, delay_ms, grace_ms).filter(F.col("status") != "dropped")
-    late = kept.filter(F.col("status") == "late").select(
-        "user_id", "window_start", F.struct("received_at", "seq").alias("_upto"))
-    fired = kept.groupBy("user_id", "window_start").agg(
-        F.max(F.when(F.col("status") == "on_time", F.struct("received_at", "seq"))).alias("_upto"))
-    points = late.unionByName(fired.filter(F.col("_upto").isNotNull()))
-    members = kept.select("user_id", "window_start", "window_end", F.struct("received_at", "seq").alias("_at"),
-                          "event_time", "amount", "status")
-    joined = points.join(members, ["user_id", "window_start"]).filter(F.col("_at") <= F.col("_upto"))
-    return joined.groupBy("user_id", "window_start", "window_end", "_upto").agg(
-        F.count(F.when(F.col("status") == "late", F.lit(1))).alias("revision"),
-        F.sort_array(F.collect_list(F.struct("_at", "event_time", "amount"))).alias("_m"),
-        F.sum("amount").alias("total_amount"),
-    ).select("user_id", "window_start", "window_end", "revision",
-             F.transform("_m", lambda x: x["event_time"]).alias("event_times"),
-             F.transform("_m", lambda x: x["amount"]).alias("amounts"), "total_amount")
+    by_window = Window.partitionBy("user_id", "window_start").orderBy(*ARRIVAL)
+    so_far = by_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    following = F.lead("status").over(by_window)
+    rows = kept.select(
+        "user_id", "window_start", "window_end", "status", following.alias("_next"),
+        F.count(F.when(F.col("status") == "late", F.lit(1))).over(so_far).alias("revision"),
+        F.collect_list("event_time").over(so_far).alias("event_times"),
+        F.collect_list("amount").over(so_far).alias("amounts"), F.sum("amount").over(so_far).alias("total_amount"))
+    return rows.filter((F.col("status") == "late") | F.col("_next").isNull() | (F.col("_next") == "late")).drop("status", "_next")
+
+
+def write_allowed_lateness(events: DataFrame, final_path: str, revisions_path: str, size_seconds: int = 10,
+                           delay_ms: int = 3000, grace_ms: int = 2000) -> None:
+    """Write each window's final row, and every row that it emitted on the way there."""
+    kept = classify_lateness(events, size_seconds, delay_ms, grace_ms).filter(F.col("status") != "dropped").persist()
+    try:
+        final_windows(kept).write.mode("overwrite").parquet(final_path)
+        window_revisions(kept).write.mode("overwrite").parquet(revisions_path)
+    finally:
+        kept.unpersist()
 
 
 def count_per_window(events: DataFrame, size_seconds: int = 10, delay_ms: int = 0) -> DataFrame:

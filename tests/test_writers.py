@@ -8,7 +8,8 @@ import tempfile
 from eventlens.plans import catalog, joins, logs, shop, text, transactions, windows
 from eventlens.session import last_key_wins, use_utc
 from eventlens.sources.tables import read_table
-from tests.rows import txn_json
+from tests.compare import spark_rows
+from tests.rows import shop_lines, txn_json
 
 
 def _out(*parts):
@@ -112,3 +113,29 @@ def test_transactions_without_a_time_are_quarantined(spark):
     transactions.write_sequence_ids(txns, ids, bad)
     assert [tuple(r) for r in spark.read.parquet(ids).collect()] == [(1, "202603020000010001")]
     assert [(r.ingest_id, r.reason) for r in spark.read.parquet(bad).collect()] == [(2, "no_time")]
+
+
+def test_every_revision_of_a_window_is_written(spark, mid_dir):
+    use_utc(spark)
+    start = 1772409600
+    # Orders made up for the test, by second of their event, in order of arrival.
+    lines = [(k, k, "order", f"u,p,{s}.0,{(start + s) * 1000}") for k, s in enumerate([1, 12, 2, 13, 3, 15, 4])]
+    final, revisions = _out("final"), _out("revisions")
+    windows.write_allowed_lateness(shop.shop_line_ingest(shop_lines(spark, lines)), final, revisions)
+    got = sorted((int(r.window_start.timestamp()) % 60, r.revision, r.amounts, r.total_amount) for r in spark.read.parquet(revisions).collect())
+    assert got == [(0, 0, [1.0, 2.0], 3.0), (0, 1, [1.0, 2.0, 3.0], 6.0), (10, 0, [12.0, 13.0, 15.0], 40.0)]
+
+    events = shop.shop_line_ingest(read_table(spark, mid_dir, "shop_lines"))
+    windows.write_allowed_lateness(events, final, revisions)
+    whole, steps = spark.read.parquet(final), spark.read.parquet(revisions)
+    assert spark_rows(whole) == spark_rows(windows.window_allowed_lateness(events))
+    last = steps.join(whole.withColumnRenamed("late_count", "revision").select("user_id", "window_start", "revision"),
+                      ["user_id", "window_start", "revision"])
+    columns = [c for c in whole.columns if c != "late_count"]
+    assert spark_rows(last.select(columns)) == spark_rows(whole.select(columns))
+    assert steps.filter("revision > 0").count() == whole.agg({"late_count": "sum"}).first()[0] > 0
+
+
+def test_hot_users_are_joined_in_slices(spark, small_dir):
+    events = shop.shop_line_ingest(read_table(use_utc(spark), small_dir, "shop_lines"))
+    assert spark_rows(joins.join_streams(events, orders_per_slice=3)) == spark_rows(joins.join_streams(events))
