@@ -265,6 +265,11 @@ def _remove(batches: Iterator) -> Iterator:
 def repeated_passages(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Per distinct text with repeated passages: ``hash`` (16 bytes, its MD5), ``kept`` (the remaining bytes),
     ``spans`` (bounds of the removed stretches, in bytes) and ``n_removed``."""
+    return _passages(docs, text_col)[0]
+
+
+def _passages(docs: DataFrame, text_col: str) -> tuple[DataFrame, list[DataFrame]]:
+    """The result of :func:`repeated_passages` and the written tables that it reads."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.unhex(F.md5(text)).alias("hash"), text.alias("text")).filter(F.octet_length("text") >= LENGTH)
     runs = materialise(rows.mapInArrow(_runs, "hash binary, key long, start int, stop int, twice boolean"), "passage-runs")
@@ -272,7 +277,7 @@ def repeated_passages(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.count(F.lit(1)).alias("c"), F.max("twice").alias("twice")).filter("c > 1 or twice").select("key"), "passage-keys")
     wanted = runs.join(shared, "key").groupBy("hash").agg(F.collect_set(F.struct("start", "stop", "key")).alias("runs"))
     texts = materialise(rows.groupBy("hash").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("n")).join(
-        wanted, "hash"), "passage-texts")
+        wanted, "hash"), "passage-texts", last_reader_of=[runs, shared])
     cuts = texts.mapInArrow(_cuts, "hash binary, start int, cut binary, key long, body binary, n long")
     distinct = cuts.groupBy("cut").agg(F.first("key").alias("key"), F.first("body").alias("body"), F.sum("n").alias("n"))
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -281,14 +286,15 @@ def repeated_passages(docs: DataFrame, text_col: str = "text") -> DataFrame:
     parts = cuts.select("hash", "start", "cut").join(spans, "cut").groupBy("hash").agg(
         F.collect_list(F.struct("start", "spans")).alias("parts"))
     return texts.select("hash", "text").join(parts, "hash").mapInArrow(
-        _remove, "hash binary, kept binary, spans array<int>, n_removed long")
+        _remove, "hash binary, kept binary, spans array<int>, n_removed long"), [texts, spans]
 
 
 def removal_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, bytes, removed bytes, number of removed stretches, and hash of what is left."""
-    found = materialise(repeated_passages(docs, text_col).select(
+    passages, read = _passages(docs, text_col)
+    found = materialise(passages.select(
         "hash", "n_removed", (F.size("spans") / 2).cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("left")),
-        "passage-digests")
+        "passage-digests", last_reader_of=read)
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("_id"), F.unhex(F.md5(text)).alias("hash"), F.octet_length(text).cast(
         "bigint").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
