@@ -13,8 +13,10 @@ Markup may be cut off, wrongly nested or missing. Missing and empty pages have a
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Window
@@ -26,12 +28,13 @@ from eventlens.llm.storage import materialise
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup.
-RAW = frozenset("script style textarea title noscript template iframe svg math".split())
+RAW = frozenset("script style textarea title noscript template iframe svg annotation annotation-xml".split())
 #: Elements that are never part of the main text.
 BOILERPLATE = frozenset("head nav header footer aside form button select dialog menu audio video canvas object".split()) | RAW
 #: Elements that do not begin a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
-                   "span strike strong sub sup time tt u var wbr".split())
+                   "span strike strong sub sup time tt u var wbr math mfenced mfrac mi mn mo mover mroot mrow ms mspace "
+                   "msqrt mstyle msub msubsup msup mtext munder munderover semantics".split())
 #: Elements that may hold the main text.
 CONTAINERS = frozenset("article main section div td body".split())
 #: Elements that a following one of the same kind ends.
@@ -43,14 +46,20 @@ MARKS = frozenset("ad ads advert advertisement advertising banner breadcrumb bre
                   "toolbar widget".split())
 #: Words that turn a mark after them into a statement about the layout, as in "with-sidebar".
 MODIFIERS = frozenset("with without has no".split())
-#: Words after "related" that make it a topic of the text.
-TOPICS = frozenset("work works research literature".split())
+#: Marks that are also topics of a text, as in "share-prices" or "comment-on-law" ...
+TOPICS = frozenset("banner comment comments consent footer header notice related reply replies share sharing social sponsor".split())
+#: ... unless only such words follow, which name a part of the layout.
+LAYOUT = frozenset("area articles author avatar bar block body bottom box btn button buttons col column columns container content "
+                   "count email entry facebook form group icon icons inner item items left link links linkedin list main media "
+                   "meta more nav news on outer page pages panel post posts respond right row section site stories text this "
+                   "thread title top twitter user via whatsapp wrap wrapper".split())
 #: Share of a page's text from which an element around it is not boilerplate, whatever its name.
 MOST = 0.8
 #: Elements that say themselves that they hold the main text.
 MAIN = ("article", "main")
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)",
-                   re.S)
+#: Comments, declarations and tags. A quote begins a value only after an equals sign.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|"
+                   r"<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))|[^>])*+)(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"\b(class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Share of a container's score that its parent gets as well.
 PARENT_SHARE = 0.7
@@ -59,19 +68,22 @@ PARENT_SHARE = 0.7
 def is_mark(name: str) -> bool:
     """Whether a class or id names boilerplate."""
     words = [word for word in re.split(r"[^a-z]+", name.lower()) if word]
-    return any(word in MARKS and before not in MODIFIERS and not (word == "related" and after in TOPICS)
-               for before, word, after in zip(["", *words], words, [*words[1:], ""]))
+    return any(word in MARKS and (k == 0 or words[k - 1] not in MODIFIERS) and (
+        word not in TOPICS or LAYOUT.union(MARKS).issuperset(words[k + 1:])) for k, word in enumerate(words))
 
 
 class _Element:
-    __slots__ = ("tag", "path", "skip", "link", "container", "score", "parent", "blocks", "plain", "linked",
+    __slots__ = ("tag", "path", "skip", "link", "container", "score", "parent", "begin", "end", "plain", "linked",
                  "never", "mark", "inside", "main")
 
-    def __init__(self, tag: str, parent: _Element | None, names: list[str], kept: bool = False) -> None:
-        self.tag, self.parent, self.score, self.blocks = tag, parent, 0.0, []
+    def __init__(self, tag: str, parent: _Element | None, names: list[str], kept: bool = False, begin: int = 0) -> None:
+        self.tag, self.parent, self.score = tag, parent, 0.0
+        self.begin = self.end = begin  # its blocks of text
         self.plain = self.linked = 0  # letters outside and inside links
         step = ".".join([tag, *sorted(re.sub(r"\d+", "#", name) for name in names)])
-        self.path = f"{parent.path}/{step}" if parent and tag in CONTAINERS else parent.path if parent else ""
+        # A digest of the path, as the paths of deeply nested elements are long.
+        self.path = "" if not parent else parent.path if tag not in CONTAINERS else hashlib.blake2b(
+            f"{parent.path}/{step}".encode("utf-8", "replace"), digest_size=16).hexdigest()
         marked = tag == "form" or tag not in ("body", "html", "article", "main") and any(map(is_mark, names))
         self.never = bool(parent and parent.never) or tag in BOILERPLATE and tag != "form"
         self.mark = self if marked and not kept else parent.mark if parent else None
@@ -81,15 +93,17 @@ class _Element:
         self.container = self if tag in CONTAINERS or not parent else parent.container
 
 
-def containers(page: str, kept: frozenset[int] = frozenset()) -> list[_Element]:
-    """The containers of a page with scores and blocks of text, in page order.
+def containers(page: str, kept: frozenset[int] = frozenset()) -> tuple[list[_Element], list[str]]:
+    """The containers of a page with their scores, and its blocks of text, both in page order.
 
-    A container's blocks are those of everything inside it; white space in a block is one space. Marked elements and
+    A container's blocks, from its ``begin`` to its ``end``, are those of everything inside it; white space in a block is
+    one space. Marked elements and
     forms are left out, but not those that begin at a place in ``kept``. If the page has no article outside of them,
     those around an article or most of the text are kept.
     """
     top = node = _Element("", None, [])
-    found, pieces, letters, linked, position = [top], [], 0, 0, 0
+    found, blocks, pieces, letters, linked, position = [top], [], [], 0, 0, 0
+    opened = Counter()  # elements by tag that are open
     marks, free, article = {}, 0, False  # marked elements by place; letters and an article outside of them
 
     def text(raw: str) -> None:
@@ -107,21 +121,15 @@ def containers(page: str, kept: frozenset[int] = frozenset()) -> list[_Element]:
     def end_block() -> None:
         nonlocal pieces, letters, linked
         if pieces and (block := " ".join(html.unescape("".join(pieces)).split())):
-            holder, share = node.container, 1.0
+            blocks.append(block)
+            holder = node.container
             holder.score += letters
-            while holder:
-                holder.blocks.append(block)
-                holder.plain += letters
-                holder.linked += linked
-                if holder.parent:
-                    share *= PARENT_SHARE
-                    holder.parent.container.score += letters * share
-                holder = holder.parent and holder.parent.container
+            holder.plain += letters
+            holder.linked += linked
+            holder.end = len(blocks)
         pieces, letters, linked = [], 0, 0
 
-    for token in TOKEN.finditer(page):
-        if token.start() < position:
-            continue  # inside raw content
+    while token := TOKEN.search(page, position):
         text(page[position:token.start()])
         position = token.end()
         closing, tag = token[1], (token[2] or "").lower()
@@ -132,20 +140,24 @@ def containers(page: str, kept: frozenset[int] = frozenset()) -> list[_Element]:
         elif tag == "br":
             text(" ")
         if closing:
-            above = node
-            while above.parent and above.tag != tag:
+            above = node if opened[tag] else top
+            while above.parent and above.tag != tag and (tag not in INLINE or above.tag in INLINE):
                 above = above.parent
-            if above.parent and not (tag in INLINE and above is not node and any_block_between(node, above)):
-                node = above.parent
+            if above.parent and above.tag == tag:  # an inline end tag closes no block
+                while node is not above.parent:
+                    opened[node.tag] -= 1
+                    node = node.parent
         elif tag in RAW:
             closes = re.compile(f"</{tag}\\s*>", re.I).search(page, position)
             position = closes.end() if closes else len(page)
         elif tag not in VOID and not token[0].endswith("/>"):
             while tag not in INLINE and node.tag in INLINE or node.tag == tag and tag in SELF_CLOSING or (
                     node.tag == "p" and tag not in INLINE):
+                opened[node.tag] -= 1
                 node = node.parent
+            opened[tag] += 1
             node = _Element(tag, node, [n for a in ATTRIBUTE.finditer(token[3]) for n in (a[2] or a[3] or a[4] or "").split()],
-                            token.start() in kept)
+                            token.start() in kept, len(blocks))
             if node.mark is node:
                 marks[token.start()] = node
             if tag in MAIN and not node.never:
@@ -166,16 +178,13 @@ def containers(page: str, kept: frozenset[int] = frozenset()) -> list[_Element]:
                 free += mark.inside
         if kept := frozenset(at for at, m in marks.items() if not m.never and (m.main or m.inside > MOST * free)):
             return containers(page, kept)
-    return found
-
-
-def any_block_between(node: _Element, above: _Element) -> bool:
-    """Whether a block element is open inside ``above``, which an inline end tag must not close."""
-    while node is not above:
-        if node.tag not in INLINE:
-            return True
-        node = node.parent
-    return False
+    for inner in reversed(found[1:]):
+        outer = inner.parent.container
+        outer.score += PARENT_SHARE * inner.score
+        outer.plain += inner.plain
+        outer.linked += inner.linked
+        outer.end = max(outer.end, inner.end)
+    return found, blocks
 
 
 def best_container(found: list[_Element]) -> _Element:
@@ -203,22 +212,14 @@ def best_container(found: list[_Element]) -> _Element:
 
 def best_path(page: str | None) -> str:
     """Path of the container that holds the page's main text."""
-    return best_container(containers(page or "")).path
+    return best_container(containers(page or "")[0]).path
 
 
 def text_at(page: str | None, path: str | None) -> str:
-    """Text of the outermost containers at ``path``, or of the page's best container if it has none with text."""
-    found = containers(page or "")
-    chosen = [c for c in found if c.path == path and c.blocks and not (c.parent and under(c.parent, path))]
-    return "\n".join(block for c in chosen or [best_container(found)] for block in c.blocks)
-
-
-def under(node: _Element | None, path: str) -> bool:
-    while node:
-        if node.path == path and node.container is node:
-            return True
-        node = node.parent
-    return False
+    """Text of the containers at ``path``, or of the page's best container if it has none with text."""
+    found, blocks = containers(page or "")
+    chosen = [c for c in found if c.path == path and c.begin < c.end]
+    return "\n".join(block for c in chosen or [best_container(found)] for block in blocks[c.begin:c.end])
 
 
 def extract_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "text") -> DataFrame:
