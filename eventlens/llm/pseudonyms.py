@@ -12,7 +12,8 @@ fails validation is left as it is.
 The round function is SHA-256 over key, round and the other half. Whoever holds
 the key can undo the permutation; keep it out of the data's reach.
 
-Everything runs as Spark SQL functions inside the row; nothing is shuffled.
+Everything runs as Spark SQL functions inside the row; nothing is shuffled. The key reaches
+the rows through a subquery, so that query plans and event logs don't show it.
 Missing texts stay missing, texts of any length are processed whole.
 """
 
@@ -40,6 +41,9 @@ ACCOUNT_LENGTHS = {
 _ACCOUNTS = "|".join(f"(?:{'|'.join(names.split())})[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{{n // 4 - 1}}}" + (
     f" ?[0-9A-Z]{{{n % 4}}}" if n % 4 else "") for n, names in ACCOUNT_LENGTHS.items())
 
+#: Country calling codes: those of one and two digits; all others have three.
+COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+
 #: What is looked for, in this order where patterns could overlap.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+\-]{0,63}@[A-Za-z0-9\-]{1,63}(?:\.[A-Za-z0-9\-]{1,63}){1,8}",
@@ -80,7 +84,7 @@ def _shifted(half: Column, alphabet: str, digest: Column) -> Column:
         F.lit(alphabet), F.pmod(F.position(c, F.lit(alphabet)) - 1 + _noise(d, k), size) + 1, F.lit(1))), ""))
 
 
-def permute_string(value: Column, alphabet: str, key: str) -> Column:
+def permute_string(value: Column, alphabet: str, key: str | Column) -> Column:
     """Keyed permutation of the strings over ``alphabet`` that are as long as ``value``."""
     cut = F.floor(F.length(value) / 2).cast("int")
     start = F.struct(F.substring(value, F.lit(1), cut).alias("a"),
@@ -106,7 +110,7 @@ def _same_case(value: Column, new: Column) -> Column:
     return F.when(value == F.upper(value), F.upper(new)).otherwise(new)
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: str | Column) -> Column:
     """Digits but the last are permuted; the last becomes the check digit."""
     digits = _only(value, "0-9")
     body = permute_string(F.substring(digits, F.lit(1), F.length(digits) - 1), DIGITS, key)
@@ -115,11 +119,13 @@ def _card(value: Column, key: str) -> Column:
     return F.when(F.call_function("luhn_check", digits), _refilled(value, "0-9", checked))
 
 
-def _phone(value: Column, key: str) -> Column:
-    """A country code after a plus sign, a 1 of its own and a first 0 stay; the number is permuted."""
-    code = F.regexp_extract(value, r"^(\+(?:[0-9]{1,3}(?=[^0-9])|[0-9])|1(?=[ .\-])|\(?0|)", 1)
-    number = F.substring(value, F.length(code) + 1, F.length(value))
-    return F.concat(code, _refilled(number, "0-9", permute_string(_only(number, "0-9"), DIGITS, key)))
+def _phone(value: Column, key: str | Column) -> Column:
+    """A country code after a plus sign, a 1 of its own and a first 0 stay; the number is permuted, however it is spaced."""
+    digits = _only(value, "0-9")
+    code = F.when(F.startswith(value, F.lit("+")), F.regexp_extract(digits, COUNTRY_CODE, 0)).otherwise(
+        F.regexp_extract(value, r"^\(?(1(?=[ .\-])|0|)", 1))
+    number = F.substring(digits, F.length(code) + 1, F.length(digits))
+    return _refilled(value, "0-9", F.concat(code, permute_string(number, DIGITS, key)))
 
 
 def _remainder(characters: Column) -> Column:
@@ -128,7 +134,7 @@ def _remainder(characters: Column) -> Column:
         acc * F.when(c.rlike("[A-Z]"), 100).otherwise(10) + F.position(c, F.lit(LETTERS.upper())) - 1, F.lit(97)).cast("int"))
 
 
-def _account(value: Column, key: str) -> Column:
+def _account(value: Column, key: str | Column) -> Column:
     """Country and letters stay, digits are permuted, and the check digits are those of the new number."""
     plain = F.replace(value, F.lit(" "), F.lit(""))
     country, body = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain))
@@ -138,7 +144,7 @@ def _account(value: Column, key: str) -> Column:
     return F.when(_remainder(F.concat(body, F.substring(plain, 1, 4))) == 1, _refilled(value, "0-9A-Z", whole))
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: str | Column) -> Column:
     """Four numbers up to 255, permuted as one of 32 bits."""
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("int"))
     packed = F.lower(F.array_join(F.transform(parts, lambda p: F.lpad(F.hex(p), 2, "0")), ""))
@@ -147,7 +153,7 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda p: p <= 255), dotted)
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: str | Column) -> Column:
     """A day of the calendar from ``FIRST_DAY`` on, moved within the same span."""
     first, (high, low) = F.lit(FIRST_DAY).cast("date"), DAY_RADICES
 
@@ -174,14 +180,14 @@ def _date(value: Column, key: str) -> Column:
     return F.coalesce(*moved)
 
 
-def _mail(value: Column, key: str) -> Column:
+def _mail(value: Column, key: str | Column) -> Column:
     """Letters and digits before the @ are permuted, without regard to case; the domain stays."""
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     new = _refilled(F.lower(name), "0-9a-z", permute_string(_only(F.lower(name), "0-9a-z"), LETTERS, key))
     return F.concat(_same_case(name, new), F.lit("@"), domain)
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: str | Column) -> Column:
     """The pseudonym of one match of ``ANY_PATTERN``, or NULL if it fails validation."""
     whole = {name: value.rlike(f"^(?:{pattern})$") for name, pattern in PATTERNS.items()}
     return (F.when(whole["email"], _mail(value, key))
@@ -200,9 +206,10 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     A column of that name is replaced. A missing text stays missing, with 0 replacements.
     """
     text = F.col(text_col)
+    secret = docs.sparkSession.sql("SELECT * FROM VALUES (:key) AS secrets(secret)", args={"key": key})
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ANY_PATTERN), F.lit(0)))
-    rows = compute_once(docs.drop("n_replaced"), "_found", found)
-    rows = compute_once(rows, "_new", F.transform("_found", lambda m: pseudonym(m, key)))
+    rows = compute_once(docs.drop("n_replaced"), "_found", found).withColumn("_secret", secret.scalar())
+    rows = compute_once(rows, "_new", F.transform("_found", lambda m: pseudonym(m, F.col("_secret"))))
     filled = F.zip_with("_found", "_new", lambda old, new: F.coalesce(new, old))
     pieces = F.zip_with(F.split(text, ANY_PATTERN, -1), filled, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     count = F.coalesce(F.size(F.filter("_new", lambda m: m.isNotNull())), F.lit(0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def private_data_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with personal data replaced by pseudonyms under the key in PSEUDONYM_KEY."""
+    if "PSEUDONYM_KEY" not in os.environ:
+        warnings.warn("PSEUDONYM_KEY is not set: anyone can undo these pseudonyms, which use the public trial key")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", TRIAL_KEY))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import re
 import tracemalloc
 
@@ -161,6 +162,22 @@ def test_page_text_inside_marked_elements():
     assert page_text(f"<article><p>{body}</p>{section}</article>") == f"{text}\nOthers"
 
 
+def test_page_text_keeps_all_of_the_article():
+    assert page_text("<p title=Bob's>Hello there, it's fine") == "Hello there, it's fine"
+    assert page_text("<article><p>Take <math><mi>x</mi><mo>=</mo><mn>1</mn></math> here</p></article>") == "Take x=1 here"
+    topics = "<section class='share-prices'><p>Shares rose</p></section><section class='comment-on-law'>Law</section>"
+    layout = "<div class='fb-comments'>a</div><div class='comment-list'>b</div><div class='share-on-twitter'>c</div>"
+    assert page_text(f"<article>{topics}{layout}</article>") == "Shares rose\nLaw"
+    assert page_text("<article><script>if (a<b) c='</script><p>After</p></article>") == "After"
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<div>text</p>", "<b>text</i>"])
+def test_page_text_of_deeply_nested_pages(piece):
+    began = time.process_time()
+    assert page_text(piece * 20_000 + "end").endswith("end")
+    assert time.process_time() - began < 5
+
+
 @pytest.mark.parametrize("length, least", [(3000, 45), (400, 48)])
 def test_language_model_prefers_text_in_order(spark, length, least):
     """Held-out texts of a made-up language, in which each word has few followers, against their words shuffled.
@@ -252,6 +269,16 @@ def test_pseudonyms(spark):
     assert codes.select(pseudonyms.permute_string(F.col("c"), pseudonyms.DIGITS, "k")).distinct().count() == 1000
 
 
+def test_pseudonyms_link_phone_numbers_and_hide_the_key(spark):
+    """Numbers invented for the test."""
+    numbers = ["+33612345678", "+33 6 12 34 56 78", "+33-612-345-678", "+1 800 555 0199", "+18005550199"]
+    new = pseudonyms.pseudonymise(documents(spark, numbers), "hidden-secret")
+    digits = ["".join(c for c in r.text if c.isdigit()) for r in new.orderBy("doc_id").collect()]
+    assert digits[0] == digits[1] == digits[2] != "33612345678" and digits[0].startswith("33")
+    assert digits[3] == digits[4] != "18005550199"
+    assert "hidden-secret" not in new._jdf.queryExecution().toString()
+
+
 def test_pseudonyms_of_further_formats(spark):
     """All numbers are made up or public examples."""
     texts = ["12/31/2024", "+33 6 12 34 56 78", "1-800-555-0199", "020 7946 0958", "+49 30 12 34 56 78", "123-45-6789",
