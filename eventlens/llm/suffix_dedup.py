@@ -6,13 +6,18 @@ somewhere else, in another text or in the same one.
 1. Every string of that length has a smallest hash among its short grams. Equal
    strings have the same one, so neighbouring strings are taken together in runs
    by this key, and only runs whose key occurs again are looked at further.
-2. The text under such runs is cut out. Equal cuts are merged; the others meet by key.
+2. The text under such runs is cut out. Equal cuts are merged, in the tasks that make them and
+   again where the different cuts of a key meet.
 3. There the suffixes that begin at the key's gram are sorted, by merging sorted
    runs. Two suffixes are compared by binary search for their longest common
    extension on prefix hashes. Neighbours in the order have the longest common
    extensions, to the right, and in the same way to the left; together they bound
    the strings that can occur again, and these are confirmed by two hashes.
 
+A passage in very many different surroundings would bring as many cuts to one
+task. The cuts of such keys are spread instead, and Spark counts the hashes of
+their strings.
+
 Texts are treated as UTF-8 bytes; missing ones are empty. Equal texts are handled
 once and ids are not used, so they may be missing or repeat.
 """
@@ -34,6 +39,10 @@ U = np.uint64
 LENGTH, GRAM = 400, 16
 #: Low bits of a gram's hash that give way to its place.
 PLACE = U((1 << 21) - 1)
+#: Runs with one key from which on its strings are counted by Spark; together their cuts take some 13 MB.
+HOT = 1 << 14
+#: Bytes of text that a task holds to merge equal cuts, and that it compares at a time.
+HELD, COMPARED = 1 << 25, 1 << 22
 
 
 def _gram_hashes(hasher: StretchHasher, n: int) -> np.ndarray:
@@ -89,31 +98,45 @@ def _runs(batches: Iterator) -> Iterator:
                 ["hash", "key", "start", "stop", "twice"])
 
 
-def _cuts(batches: Iterator) -> Iterator:
+def _cuts(batch) -> Iterator[tuple[bytes, int, bytes, int, bytes, int]]:
     """The text under each run: hash of the text, the run's start, fingerprint of the cut, key, bytes, number of texts."""
+    for row in batch.to_pylist():
+        data = row["text"].encode()
+        for run in row["runs"]:
+            body = data[run["start"]:run["stop"] + LENGTH]
+            yield row["hash"], run["start"], hashlib.blake2b(body, digest_size=16).digest(), run["key"], body, row["n"]
+
+
+def _places(batches: Iterator) -> Iterator:
+    """Where each cut lies."""
     import pyarrow as pa
 
+    schema = pa.schema([("hash", pa.binary()), ("start", pa.int32()), ("cut", pa.binary())])
     for batch in batches:
-        rows = []
-        for row in batch.to_pylist():
-            data = row["text"].encode()
-            for run in row["runs"]:
-                body = data[run["start"]:run["stop"] + LENGTH]
-                rows.append((row["hash"], run["start"], hashlib.blake2b(body, digest_size=16).digest(), run["key"], body,
-                             row["n"]))
-            if len(rows) > 4096:
-                yield pa.RecordBatch.from_pylist([dict(zip(CUT_FIELDS, r)) for r in rows], schema=_cut_schema())
-                rows = []
-        yield pa.RecordBatch.from_pylist([dict(zip(CUT_FIELDS, r)) for r in rows], schema=_cut_schema())
+        yield pa.RecordBatch.from_pylist([{"hash": text, "start": start, "cut": cut} for text, start, cut, *_ in _cuts(batch)], schema=schema)
 
 
-CUT_FIELDS = ("hash", "start", "cut", "key", "body", "n")
+def _bodies(batches: Iterator) -> Iterator:
+    """The different cuts of a task's texts, with the number of texts of each; equal ones are merged before they travel."""
+    import pyarrow as pa
 
+    schema = pa.schema([("key", pa.int64()), ("cut", pa.binary()), ("body", pa.binary()), ("n", pa.int64())])
 
-def _cut_schema():
-    import pyarrow as pa
+    def merged() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"key": key, "cut": cut, "body": body, "n": n} for cut, (key, body, n) in held.items()], schema=schema)
 
-    return pa.schema(list(zip(CUT_FIELDS, (pa.binary(), pa.int32(), pa.binary(), pa.int64(), pa.binary(), pa.int64()))))
+    held, size = {}, 0
+    for batch in batches:
+        for _, _, cut, key, body, n in _cuts(batch):
+            if cut in held:
+                held[cut][2] += n
+                continue
+            held[cut] = [key, body, n]
+            size += len(body)
+            if size > HELD:
+                yield merged()
+                held, size = {}, 0
+    yield merged()
 
 
 class Suffixes:
@@ -220,25 +243,64 @@ def _spans(starts: np.ndarray) -> list[int]:
     return np.stack([starts[np.append(0, gap + 1)], starts[np.append(gap, len(starts) - 1)] + LENGTH], 1).ravel().tolist()
 
 
-def _compare(table):
-    """Spans of repeated strings in the different cuts of a bucket."""
+def _compare(batches: Iterator) -> Iterator:
+    """Spans of repeated strings in different cuts that come in the order of their keys."""
     import pyarrow as pa
 
-    rows = table.sort_by("key").to_pylist()
-    keys = np.array([row["key"] for row in rows], np.int64).view(U)
-    out = [{"cut": row["cut"], "spans": [0, len(row["body"])]} for row in rows if row["n"] > 1]
-    at = 0
-    while at < len(rows):  # whole keys together, about 4 MB of text at a time
-        end, size = at, 0
-        while end < len(rows) and (size < 1 << 22 or keys[end] == keys[end - 1]):
-            size += len(rows[end]["body"])
-            end += 1
-        part = rows[at:end]
-        for row, starts in zip(part, repeated_windows([row["body"] for row in part], keys[at:end])):
-            if row["n"] == 1 and len(starts):
+    schema = pa.schema([("cut", pa.binary()), ("spans", pa.list_(pa.int32()))])
+
+    def compared() -> pa.RecordBatch:
+        keys = np.array([row["key"] for row in rows], np.int64).view(U)
+        out = []
+        for row, starts in zip(rows, repeated_windows([row["body"] for row in rows], keys) if rows else ()):
+            if row["n"] > 1:
+                out.append({"cut": row["cut"], "spans": [0, len(row["body"])]})
+            elif len(starts):
                 out.append({"cut": row["cut"], "spans": _spans(starts)})
-        at = end
-    return pa.Table.from_pylist(out, schema=pa.schema([("cut", pa.binary()), ("spans", pa.list_(pa.int32()))]))
+        return pa.RecordBatch.from_pylist(out, schema=schema)
+
+    rows, size = [], 0
+    for batch in batches:
+        for row in batch.to_pylist():
+            if size > COMPARED and row["key"] != rows[-1]["key"]:  # whole keys together
+                yield compared()
+                rows, size = [], 0
+            rows.append(row)
+            size += len(row["body"])
+    yield compared()
+
+
+def _strings(batches: Iterator) -> Iterator:
+    """Two hashes of every string of ``LENGTH`` bytes in the cuts, and where it starts."""
+    import pyarrow as pa
+
+    for batch in batches:
+        for cut, body in zip(batch.column("cut").to_pylist(), batch.column("body").to_pylist()):
+            data = np.frombuffer(body, np.uint8)
+            starts = np.arange(len(data) - LENGTH + 1)
+            first, second = (StretchHasher(data, seed=seed)(starts, starts + LENGTH).view(np.int64) for seed in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array([cut] * len(starts), pa.binary()), pa.array(starts.astype(np.int32)), pa.array(
+                first), pa.array(second)], ["cut", "start", "first", "second"])
+
+
+def _joined(batches: Iterator) -> Iterator:
+    """Spans of the repeated strings of each cut, from where they start."""
+    import pyarrow as pa
+
+    for batch in batches:
+        spans = [_spans(np.sort(np.array(starts, np.int64))) for starts in batch.column("starts").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("cut"), pa.array(spans, pa.list_(pa.int32()))], ["cut", "spans"])
+
+
+def _counted_spans(bodies: DataFrame) -> DataFrame:
+    """Spans of repeated strings in the cuts of hot keys, by counting the strings: no key meets in one task."""
+    cuts = materialise(bodies.groupBy("cut").agg(F.first("body").alias("body"), F.sum("n").alias("n")), "passage-hot-cuts")
+    strings = "cut binary, start int, first long, second long"
+    again = cuts.mapInArrow(_strings, strings).groupBy("first", "second").agg(F.count(F.lit(1)).alias("c")).filter("c > 1")
+    starts = cuts.filter("n = 1").mapInArrow(_strings, strings).join(again, ["first", "second"]).groupBy("cut").agg(
+        F.collect_list("start").alias("starts"))
+    return materialise(starts.mapInArrow(_joined, "cut binary, spans array<int>").unionByName(cuts.filter("n > 1").select(
+        "cut", F.array(F.lit(0), F.octet_length("body")).alias("spans"))), "passage-hot-spans", last_reader_of=[cuts])
 
 
 def _remove(batches: Iterator) -> Iterator:
@@ -262,36 +324,46 @@ def _remove(batches: Iterator) -> Iterator:
                                                "n_removed": sum(spans[1::2]) - sum(spans[::2])}], schema=schema)
 
 
-def repeated_passages(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, text_col: str = "text", hot: int = HOT) -> DataFrame:
     """Per distinct text with repeated passages: ``hash`` (16 bytes, its MD5), ``kept`` (the remaining bytes),
-    ``spans`` (bounds of the removed stretches, in bytes) and ``n_removed``."""
-    return _passages(docs, text_col)[0]
+    ``spans`` (bounds of the removed stretches, in bytes) and ``n_removed``.
+
+    Strings of keys with more than ``hot`` runs are counted by Spark instead of compared in one task.
+    """
+    return _passages(docs, text_col, hot)[0]
 
 
-def _passages(docs: DataFrame, text_col: str) -> tuple[DataFrame, list[DataFrame]]:
+def _passages(docs: DataFrame, text_col: str, hot: int) -> tuple[DataFrame, list[DataFrame]]:
     """The result of :func:`repeated_passages` and the written tables that it reads."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.unhex(F.md5(text)).alias("hash"), text.alias("text")).filter(F.octet_length("text") >= LENGTH)
     runs = materialise(rows.mapInArrow(_runs, "hash binary, key long, start int, stop int, twice boolean"), "passage-runs")
-    shared = materialise(runs.groupBy("key").agg(
-        F.count(F.lit(1)).alias("c"), F.max("twice").alias("twice")).filter("c > 1 or twice").select("key"), "passage-keys")
-    wanted = runs.join(shared, "key").groupBy("hash").agg(F.collect_set(F.struct("start", "stop", "key")).alias("runs"))
+    shared = materialise(runs.groupBy("key").agg(F.count(F.lit(1)).alias("c"), F.max("twice").alias("twice")).filter(
+        "c > 1 or twice").select("key", (F.col("c") > hot).alias("hot")), "passage-keys")
+    any_hot = not shared.filter("hot").isEmpty()
+    wanted = runs.join(shared, "key").groupBy("hash").agg(F.collect_set(F.struct("start", "stop", "key", "hot")).alias("runs"))
     texts = materialise(rows.groupBy("hash").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("n")).join(
         wanted, "hash"), "passage-texts", last_reader_of=[runs, shared])
-    cuts = texts.mapInArrow(_cuts, "hash binary, start int, cut binary, key long, body binary, n long")
-    distinct = cuts.groupBy("cut").agg(F.first("key").alias("key"), F.first("body").alias("body"), F.sum("n").alias("n"))
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = materialise(distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket")).applyInArrow(
-        _compare, "cut binary, spans array<int>"), "passage-spans")
-    parts = cuts.select("hash", "start", "cut").join(spans, "cut").groupBy("hash").agg(
+
+    def bodies(which: bool) -> DataFrame:
+        return texts.withColumn("runs", F.filter("runs", lambda run: run["hot"] == which)).filter(F.size("runs") > 0).mapInArrow(
+            _bodies, "key long, cut binary, body binary, n long")
+
+    # One shuffle, by key: cuts are merged where they are compared.
+    distinct = bodies(False).repartition("key").groupBy("key", "cut").agg(F.first("body").alias("body"), F.sum("n").alias("n"))
+    found = [materialise(distinct.sortWithinPartitions("key").mapInArrow(_compare, "cut binary, spans array<int>"), "passage-spans")]
+    if any_hot:
+        found.append(_counted_spans(bodies(True)))
+    spans = found[0] if len(found) == 1 else found[0].unionByName(found[1])
+    parts = texts.mapInArrow(_places, "hash binary, start int, cut binary").join(spans, "cut").groupBy("hash").agg(
         F.collect_list(F.struct("start", "spans")).alias("parts"))
     return texts.select("hash", "text").join(parts, "hash").mapInArrow(
-        _remove, "hash binary, kept binary, spans array<int>, n_removed long"), [texts, spans]
+        _remove, "hash binary, kept binary, spans array<int>, n_removed long"), [texts, *found]
 
 
-def removal_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def removal_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hot: int = HOT) -> DataFrame:
     """Per row of ``docs``: its id, bytes, removed bytes, number of removed stretches, and hash of what is left."""
-    passages, read = _passages(docs, text_col)
+    passages, read = _passages(docs, text_col, hot)
     found = materialise(passages.select(
         "hash", "n_removed", (F.size("spans") / 2).cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("left")),
         "passage-digests", last_reader_of=read)

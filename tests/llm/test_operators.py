@@ -75,7 +75,8 @@ def test_near_duplicates(spark):
     assert jaccard_join.near_duplicate_components(documents(spark, ["a"]).limit(0)).count() == 0
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("hot", [suffix_dedup.HOT, 2, 0])
+def test_repeated_passages(spark, hot):
     rng = random.Random(2)
     noise = lambda n: "".join(rng.choices("abcdefgh é\n", k=n))
     passage, short = noise(500), noise(370)
@@ -94,7 +95,7 @@ def test_repeated_passages(spark):
         kept = bytes(x for x, g in zip(d, gone) if not g)
         want[i] = (len(d), sum(gone), len(re.findall(rb"\x01+", bytes(gone))), hashlib.sha256(kept).hexdigest())
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in suffix_dedup.removal_digests(
-        documents(spark, texts)).collect()}
+        documents(spark, texts), hot=hot).collect()}
     assert got == want
 
 
