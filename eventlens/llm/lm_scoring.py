@@ -41,10 +41,28 @@ CLASSES, DEPTH = 64, 10
 ROUNDS, PARTS = 3, 256
 #: First step of a row; words in a step; share of the squared gradients that still shortens steps in the next round.
 RATE, BATCH, CARRIED = 0.1, 1024, 0.3
+#: Rows multiplied at once. Numpy's library would start threads for larger products, which cost more than they save here.
+SLICE = 128
 #: Rows of ``WIDTH`` weights: embeddings, decisions, classes and hidden layer.
 SIZES = (BUCKETS, BUCKETS, CLASSES, 2 * REACH * WIDTH)
 
 
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` for many rows of ``a``."""
+    whole = len(a) // SLICE * SLICE
+    out = np.empty((len(a), b.shape[1]), np.float32)
+    np.matmul(a[:whole].reshape(-1, SLICE, a.shape[1]), b, out=out[:whole].reshape(-1, SLICE, b.shape[1]))
+    np.matmul(a[whole:], b, out=out[whole:])
+    return out
+
+
+def _gradient(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b`` for many rows of both."""
+    whole = len(a) // SLICE * SLICE
+    parts = a[:whole].reshape(-1, SLICE, a.shape[1]).transpose(0, 2, 1) @ b[:whole].reshape(-1, SLICE, b.shape[1])
+    return parts.sum(axis=0) + a[whole:].T @ b[whole:]
+
+
 def log_shares(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-share of each class, and log-odds of each decision, from the number of words in each bucket.
 
@@ -73,50 +91,54 @@ class WindowNetwork:
         self.rows, self.shares = rows, shares
         self.spent = np.zeros(len(rows), np.float32) if spent is None else spent
         self.words, self.nodes, self.classes, self.layer = (rows[a:b] for a, b in zip(self.cuts, self.cuts[1:]))
-        self.sums, self.touched = np.zeros(BUCKETS * WIDTH, np.float32), np.zeros(BUCKETS, bool)
+        self.sums, self.touched = np.zeros(BUCKETS * WIDTH // 2, np.complex64), np.zeros(BUCKETS, bool)
 
     def _forward(self, around: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Inputs, hidden units, log-probabilities of the classes, and the word's decisions: number, sign and log-odds."""
+        """Inputs, hidden units, log-probabilities of the classes, and the word's decisions: number, weights, sign, log-odds."""
         seen = self.words.take(around.T, 0).reshape(len(word), -1)
-        hidden = np.tanh(seen @ self.layer)
-        logs = hidden @ self.classes.T + self.shares[0]
+        hidden = np.tanh(_product(seen, self.layer))
+        logs = _product(hidden, self.classes.T)
+        logs += self.shares[0]
         logs -= logs.max(axis=1, keepdims=True)
         logs -= np.log(np.exp(logs).sum(axis=1, keepdims=True))
         path = ((word & (1 << DEPTH) - 1 | 1 << DEPTH)[:, None]) >> np.arange(DEPTH)
         nodes = (word >> DEPTH << DEPTH)[:, None] | path >> 1
-        odds = (self.nodes.take(nodes, 0) @ hidden[:, :, None])[:, :, 0] + self.shares[1][nodes]
-        return seen, hidden, logs, nodes, (2 * (path & 1) - 1).astype(np.float32), odds
+        weights = self.nodes.take(nodes, 0)
+        odds = (weights @ hidden[:, :, None])[:, :, 0] + self.shares[1].take(nodes)
+        return seen, hidden, logs, nodes, weights, (2 * (path & 1) - 1).astype(np.float32), odds
 
     def log_probability(self, around: np.ndarray, word: np.ndarray) -> np.ndarray:
-        _, _, logs, _, sign, odds = self._forward(around, word)
+        _, _, logs, _, _, sign, odds = self._forward(around, word)
         return logs[np.arange(len(word)), word >> DEPTH] - np.logaddexp(0, -sign * odds).sum(axis=1)
 
     def _step(self, first: int, at: np.ndarray, gradient: np.ndarray) -> None:
         """Move the rows ``first + at``, all different, against their gradients."""
         at = at + first
         self.spent[at] += np.einsum("ij,ij->i", gradient, gradient) / WIDTH
-        self.rows[at] -= gradient * (RATE / np.sqrt(self.spent[at] + 1e-12))[:, None]
+        self.rows[at] = self.rows.take(at, 0) - gradient * (RATE / np.sqrt(self.spent.take(at) + 1e-12))[:, None]
 
     def _summed(self, at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The different numbers of ``at``, and for each the sum of its rows of ``values``."""
-        np.add.at(self.sums, (at[:, None] * WIDTH + np.arange(WIDTH)).ravel(), values.ravel())
+        # Two neighbouring numbers are added as one complex number, which takes half the time.
+        half = WIDTH // 2
+        np.add.at(self.sums, (at[:, None] * half + np.arange(half)).ravel(), values.view(np.complex64).ravel())
         self.touched[at] = True
-        rows, sums = np.flatnonzero(self.touched), self.sums.reshape(-1, WIDTH)
-        out = sums[rows]
+        rows, sums = np.flatnonzero(self.touched), self.sums.view(np.float32).reshape(-1, WIDTH)
+        out = sums.take(rows, 0)
         sums[rows], self.touched[rows] = 0, False
         return rows, out
 
     def learn(self, around: np.ndarray, word: np.ndarray) -> None:
         """One step of gradient descent on the log-loss."""
-        seen, hidden, error, nodes, sign, odds = self._forward(around, word)
+        seen, hidden, error, nodes, weights, sign, odds = self._forward(around, word)
         np.exp(error, out=error)
         error[np.arange(len(word)), word >> DEPTH] -= 1
         wrong = -sign / (1 + np.exp(np.minimum(sign * odds, 80)))
-        back = error @ self.classes + (wrong[:, None, :] @ self.nodes.take(nodes, 0))[:, 0]
+        back = _product(error, self.classes) + (wrong[:, None, :] @ weights)[:, 0]
         back *= 1 - hidden * hidden
-        moves = [self._summed(around.T.ravel(), (back @ self.layer.T).reshape(-1, WIDTH)),
+        moves = [self._summed(around.T.ravel(), _product(back, self.layer.T).reshape(-1, WIDTH)),
                  self._summed(nodes.ravel(), (wrong[:, :, None] * hidden[:, None, :]).reshape(-1, WIDTH)),
-                 (np.arange(CLASSES), error.T @ hidden), (np.arange(SIZES[3]), seen.T @ back)]
+                 (np.arange(CLASSES), _gradient(error, hidden)), (np.arange(SIZES[3]), _gradient(seen, back))]
         for first, (at, gradient) in zip(self.cuts, moves):
             self._step(first, at, gradient)
 
