@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from eventlens.plans import catalog, joins, logs, shop, text, transactions, windows
 from eventlens.session import last_key_wins, use_utc
 from eventlens.sources.tables import read_table
@@ -139,3 +141,13 @@ def test_every_revision_of_a_window_is_written(spark, mid_dir):
 def test_hot_users_are_joined_in_slices(spark, small_dir):
     events = shop.shop_line_ingest(read_table(use_utc(spark), small_dir, "shop_lines"))
     assert spark_rows(joins.join_streams(events, orders_per_slice=3)) == spark_rows(joins.join_streams(events))
+
+
+def test_pairs_of_a_hot_user_spread_over_tasks(spark):
+    # Events made up for the test: one user with few orders and many browses.
+    lines = [(k, k, "order" if k % 10 == 0 else "browse", f"u,p{k},1.0,{1772409600000 + k}") for k in range(400)]
+    events = shop.shop_line_ingest(shop_lines(use_utc(spark), lines))
+    pairs = joins.join_streams(events, orders_per_slice=10, browses_per_slice=30)
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.select("browse_seq", "order_seq").distinct().count() == 40 * 360
+    assert max(per_task) < sum(per_task) / 2
