@@ -8,6 +8,9 @@ a hot user's rows spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from typing import TYPE_CHECKING
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +23,9 @@ from eventlens.operators.running import (DEFAULT_CHUNK_SECONDS, Prefix, arrival_
                                          prefix_aggregate, running_count)
 from eventlens.sinks.tables import write_routes
 
+if TYPE_CHECKING:
+    import pyarrow as pa
+
 EVENT_COLUMNS = ["seq", "received_at", "stream", "user_id", "product_name", "amount", "event_ms", "event_time"]
 QUARANTINE_COLUMNS = ["seq", "received_at", "stream", "line", "reason"]
 
@@ -440,54 +446,91 @@ def running_top_n(events: DataFrame, n: int = 3, chunk_seconds: int = DEFAULT_CH
         fold, "seq bigint, user_id string, top_amounts array<double>")
 
 
-def running_histogram(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """After each order, how many times the user has ordered each product so far.
+def fold_counts(batches: Iterable[pa.RecordBatch], most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The growing map of product counts after each order, for rows sorted by ``user_id``, ``_chunk`` and arrival.
 
-    Counts per (user, chunk, product) are aggregated map-side; a fold over
-    each user's chunk summaries gives the counts carried into each chunk;
-    a fold over each chunk's rows emits the growing map. As for
-    :func:`running_top_n`, rows are grouped by (user, chunk) only.
+    Rows with ``carried`` set count from there on; only rows without it are orders and come out. A user's map grows with
+    the products ordered, so a batch ends at ``most_bytes`` of maps, however many orders that is.
     """
-    import pandas as pd
+    import pyarrow as pa
+
+    def packed() -> pa.RecordBatch:
+        maps = pa.MapArray.from_arrays(pa.array(ends, pa.int32()), pa.array(names, pa.string()), pa.array(values, pa.int64()))
+        return pa.record_batch([pa.array(seqs, pa.int64()), pa.array(users, pa.string()), maps],
+                               names=["seq", "user_id", "product_counts"])
+
+    key, counts, width = None, {}, 0
+    seqs, users, ends, names, values, held = [], [], [0], [], [], 0
+    for batch in batches:
+        columns = (batch.column(c).to_pylist() for c in ("user_id", "_chunk", "seq", "product_name", "carried"))
+        for user, chunk, seq, name, carried in zip(*columns):
+            if (user, chunk) != key:
+                key, counts, width = (user, chunk), {}, 0
+            if name not in counts:
+                width += 16 + len((name or "").encode())
+            counts[name] = counts.get(name, 0) + (1 if carried is None else carried)
+            if carried is not None:
+                continue
+            seqs.append(seq)
+            users.append(user)
+            names.extend(counts)
+            values.extend(counts.values())
+            ends.append(len(names))
+            held += width
+            if held >= most_bytes:
+                yield packed()
+                seqs, users, ends, names, values, held = [], [], [0], [], [], 0
+    if seqs:
+        yield packed()
+
+
+def _carried_counts(batches: Iterable[pa.RecordBatch], most_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """For each chunk of a user the counts of all earlier chunks, one row per product, from counts sorted by chunk."""
+    import pyarrow as pa
+
+    def packed() -> pa.RecordBatch:
+        return pa.record_batch([pa.array(users, pa.string()), pa.array(chunks, pa.int64()), pa.array(names, pa.string()),
+                                pa.array(values, pa.int64())], names=["user_id", "_chunk", "product_name", "carried"])
+
+    key, totals = None, {}
+    users, chunks, names, values = [], [], [], []
+    for batch in batches:
+        columns = (batch.column(c).to_pylist() for c in ("user_id", "_chunk", "product_name", "c"))
+        for user, chunk, name, count in zip(*columns):
+            if (user, chunk) != key:
+                if key is None or user != key[0]:
+                    totals = {}
+                key = (user, chunk)
+                users.extend([user] * len(totals))
+                chunks.extend([chunk] * len(totals))
+                names.extend(totals)
+                values.extend(totals.values())
+                if len(users) >= most_rows:
+                    yield packed()
+                    users, chunks, names, values = [], [], [], []
+            totals[name] = totals.get(name, 0) + count
+    if users:
+        yield packed()
 
-    o = orders(events).select("seq", "user_id", "received_at", "product_name",
-                              arrival_chunk("received_at", chunk_seconds).alias("_chunk"))
-    summaries = (o.groupBy("user_id", "_chunk", "product_name").agg(F.count(F.lit(1)).alias("c"))
-                 .groupBy("user_id", "_chunk").agg(F.collect_list(F.struct("product_name", "c")).alias("counts")))
-
-    def carry(batches):
-        user, totals = object(), {}
-        for pdf in batches:
-            keys, values = [], []
-            for u, counts in zip(pdf["user_id"], pdf["counts"]):
-                if u != user:
-                    user, totals = u, {}
-                keys.append(list(totals.keys()))
-                values.append(list(totals.values()))
-                for entry in counts:
-                    totals[entry["product_name"]] = totals.get(entry["product_name"], 0) + int(entry["c"])
-            yield pd.DataFrame({"user_id": pdf["user_id"], "_chunk": pdf["_chunk"], "ck": keys, "cv": values})
 
-    carried = _sorted_runs(summaries, ["user_id"], ["_chunk"]).mapInPandas(
-        carry, "user_id string, _chunk bigint, ck array<string>, cv array<bigint>")
-    rows = o.join(carried, ["user_id", "_chunk"], "left")
+def running_histogram(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """After each order, how many times the user has ordered each product so far.
 
-    def fold(batches):
-        key, counts = None, {}
-        for pdf in batches:
-            keys, values = [], []
-            for u, c, ck, cv, name in zip(pdf["user_id"], pdf["_chunk"], pdf["ck"], pdf["cv"], pdf["product_name"]):
-                if (u, c) != key:
-                    key = (u, c)
-                    counts = dict(zip(list(ck), [int(v) for v in cv])) if ck is not None else {}
-                counts[name] = counts.get(name, 0) + 1
-                keys.append(list(counts.keys()))
-                values.append(list(counts.values()))
-            yield pd.DataFrame({"seq": pdf["seq"], "user_id": pdf["user_id"], "_k": keys, "_v": values})
-
-    folded = _sorted_runs(rows, ["user_id", "_chunk"], ["received_at", "seq"]).mapInPandas(
-        fold, "seq bigint, user_id string, _k array<string>, _v array<bigint>")
-    return folded.select("seq", "user_id", F.map_from_arrays("_k", "_v").alias("product_counts"))
+    Counts per (user, chunk, product) are aggregated map-side; a fold over
+    each user's counts gives those carried into each chunk, which stand as
+    rows before the chunk's orders; a fold over each chunk's rows emits the
+    growing map. As for :func:`running_top_n`, rows are grouped by (user,
+    chunk) only. Both folds hold one user's map and one small batch.
+    """
+    o = orders(events).select("user_id", arrival_chunk("received_at", chunk_seconds).alias("_chunk"), "product_name",
+                              "received_at", "seq", F.lit(None).cast("bigint").alias("carried"))
+    counts = o.groupBy("user_id", "_chunk", "product_name").agg(F.count(F.lit(1)).alias("c"))
+    carried = _sorted_runs(counts, ["user_id"], ["_chunk"]).mapInArrow(
+        _carried_counts, "user_id string, _chunk bigint, product_name string, carried bigint")
+    # Carried rows have no arrival time, and NULL sorts first.
+    rows = o.unionByName(carried, allowMissingColumns=True)
+    return _sorted_runs(rows, ["user_id", "_chunk"], ["received_at", "seq"]).drop("received_at").mapInArrow(
+        fold_counts, "seq bigint, user_id string, product_counts map<string,bigint>")
 
 
 # ---------------------------------------------------------------- per-task mapper

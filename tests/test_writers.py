@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from eventlens.plans import catalog, joins, logs, shop, text, transactions, windows
@@ -151,3 +152,18 @@ def test_pairs_of_a_hot_user_spread_over_tasks(spark):
     per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == pairs.select("browse_seq", "order_seq").distinct().count() == 40 * 360
     assert max(per_task) < sum(per_task) / 2
+
+
+def test_maps_of_long_product_names_leave_in_small_batches(spark):
+    # Orders made up for the test: every one adds a product with a long name to the user's map.
+    names = [f"{k:03d}" + "x" * 1000 for k in range(300)]
+    columns = {"user_id": ["u"] * 301, "_chunk": [1] * 301, "seq": [None, *range(300)], "product_name": [names[0], *names],
+               "carried": [5] + [None] * 300}
+    batches = list(shop.fold_counts([pa.record_batch(columns)], most_bytes=1_000_000))
+    assert max(b.nbytes for b in batches) < 1_500_000 and sum(b.nbytes for b in batches) > 40_000_000
+    maps = [dict(m) for b in batches for m in b.column(2).to_pylist()]
+    assert maps == [{name: 6 if name == names[0] else 1 for name in names[:k + 1]} for k in range(300)]
+
+    lines = [(k, 70 * k, "order", f"u,{name},1.0,{1772409600000 + k}") for k, name in enumerate([*names[:5], *names[:3]])]
+    counts = shop.running_histogram(shop.shop_line_ingest(shop_lines(use_utc(spark), lines)))
+    assert {r.seq: sum(r.product_counts.values()) for r in counts.collect()} == {k: k + 1 for k in range(8)}
