@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.llm import token_alignment
 
@@ -68,6 +69,19 @@ def test_sums_and_groups(spark, files, frequent):
     assert sum(row[0] > 0 for row in want.values()) == 10
 
 
+def test_texts_are_encoded_once(spark, files):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    docs = spark.createDataFrame([(k, text) for k, text in enumerate(TEXTS)], "doc_id long, text string")
+    assert len(token_alignment.align_documents(docs.withColumn("text", seen("text")), *files).collect()) == len(TEXTS)
+    assert read.value == len(TEXTS)
+
+
 def test_no_documents(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.align_documents(docs, *files).count() == 0
