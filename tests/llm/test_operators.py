@@ -255,6 +255,17 @@ def test_quality(spark):
     assert {r.doc_id for r in quality.keep_good_documents(docs, ratios).collect()} == set(range(60))
 
 
+def test_good_documents_are_found_without_sorting(spark):
+    """Rows with missing or repeated ids stay as often as they came."""
+    text = made_up_words(random.Random(5), 200)
+    docs = documents(spark, [text, text, "too short", None]).withColumn("doc_id", F.when(F.col("doc_id") > 0, F.col("doc_id")))
+    docs = docs.unionByName(docs)
+    kept = quality.keep_good_documents(docs, quality.log_ratios(docs, docs.select("doc_id")))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and "SortAggregate" not in plan
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "1", "None", "None"]
+
+
 def test_pseudonyms(spark):
     """All personal data here is made up; the card numbers are public test numbers."""
     text = ("bob.7@mail.example, 4111111111111111, 4111-1111-1111-1111, not 4111111111111112, +1 (521) 555-2373, 10.20.30.40,"
