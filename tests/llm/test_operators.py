@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm import (byte_bpe, exact_dedup, html_text, jaccard_join, lm_scoring, mixing, pseudonyms, quality,
                            sharding, suffix_dedup)
+from eventlens.llm.text_blocks import word_bounds
 
 SCHEMA = "doc_id long, text string, source string, _id string, hash string, node int"
 
@@ -220,6 +221,36 @@ def test_language_model_learns_a_large_vocabulary(spark):
     assert sum(right[k] > wrong[k] for k in right) >= 90
 
 
+def test_words_are_hashed_in_small_parts():
+    """A large block needs little memory beyond its words, and each word gets the bucket that it has alone."""
+    rng = random.Random(6)
+    data = np.frombuffer(" ".join(f"{rng.randrange(10**30)}" for _ in range(60_000)).encode(), np.uint8)
+    starts, ends, _ = word_bounds(data, np.array([0, len(data)]))
+    lm_scoring._buckets(data, starts, ends)  # the worker keeps some tables
+    tracemalloc.start()
+    buckets = lm_scoring._buckets(data, starts, ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(data)
+    for k in range(0, len(starts), 4999):
+        assert buckets[k] == lm_scoring._buckets(data[starts[k]:ends[k]], np.array([0]), ends[k:k + 1] - starts[k])[0]
+
+
+@pytest.mark.parametrize("size", [1, 100, 300])
+def test_probabilities_of_all_words_add_up(size):
+    """Also after steps on any number of words."""
+    rng = np.random.default_rng(7)
+    network = lm_scoring.WindowNetwork(lm_scoring.log_shares(rng.integers(0, 1000, lm_scoring.BUCKETS).astype(float)))
+    around, word = rng.integers(0, lm_scoring.BUCKETS, (2 * lm_scoring.REACH, size)), rng.integers(0, lm_scoring.BUCKETS, size)
+    before = network.log_probability(around, word)
+    for _ in range(5):
+        network.learn(around, word)
+    assert (network.log_probability(around, word) > before).all()
+    every = np.arange(lm_scoring.BUCKETS)
+    total = np.exp(network.log_probability(np.repeat(around[:, :1], len(every), axis=1), every).astype(float)).sum()
+    assert abs(total - 1) < 1e-4
+
+
 def test_shards(spark):
     names = [f"s{k}" for k in range(20)]
     table = sharding.lookup_table(names, 2003)
