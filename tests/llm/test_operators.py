@@ -8,13 +8,15 @@ import random
 import time
 import re
 import tracemalloc
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from eventlens.llm import (byte_bpe, exact_dedup, html_text, jaccard_join, lm_scoring, mixing, pseudonyms, quality,
-                           sharding, suffix_dedup)
+                           sharding, suffix_dedup, text_blocks)
 from eventlens.llm.text_blocks import word_bounds
 
 SCHEMA = "doc_id long, text string, source string, _id string, hash string, node int"
@@ -110,6 +112,35 @@ def test_long_run_of_one_character_needs_little_memory():
     assert np.array_equal(found, np.arange(len(body) - suffix_dedup.LENGTH + 1)) and peak < 200e6
 
 
+def test_suffixes_are_sorted_in_few_comparisons(monkeypatch):
+    # Made-up texts: a word repeated up to 200 times between random letters, so that hundreds of suffixes share a long start.
+    rng = random.Random(5)
+    noise = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    bodies = [(noise(200) + "is " * rng.randrange(50, 200) + noise(200)).encode() for _ in range(200)]
+    key = suffix_dedup.window_keys(np.frombuffer(b"is " * 200, np.uint8))[0][0]
+    compared, raw = [], text_blocks.StretchHasher.raw
+    monkeypatch.setattr(text_blocks.StretchHasher, "raw", lambda self, a, b: compared.append(len(a)) or raw(self, a, b))
+    found = suffix_dedup.repeated_windows(bodies, np.full(len(bodies), key))
+    counts = Counter(body[k:k + 400] for body in bodies for k in range(len(body) - 399))
+    assert [x.tolist() for x in found] == [[k for k in range(len(body) - 399) if counts[body[k:k + 400]] > 1] for body in bodies]
+    assert sum(compared) < 300 * sum(body.count(b"is ") for body in bodies)
+
+
+def test_a_gram_that_occurs_twice_in_a_run_is_noticed():
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("ab", k=rng.randrange(300, 1500))) for _ in range(30)] + ["", "x" * 900, "ab" * 700, "é" * 600]
+    batch = pa.RecordBatch.from_pydict({"hash": [bytes([i]) for i in range(len(texts))], "text": texts})
+    want = []
+    for i, text in enumerate(texts):
+        data = text.encode()
+        grams = suffix_dedup.window_keys(np.frombuffer(data, np.uint8))[2].tolist()
+        keys = [min(grams[k:k + 385]) for k in range(len(data) - 399)]
+        new = [k for k in range(len(keys)) if not k or keys[k] != keys[k - 1]]
+        for a, b in zip(new, [*new[1:], len(keys)]):
+            want.append((bytes([i]), np.uint64(keys[a]).astype(np.int64), a, b - 1, grams[a:b + 384].count(keys[a]) > 1))
+    assert [tuple(row.values()) for found in suffix_dedup._runs(iter([batch])) for row in found.to_pylist()] == want
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_encoding_equals_the_public_library(spark, name):
     import tiktoken
