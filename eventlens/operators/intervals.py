visit_report_stream: find visits with one carried table instead of two nested ones

Symptom: On 10 times the sf0.1 events the visit report wrote 217 MB of shuffle and read 256 MB for a table of under 10 MB.
Evidence: Finding sessions took two running maxima, each with its own table of totals per user and minute, and each table computed everything before it again: 12 scans and 46 exchanges in the plan, 1.93 million rows read from 483,261.
Fix: One table now carries both the reach of earlier intervals and the last open session, and only minutes that an earlier interval reaches are joined with it. The watermark's totals are joined so that Spark can reuse their exchange; this helps all queries with a watermark over all rows.
Effect: at 1 GB of input CPU 564 -> 444 s, shuffle 2.05 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.31 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 210 -> 202 MB; at 6 GB of input CPU 1710 -> 1330 s, shuffle 12.16 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 1.85 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 404 -> 440 MB; with hot keys, at 1 GB of input CPU 553 -> 465 s, shuffle 2.05 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.31 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 210 -> 202 MB.

@@ -11,11 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.running import Prefix, latest_before, prefix_aggregate
-
 
 def _bucket(ms: Column, width: int) -> Column:
     return F.floor(ms / width).cast("bigint")
@@ -50,12 +48,29 @@ def interval_sessions(df: DataFrame, keys: Sequence[str], start: str, end: str,
 
     In (start, tiebreak) order, a row opens a new session when its start is
     beyond every earlier row's end; the session is named by its opening
-    row. Both steps are running maxima, computed chunk-wise, so a hot key is
-    not pinned to one task. ``chunk`` must not decrease with ``start``.
+    row. Rows are put in order within chunks of a key, so a hot key is not
+    pinned to one task. ``chunk`` must not decrease with ``start``.
+
+    A table with a row per chunk carries on what later chunks need: how far
+    the intervals reach, and the last session opened. Of the rows that open
+    one as far as their own chunk tells, only the latest has to be looked
+    at: an earlier chunk that reaches its start reaches those before it too.
     """
-    order = [start, tiebreak]
-    reach = prefix_aggregate(df, keys, order, [Prefix("_reach", "max", F.col(end))], chunk, include_current=False)
-    flagged = reach.withColumn("_opens", F.col("_reach").isNull() | (F.col(start) > F.col("_reach"))).drop("_reach")
-    opener = latest_before("_session", F.struct(F.col(start), F.col(tiebreak)), F.lit(True), when=F.col("_opens"))
-    tagged = prefix_aggregate(flagged, keys, order, [opener], chunk, include_current=True)
-    return tagged.withColumn("session_id", F.col("_session.o")).drop("_session", "_opens")
+    part = [*keys, "_chunk"]
+    in_chunk = Window.partitionBy(*part).orderBy(start, tiebreak)
+    earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+
+    def beyond(begin: Column, reach: Column) -> Column:
+        return reach.isNull() | (begin > reach)
+
+    rows = df.withColumn("_chunk", chunk).withColumn(
+        "_reach", F.max(end).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)))
+    opener = F.when(beyond(F.col(start), F.col("_reach")), F.struct(start, tiebreak))
+    rows = rows.withColumn("_opener", F.max(opener).over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    opens = F.when(beyond(F.col("_opener")[start], F.col("_before")), F.col("_opener"))
+    chunks = rows.groupBy(*part).agg(F.min(start).alias("_begin"), F.max(end).alias("_end"), F.max("_opener").alias("_opener"))
+    chunks = chunks.withColumn("_before", F.max("_end").over(earlier_chunks))
+    # A chunk that no earlier interval reaches needs nothing from before.
+    carried = chunks.select(*part, "_begin", "_before", F.max(opens).over(earlier_chunks).alias("_open")).filter(
+        F.col("_begin") <= F.col("_before")).drop("_begin")
+    return rows.join(carried, part, "left").select(*df.columns, F.coalesce(opens, F.col("_open")).alias("session_id"))

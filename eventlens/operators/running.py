@@ -96,7 +96,7 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
     if not keys:
         spans = chunk_tbl.groupBy("_span").agg(*[_AGG[kind](value).alias(value) for kind, value, _ in totals])
         earlier = _before(spans, [], "_span", [(kind, value, f"_s{name}") for kind, value, name in totals])
-        within = within.join(earlier.select("_span", *[f"_s{name}" for _, _, name in totals]), "_span").withColumns(
+        within = within.join(earlier.select("_span", *[f"_s{name}" for _, _, name in totals]), "_span", "left").withColumns(
             {name: _combine(kind, F.col(f"_s{name}"), F.col(name)) for kind, _, name in totals})
     chunk_tbl = within.select(*part, *[name for _, _, name in totals])
     joined = out.join(chunk_tbl, part, "left")

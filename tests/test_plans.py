@@ -55,3 +55,10 @@ def test_window_summary_aggregates_map_side(spark, mid_dir):
     plan = _plan(jobs.txn_window_summary(spark, mid_dir))
     assert plan.count("from_json") == 1
     assert re.search(r"(Hash|ObjectHash|Sort)Aggregate\(keys?=\[[^\]]*\], functions=\[partial_", plan)
+
+
+def test_visits_carry_one_table_between_chunks(spark, mid_dir):
+    plan = _plan(jobs.visit_report(spark, mid_dir))
+    # The rows and that table each take one pass over the events, and each pass needs the watermark's two totals.
+    assert plan.count("FileScan parquet") <= 6
+    assert len(_exchanges(plan)) <= 22

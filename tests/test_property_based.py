@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import split_keep_inner
+from eventlens.operators.intervals import interval_sessions
 from eventlens.operators.running import Prefix, arrival_chunk, prefix_aggregate, running_count
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -62,6 +63,22 @@ def test_prefix_aggregate_matches_a_direct_fold(spark, rows, width):
     assert got_global == expected_global
 
 
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["hot", "a"]), st.integers(0, 300), st.sampled_from([0, 1, 5, 90])),
+                min_size=1, max_size=60), st.sampled_from([1, 10, 1000]))
+def test_interval_sessions_match_a_direct_fold(spark, rows, width):
+    data = [(i, k, start, start + size) for i, (k, start, size) in enumerate(rows)]
+    df = spark.createDataFrame(data, "n int, k string, s long, e long").repartition(3)
+    tagged = interval_sessions(df, ["k"], "s", "e", "n", F.floor(F.col("s") / width))
+    expected, reach, opened = {}, {}, {}
+    for n, k, start, end in sorted(data, key=lambda r: (r[2], r[0])):
+        if k not in reach or start > reach[k]:
+            opened[k] = (start, n)
+        reach[k] = max(end, reach.get(k, end))
+        expected[n] = opened[k]
+    assert {r.n: tuple(r.session_id) for r in tagged.collect()} == expected
+
+
 def test_prefixes_without_keys_cross_spans(spark):
     rows = [(i, i // 2, (i * 37) % 11) for i in range(60)]
     df = spark.createDataFrame(rows, "n int, chunk long, v long").repartition(4)
